@@ -21,7 +21,7 @@ TIME_PATTERN = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 def _fields(line: Column) -> Column:
     """Drop one trailing carriage return, split on ';', trim each field."""
-    body = F.regexp_replace(line, r"\r$", "")
+    body = F.regexp_replace(line, r"\r\z", "")
     return F.transform(F.split(body, ";"), lambda x: F.trim(x))
 
 
