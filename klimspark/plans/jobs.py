@@ -509,3 +509,13 @@ def all_reports(spark, data_dir, out_dir=None):
     return spark.createDataFrame(counts, schema)
 
 
+
+
+def warm_spells(spark, data_dir):
+    """Runs of three or more consecutive days above 20 degrees per station."""
+    return P.warm_spells(TB.temperature(spark, data_dir))
+
+
+def station_record_gaps(spark, data_dir):
+    """Runs of seven or more days without a usable reading per station."""
+    return P.station_record_gaps(TB.temperature(spark, data_dir))

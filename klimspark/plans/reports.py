@@ -8,7 +8,7 @@ sorted; writing them out is left to ``plans.jobs``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from klimspark.functions import columns as C
@@ -383,3 +383,49 @@ def unknown_station_readings(temp: DataFrame, precip: DataFrame, stations: DataF
         )
 
     return per_station(temp, "temperature").unionByName(per_station(precip, "precipitation"))
+
+
+# ------------------------------------------------------- spells and gaps
+
+SPELL_THRESHOLD = 20.0
+SPELL_MIN_DAYS = 3
+GAP_MIN_DAYS = 7
+
+
+def warm_spells(temp: DataFrame, threshold: float = SPELL_THRESHOLD, min_days: int = SPELL_MIN_DAYS) -> DataFrame:
+    """Runs of consecutive days on which a station's highest usable
+    temperature exceeds ``threshold``, at least ``min_days`` long.
+
+    Readings are first reduced to one row per station and day, so the
+    window below holds at most one row per calendar day of a station,
+    however many readings that station sends.  Consecutive days share
+    ``obs_date - row_number``, the classic gaps-and-islands key.
+    """
+    days = (
+        R.usable(temp).groupBy("station_id", "obs_date").agg(F.max("value").alias("_max"))
+        .where(F.col("_max") > F.lit(float(threshold)))
+    )
+    w = Window.partitionBy("station_id").orderBy("obs_date")
+    islands = days.withColumn("_island", F.date_sub("obs_date", F.row_number().over(w)))
+    return (
+        islands.groupBy("station_id", "_island")
+        .agg(F.min("obs_date").alias("start_date"), F.max("obs_date").alias("end_date"),
+             F.count("*").alias("days"), F.max("_max").alias("peak_value"))
+        .where(F.col("days") >= min_days)
+        .select("station_id", "start_date", "end_date", "days", "peak_value")
+    )
+
+
+def station_record_gaps(temp: DataFrame, min_days: int = GAP_MIN_DAYS) -> DataFrame:
+    """Runs of at least ``min_days`` consecutive days without a usable
+    reading between two days that have one, per station."""
+    days = R.usable(temp).select("station_id", "obs_date").distinct()
+    w = Window.partitionBy("station_id").orderBy("obs_date")
+    prev = days.withColumn("_prev", F.lag("obs_date").over(w))
+    missing = F.datediff("obs_date", "_prev") - 1
+    return prev.where(missing >= min_days).select(
+        "station_id",
+        F.date_add("_prev", 1).alias("gap_start"),
+        F.date_sub("obs_date", 1).alias("gap_end"),
+        missing.cast("int").alias("missing_days"),
+    )
