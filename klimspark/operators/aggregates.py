@@ -105,3 +105,10 @@ def mean_of_values(readings: DataFrame, keys: list[str]) -> DataFrame:
         .agg(exact_sum().alias("total_exact"), F.count("*").alias("n"))
         .withColumn("mean", F.col("total_exact").cast("double") / F.col("n").cast("double"))
     )
+
+
+def weighted_mean(df: DataFrame, value: str, weight: str, keys: list[str]) -> DataFrame:
+    """sum(value * weight) / sum(weight) per group; null when the weights sum to zero."""
+    return df.groupBy(*keys).agg(
+        F.try_divide(F.sum(F.col(value) * F.col(weight)), F.sum(weight)).alias("mean")
+    )
