@@ -89,8 +89,9 @@ class KeyedReadings:
         self.path = path
 
     def committed(self) -> list[int]:
+        """Merged batch ids, from the small commit table (one row per batch)."""
         try:
-            ids = self.spark.read.parquet(self.path).select("batch_id").distinct().collect()
+            ids = self.spark.read.parquet(f"{self.path}/_commits").select("batch_id").collect()
         except Exception:  # no batch merged yet
             return []
         return sorted(int(r.batch_id) for r in ids)
@@ -103,6 +104,9 @@ class KeyedReadings:
         return True
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Write the batch's winners, then record the batch as committed.  A
+        crash between the two leaves the batch uncommitted; re-running it
+        overwrites its own partition, so the table never holds it twice."""
         rows = latest_per_key(batch.select(*schemas.READING_COLUMNS)).withColumn("batch_id", F.lit(batch_id))
         (
             rows.write.mode("overwrite")
@@ -110,6 +114,8 @@ class KeyedReadings:
             .partitionBy("batch_id")
             .parquet(self.path)
         )
+        marker = self.spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"))
+        marker.write.mode("append").parquet(f"{self.path}/_commits")
 
     def table(self) -> DataFrame:
         """The current keyed table: the winner of each key over all batches."""

@@ -349,14 +349,25 @@ def merge_late_readings(spark, data_dir, out_dir=None):
 
 # ------------------------------------------------------------------ ingest
 
+def _split_once(parsed: DataFrame, columns: list[str], base: str) -> None:
+    """Write valid rows and quarantined lines in one pass over the feed:
+    one table partitioned by ``status``; ``status=valid`` is the typed table
+    and ``status=quarantine`` holds line_id, the raw line and the reason."""
+    bad = F.col("reason").isNotNull()
+    out = parsed.select(
+        *[F.when(~bad, F.col(c)).alias(c) if c != "line_id" else F.col(c) for c in columns],
+        F.when(bad, F.col("line")).alias("line"),
+        "reason",
+        F.when(bad, F.lit("quarantine")).otherwise(F.lit("valid")).alias("status"),
+    )
+    sinks.write_parquet(out, base, partition_by=["status"])
+
+
 def _ingest_readings(spark, data_dir, feed_name, out_dir, name):
     base = _out(spark, out_dir, name)
     lines = FEED.feed_of(TB.feed_lines(spark, data_dir), feed_name)
-    parsed = FEED.parse_reading_lines(lines)
-    valid, quarantine = FEED.split_valid(parsed, FEED.READING_OUTPUT)
-    sinks.write_parquet(quarantine, f"{base}/quarantine")
-    sinks.write_parquet(valid, f"{base}/readings")
-    return spark.read.schema(schemas.PARSED_READINGS).parquet(f"{base}/readings")
+    _split_once(FEED.parse_reading_lines(lines), FEED.READING_OUTPUT, base)
+    return spark.read.schema(schemas.PARSED_READINGS).parquet(f"{base}/status=valid")
 
 
 def ingest_temperature_lines(spark, data_dir, out_dir=None):
@@ -385,10 +396,8 @@ def ingest_station_lines(spark, data_dir, out_dir=None):
     """Parse station list lines; typed rows to a table, the rest to quarantine."""
     base = _out(spark, out_dir, "ingest_stations")
     lines = FEED.feed_of(TB.feed_lines(spark, data_dir), schemas.STATIONS_FEED)
-    valid, quarantine = FEED.split_valid(FEED.parse_station_lines(lines), FEED.STATION_OUTPUT)
-    sinks.write_parquet(quarantine, f"{base}/quarantine")
-    sinks.write_parquet(valid, f"{base}/stations")
-    return spark.read.schema(_PARSED_STATIONS).parquet(f"{base}/stations")
+    _split_once(FEED.parse_station_lines(lines), FEED.STATION_OUTPUT, base)
+    return spark.read.schema(_PARSED_STATIONS).parquet(f"{base}/status=valid")
 
 
 # --------------------------------------------------------------- distances
