@@ -505,19 +505,26 @@ STANDARD_REPORTS = [
 ]
 
 
-def all_reports(spark, data_dir, out_dir=None):
+def all_reports(spark, data_dir, out_dir=None, parallelism: int = 4):
     """Run the standard reports, each written to its own folder under
-    ``out_dir`` (overwritten on a rerun), and return their row counts."""
+    ``out_dir`` (overwritten on a rerun), and return their row counts.
+
+    The reports are independent, so they are submitted from a small thread
+    pool: Spark runs their jobs side by side and the short stages of one
+    report fill executors that another leaves idle.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     base = _out(spark, out_dir, "reports")
     jobs = globals()
-    counts = []
-    for name in STANDARD_REPORTS:
-        df = jobs[name](spark, data_dir, out_dir=f"{base}/{name}")
-        counts.append((name, df.count()))
-    schema = T.StructType([T.StructField("report", T.StringType()), T.StructField("row_count", T.LongType())])
-    return spark.createDataFrame(counts, schema)
 
+    def run(name):
+        return name, jobs[name](spark, data_dir, out_dir=f"{base}/{name}").count()
 
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        counts = list(pool.map(run, STANDARD_REPORTS))
+    schema = T.StructType([T.StructField("report", T.StringType()), T.StructField("row_count", T.LongType())])
+    return spark.createDataFrame(counts, schema)
 
 
 def warm_spells(spark, data_dir):

@@ -8,7 +8,6 @@ use and pushes filters into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from klimspark import schemas
 
@@ -34,12 +33,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table and conform it to its declared schema."""
-    df = spark.read.parquet(table_path(data_dir, name))
+    """Read one table with its declared schema (no inference at read time)."""
     schema = _SCHEMAS.get(name)
-    if schema is None:
-        return df
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(table_path(data_dir, name))
 
 
 def temperature(spark: SparkSession, data_dir: str) -> DataFrame:
