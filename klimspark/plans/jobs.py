@@ -37,9 +37,11 @@ def _saved_report(spark: SparkSession, df: DataFrame, path: str, order=None) ->
 
 
 def _saved_lines(spark: SparkSession, df: DataFrame, path: str, order=None) -> DataFrame:
-    """Write one delimited text line per row and return the lines parsed back."""
+    """Write a report as one file of delimited text lines (one per row) and
+    return the lines parsed back.  Reports are aggregates bounded by the
+    number of stations and months, so a single file stays small."""
     schema = df.schema
-    sinks.write_text_lines(df, path, df.columns, order=order, single_file=order is not None)
+    sinks.write_text_lines(df, path, df.columns, order=order, single_file=True)
     return spark.read.schema(schema).option("sep", ";").csv(path)
 
 

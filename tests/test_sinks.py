@@ -62,3 +62,14 @@ def test_warm_spells_and_gaps_on_hand_rows(spark):
                       ("1", d + dt.timedelta(days=4), d + dt.timedelta(days=7), 4, 24.0)]
     gaps = [tuple(r) for r in P.station_record_gaps(temp).collect()]
     assert gaps == [("1", d + dt.timedelta(days=8), d + dt.timedelta(days=29), 22)]
+
+
+def test_all_reports_write_one_file_per_report(spark, small_dir, scratch):
+    out = f"{scratch}/reports"
+    counts = {r.report: r.row_count for r in jobs.all_reports(spark, small_dir, out_dir=out).collect()}
+    assert len(counts) == 8
+    for name in counts:
+        if name == "forecast_day_profile":
+            assert len(glob.glob(f"{out}/{name}/kernel=*/part-*")) == 2
+        else:
+            assert len(glob.glob(f"{out}/{name}/part-*")) == 1, name
