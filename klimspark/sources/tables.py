@@ -35,8 +35,11 @@ def table_path(data_dir: str, name: str) -> str:
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table with its declared schema (no inference at read time)."""
     schema = _SCHEMAS.get(name)
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(table_path(data_dir, name))
+    if schema is None:
+        return spark.read.parquet(table_path(data_dir, name))
+    # A table partitioned by one of its columns (say obs_date) lists that
+    # column last; selecting restores the declared order.
+    return spark.read.schema(schema).parquet(table_path(data_dir, name)).select(*schema.fieldNames())
 
 
 def temperature(spark: SparkSession, data_dir: str) -> DataFrame:
