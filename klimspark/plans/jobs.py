@@ -537,3 +537,8 @@ def warm_spells(spark, data_dir):
 def station_record_gaps(spark, data_dir):
     """Runs of seven or more days without a usable reading per station."""
     return P.station_record_gaps(TB.temperature(spark, data_dir))
+
+
+def station_monthly_precip_anomaly(spark, data_dir):
+    """Monthly precipitation totals against each station's 1961-1990 normal."""
+    return P.station_monthly_precip_anomaly(TB.precipitation(spark, data_dir))

@@ -429,3 +429,21 @@ def station_record_gaps(temp: DataFrame, min_days: int = GAP_MIN_DAYS) -> DataFr
         F.date_sub("obs_date", 1).alias("gap_end"),
         missing.cast("int").alias("missing_days"),
     )
+
+
+def station_monthly_precip_anomaly(precip: DataFrame, base_years=NORMAL_YEARS) -> DataFrame:
+    """Each station's monthly precipitation total against its own normal for
+    that calendar month: the mean of its base-period monthly totals.  The
+    normal is the exact decimal sum of those totals divided by their number."""
+    totals = A.period_totals(precip, "month")
+    first, last = base_years
+    normals = (
+        totals.where(F.col("year").between(first, last))
+        .groupBy("station_id", "month")
+        .agg((F.sum("total_exact").cast("double") / F.count("*").cast("double")).alias("normal"))
+    )
+    total = F.col("total_exact").cast("double")
+    return totals.join(normals, ["station_id", "month"], "left").select(
+        "station_id", "year", "month", total.alias("total"), "normal", (total - F.col("normal")).alias("anomaly"),
+        F.when(F.col("normal") > 0, total / F.col("normal")).alias("ratio"),
+    )
