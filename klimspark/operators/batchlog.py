@@ -1,0 +1,87 @@
+"""A table kept as a log of batches, with compaction.
+
+Every batch is written under ``<path>/batch_id=<n>`` with a dynamic
+partition overwrite (re-running a batch replaces only its own rows) and is
+then recorded in a small commit table.  The current table is the log
+resolved by a ``winner`` function (one row per key).  ``compact`` writes the
+resolved table once as a snapshot and records it; later reads resolve the
+latest snapshot plus the batches after it, which partition pruning selects,
+so reading stays proportional to the table plus recent batches instead of
+the whole history of batches.  A crash between writing data and recording
+it leaves the write unrecorded: a rerun replaces it, a read ignores it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+class BatchLog:
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
+                 winner: Callable[[DataFrame], DataFrame]):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self.winner = winner
+        self._full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+
+    def _ids(self, folder: str, column: str) -> list[int]:
+        try:
+            rows = self.spark.read.parquet(f"{self.path}/{folder}").select(column).collect()
+        except Exception:  # nothing recorded yet
+            return []
+        return sorted(int(getattr(r, column)) for r in rows)
+
+    def committed(self) -> list[int]:
+        return self._ids("_commits", "batch_id")
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        (
+            rows.select(*self.schema.fieldNames())
+            .withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(self.path)
+        )
+        self._record("_commits", "batch_id", batch_id)
+
+    def _record(self, folder: str, column: str, value: int) -> None:
+        marker = self.spark.range(1).select(F.lit(int(value)).cast("long").alias(column))
+        marker.write.mode("append").parquet(f"{self.path}/{folder}")
+
+    def _rows(self) -> DataFrame:
+        done = self.committed()
+        snapshots = self._ids("_snapshot_log", "upto")
+        if not done:
+            return self.spark.createDataFrame([], self._full)
+        upto = snapshots[-1] if snapshots else -1
+        newer = [b for b in done if b > upto]
+        parts = []
+        if upto >= 0:
+            snap = self.spark.read.schema(self.schema).parquet(f"{self.path}/_snapshots/upto={upto}")
+            parts.append(snap.withColumn("batch_id", F.lit(upto).cast("long")))
+        if newer:
+            log = self.spark.read.schema(self._full).parquet(self.path)
+            parts.append(log.where(F.col("batch_id").isin(newer)))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def current(self) -> DataFrame:
+        return self.winner(self._rows()).select(*self.schema.fieldNames())
+
+    def compact(self) -> int | None:
+        """Write the current table as a snapshot of every committed batch."""
+        done = self.committed()
+        if not done:
+            return None
+        upto = done[-1]
+        self.current().write.mode("overwrite").parquet(f"{self.path}/_snapshots/upto={upto}")
+        self._record("_snapshot_log", "upto", upto)
+        return upto

@@ -5,10 +5,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from klimspark import schemas
 from klimspark.functions import columns as C
+from klimspark.operators.batchlog import BatchLog
 
 OBSERVATION_KEY = ["station_id", "obs_date", "obs_time"]
 
@@ -76,54 +76,33 @@ class KeyedReadings:
     """A readings table keyed by (station_id, obs_date, obs_time) in which the
     latest delivery wins, maintained by merging batches of arrivals.
 
-    Each batch is reduced to its winners and written once under
-    ``<path>/batch_id=<n>`` (a dynamic partition overwrite, so re-running a
-    batch replaces only its own partition and changes nothing).  The committed
-    batch ids are the partitions present, which is where a restarted job
-    resumes.  Because the winner is chosen by an order on the rows themselves,
-    the table does not depend on how arrivals were split into batches.
+    Each batch is reduced to its winners and appended to a ``BatchLog``
+    (written under ``batch_id=<n>``, then recorded as committed).  Re-applying
+    a committed batch is a no-op, and a restarted job resumes after the last
+    committed batch.  Because the winner is chosen by an order on the rows
+    themselves, the table does not depend on how arrivals were split into
+    batches; ``compact`` snapshots it so reads stay bounded.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
+        self.log = BatchLog(spark, path, schemas.READINGS, latest_per_key)
 
     def committed(self) -> list[int]:
-        """Merged batch ids, from the small commit table (one row per batch)."""
-        try:
-            ids = self.spark.read.parquet(f"{self.path}/_commits").select("batch_id").collect()
-        except Exception:  # no batch merged yet
-            return []
-        return sorted(int(r.batch_id) for r in ids)
+        return self.log.committed()
 
     def merge(self, batch: DataFrame, batch_id: int) -> bool:
         """Merge one batch; returns False when it was already merged."""
         if batch_id in self.committed():
             return False
-        self.write_batch(batch, batch_id)
+        self.log.append(latest_per_key(batch.select(*schemas.READING_COLUMNS)), batch_id)
         return True
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Write the batch's winners, then record the batch as committed.  A
-        crash between the two leaves the batch uncommitted; re-running it
-        overwrites its own partition, so the table never holds it twice."""
-        rows = latest_per_key(batch.select(*schemas.READING_COLUMNS)).withColumn("batch_id", F.lit(batch_id))
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.path)
-        )
-        marker = self.spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"))
-        marker.write.mode("append").parquet(f"{self.path}/_commits")
-
     def table(self) -> DataFrame:
         """The current keyed table: the winner of each key over all batches."""
-        log = self.spark.read.schema(_LOG_SCHEMA).parquet(self.path)
-        return latest_per_key(log.drop("batch_id")).select(*schemas.READING_COLUMNS)
-
+        return self.log.current()
 
-_LOG_SCHEMA = T.StructType([*schemas.READINGS.fields, T.StructField("batch_id", T.LongType())])
+    def compact(self) -> int | None:
+        return self.log.compact()
 
 
 def reading_quality_summary(readings: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
 """A keyed result table maintained from micro-batches.
 
-Each micro-batch appends the rows it changed under ``batch_id=<n>`` with a
-dynamic partition overwrite: replaying a batch after a failure rewrites only
-its own partition, so nothing is counted twice.  The current table is the
-latest row of every key (highest batch id), computed with ``max_by`` as a
-map-side-combining hash aggregate.
+Each micro-batch appends the rows it changed to a ``BatchLog``; the current
+table is the latest row of every key (highest batch id), computed with
+``max_by`` as a map-side-combining hash aggregate.  Replaying a batch after
+a failure rewrites only its own partition, so nothing is counted twice;
+``compact`` bounds the cost of reading the table in a long-running stream.
 """
 
 from __future__ import annotations
@@ -13,29 +13,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from klimspark.operators.batchlog import BatchLog
+
 
 class ChangelogTable:
     def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: T.StructType):
-        self.spark = spark
-        self.path = path
         self.keys = keys
-        self.schema = schema
+        values = [c for c in schema.fieldNames() if c not in keys]
+
+        def latest(log: DataFrame) -> DataFrame:
+            pick = F.max_by(F.struct(*values), "batch_id").alias("_v")
+            return log.groupBy(*keys).agg(pick).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+        self.log = BatchLog(spark, path, schema, latest)
 
     def append(self, changed: DataFrame, batch_id: int) -> None:
-        rows = changed.select(*self.schema.fieldNames()).withColumn("batch_id", F.lit(int(batch_id)))
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.path)
-        )
+        self.log.append(changed, batch_id)
 
     def current(self) -> DataFrame:
-        full = T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType())])
-        try:
-            log = self.spark.read.schema(full).parquet(self.path)
-        except Exception:  # nothing written yet: the table is empty
-            return self.spark.createDataFrame([], self.schema)
-        values = [c for c in self.schema.fieldNames() if c not in self.keys]
-        latest = F.max_by(F.struct(*values), "batch_id").alias("_v")
-        return log.groupBy(*self.keys).agg(latest).select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+        return self.log.current()
+
+    def compact(self) -> int | None:
+        return self.log.compact()

@@ -82,3 +82,15 @@ def test_quality_summary_law(spark):
     s = Q.reading_quality_summary(_df(spark)).first()
     assert s.n_checked + s.n_suspect + s.n_other_quality == s.n_rows == 10
     assert s.n_missing == 5  # three nulls and two NaN
+
+
+def test_compaction_keeps_the_table(spark, scratch):
+    table = Q.KeyedReadings(spark, f"{scratch}/keyed")
+    table.merge(_df(spark, ROWS[:5]), 0)
+    table.merge(_df(spark, ROWS[5:8]), 1)
+    before = sorted(map(repr, (tuple(r) for r in table.table().collect())))
+    assert table.compact() == 1
+    assert sorted(map(repr, (tuple(r) for r in table.table().collect()))) == before
+    table.merge(_df(spark, ROWS[8:]), 2)
+    expected = sorted(map(repr, (tuple(r) for r in Q.latest_per_key(_df(spark)).collect())))
+    assert sorted(map(repr, (tuple(r) for r in table.table().collect()))) == expected

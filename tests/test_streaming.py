@@ -98,3 +98,13 @@ def test_ingest_stream_restarts_exactly_once(spark, scratch):
     ]
     quarantined = sorted(r.line_id for r in spark.read.parquet(f"{out}/quarantine").collect())
     assert quarantined == [2, 5]
+
+
+def test_changelog_compaction(spark, scratch):
+    schema = "year int, month int, n long"
+    table = ChangelogTable(spark, f"{scratch}/log", ["year", "month"], spark.createDataFrame([], schema).schema)
+    table.append(spark.createDataFrame([(1990, 7, 2), (1990, 6, 1)], schema), 0)
+    table.append(spark.createDataFrame([(1990, 7, 3)], schema), 1)
+    assert table.compact() == 1
+    table.append(spark.createDataFrame([(1990, 6, 4)], schema), 2)
+    assert _rows(table.current()) == [(1990, 6, 4), (1990, 7, 3)]
