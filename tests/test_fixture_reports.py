@@ -4,7 +4,6 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from klimspark.operators import stations as S
 from klimspark.plans import forecast as K

@@ -1,6 +1,5 @@
 """Plan shapes that matter at scale."""
 
-import os
 
 import pytest
 
