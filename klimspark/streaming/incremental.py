@@ -44,19 +44,27 @@ _DEFAULT_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedState
 
 
 def maintain(stream: DataFrame, aggregate: Callable[[DataFrame], DataFrame], keys: list[str],
-             table_path: str, checkpoint: str, once: bool = True) -> ChangelogTable:
+             table_path: str, checkpoint: str, once: bool = True, compact_every: int = 50) -> ChangelogTable:
     """Run ``aggregate`` over the stream, upserting changed keys per batch.
 
     With ``once`` the query processes everything available and stops
     (``availableNow``); otherwise it keeps running and the caller owns it.
+    Every ``compact_every`` batches the result table is compacted, so reading
+    it never resolves more than that many batches on top of a snapshot.
     """
     spark = stream.sparkSession
     _use_rocksdb(spark)
     result = aggregate(stream)
     table = ChangelogTable(spark, table_path, keys, result.schema)
+
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        table.append(changed, batch_id)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            table.compact()
+
     writer = (
         result.writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: table.append(df, batch_id))
+        .foreachBatch(upsert)
         .option("checkpointLocation", checkpoint)
     )
     if once:

@@ -57,7 +57,7 @@ def test_streamed_extremes_and_stations_match_batch(spark, scratch):
         _land(spark, landing, i)
     everything = _readings(spark, [r for b in BATCHES for r in b])
     extremes = I.maintain(I.read_arrivals(spark, landing, max_files_per_trigger=1), I.daily_extremes,
-                          I.DAY_KEYS, f"{scratch}/t1", f"{scratch}/c1").current()
+                          I.DAY_KEYS, f"{scratch}/t1", f"{scratch}/c1", compact_every=1).current()
     assert _rows(extremes) == _rows(P.station_daily_extremes(everything))
     stations = I.maintain(I.read_arrivals(spark, landing, max_files_per_trigger=1), I.warm_month_stations,
                           I.MONTH_KEYS, f"{scratch}/t2", f"{scratch}/c2").current()
