@@ -1,9 +1,11 @@
 """Streaming job entry points (session, folder of tables).
 
-The folder is read as a landing area: the readings or feed-line files in it
-(and any that arrive later) form the stream.  Each job processes everything
-available, stops, and returns its result table; run again with the same
-``checkpoint`` and ``out_dir`` it resumes after the last committed batch.
+By default the table file inside ``data_dir`` is the stream (it and any
+file of the same name that arrives later).  In production, pass ``landing``:
+the folder where new Parquet files of readings or feed lines arrive; every
+file in it forms the stream.  Each job processes everything available,
+stops, and returns its result table; run again with the same ``out_dir``
+(which holds the checkpoint) it resumes after the last committed batch.
 """
 
 from __future__ import annotations
@@ -21,40 +23,52 @@ def _paths(spark, out_dir, name):
     return f"{base}/table", f"{base}/checkpoint"
 
 
-def _maintained(spark, data_dir, table_name, aggregate, keys, out_dir, name, max_files=None) -> DataFrame:
-    stream = I.read_arrivals(spark, data_dir, f"{table_name}.parquet", max_files)
+def _source(data_dir: str, table_name: str, landing: str | None) -> tuple[str, str]:
+    """(folder, file glob) of the stream."""
+    if landing:
+        return landing, "*.parquet"
+    return data_dir, f"{table_name}.parquet"
+
+
+def _maintained(spark, data_dir, table_name, aggregate, keys, out_dir, name, landing=None) -> DataFrame:
+    stream = I.read_arrivals(spark, *_source(data_dir, table_name, landing))
     table_path, checkpoint = _paths(spark, out_dir, name)
     return I.maintain(stream, aggregate, keys, table_path, checkpoint).current()
 
 
-def stream_monthly_warm_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None):
+def stream_monthly_warm_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                                 landing: str | None = None):
     """Readings above 10 degrees per month, 1950-2014, maintained as readings arrive."""
     return _maintained(spark, data_dir, TB.TEMPERATURE, I.warm_month_counts, I.MONTH_KEYS, out_dir,
-                       "stream_monthly_warm_readings")
+                       "stream_monthly_warm_readings", landing)
 
 
-def stream_monthly_warm_stations(spark: SparkSession, data_dir: str, out_dir: str | None = None):
+def stream_monthly_warm_stations(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                                 landing: str | None = None):
     """Distinct warm stations per month, 1950-2014, maintained as readings arrive."""
     return _maintained(spark, data_dir, TB.TEMPERATURE, I.warm_month_stations, I.MONTH_KEYS, out_dir,
-                       "stream_monthly_warm_stations")
+                       "stream_monthly_warm_stations", landing)
 
 
-def stream_station_daily_extremes(spark: SparkSession, data_dir: str, out_dir: str | None = None):
+def stream_station_daily_extremes(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                                  landing: str | None = None):
     """Daily lowest and highest temperature per station, late readings included."""
     return _maintained(spark, data_dir, TB.TEMPERATURE, I.daily_extremes, I.DAY_KEYS, out_dir,
-                       "stream_station_daily_extremes")
+                       "stream_station_daily_extremes", landing)
 
 
-def stream_station_daily_precip_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None):
+def stream_station_daily_precip_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                                       landing: str | None = None):
     """Daily precipitation total per station, late readings included."""
     return _maintained(spark, data_dir, TB.PRECIPITATION, I.daily_totals, I.DAY_KEYS, out_dir,
-                       "stream_station_daily_precip_totals")
+                       "stream_station_daily_precip_totals", landing)
 
 
-def stream_ingest_reading_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None):
+def stream_ingest_reading_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                                landing: str | None = None):
     """Feed lines parsed as a stream into one typed table per reading feed,
     malformed reading lines quarantined; returns both tables with their feed."""
     base = out_dir.rstrip("/") if out_dir else work_path(spark, "stream_ingest_reading_lines")
-    stream = G.read_feed_arrivals(spark, data_dir, f"{TB.FEED_LINES}.parquet")
+    stream = G.read_feed_arrivals(spark, *_source(data_dir, TB.FEED_LINES, landing))
     G.run_ingest(stream, f"{base}/tables", f"{base}/checkpoint")
     return G.ingested(spark, f"{base}/tables")

@@ -108,3 +108,14 @@ def test_changelog_compaction(spark, scratch):
     assert table.compact() == 1
     table.append(spark.createDataFrame([(1990, 6, 4)], schema), 2)
     assert _rows(table.current()) == [(1990, 6, 4), (1990, 7, 3)]
+
+
+def test_stream_job_reads_a_landing_folder(spark, scratch):
+    from klimspark.streaming import jobs as SJ
+
+    landing = f"{scratch}/landing"
+    for i in range(3):
+        _land(spark, landing, i)
+    got = SJ.stream_monthly_warm_readings(spark, "/unused", out_dir=f"{scratch}/out", landing=landing)
+    everything = _readings(spark, [r for b in BATCHES for r in b])
+    assert _rows(got) == _rows(P.monthly_warm_readings(everything))
