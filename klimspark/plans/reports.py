@@ -8,7 +8,7 @@ sorted; writing them out is left to ``plans.jobs``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from klimspark.functions import columns as C
@@ -289,22 +289,37 @@ def readings_per_station_month(temp: DataFrame) -> DataFrame:
 
 def station_monthly_climate_summary(temp: DataFrame, precip: DataFrame) -> DataFrame:
     """Temperature statistics and precipitation totals per station and month,
-    each side reduced to one row per key before a full outer join."""
+    each side reduced to one row per key before a full outer join.
+
+    The temperature side is one scan: per-day partials (lowest, highest,
+    exact sum, count) roll up to the month, which gives the monthly extremes,
+    the plain mean and the mean of daily midranges together."""
     keys = ["station_id", "year", "month"]
-    t_rows = A.with_year_month(R.usable(temp))
-    t = t_rows.groupBy(*keys).agg(
-        F.min("value").alias("temp_min"),
-        F.max("value").alias("temp_max"),
-        A.exact_sum().alias("_t_sum"),
-        F.count("*").alias("temp_n"),
+    days = A.with_year_month(
+        R.usable(temp)
+        .groupBy("station_id", "obs_date")
+        .agg(
+            F.min("value").alias("d_min"),
+            F.max("value").alias("d_max"),
+            A.exact_sum().alias("d_sum"),
+            F.count("*").alias("d_n"),
+        )
     )
-    mid = A.monthly_midrange_stats(temp).select(
-        "station_id", "year", "month", A.midrange_mean().alias("temp_midrange_mean")
+    t = days.groupBy(*keys).agg(
+        F.min("d_min").alias("temp_min"),
+        F.max("d_max").alias("temp_max"),
+        F.sum("d_sum").alias("_t_sum"),
+        F.sum("d_n").alias("temp_n"),
+        F.sum(C.exact("d_min") + C.exact("d_max")).alias("span2_sum"),
+        F.count("*").alias("days"),
+    ).select(
+        *keys, "temp_min", "temp_max", "temp_n",
+        (F.col("_t_sum").cast("double") / F.col("temp_n").cast("double")).alias("temp_mean"),
+        A.midrange_mean().alias("temp_midrange_mean"),
     )
     p = A.period_totals(precip, "month").select(
         *keys, F.col("total_exact").cast("double").alias("precip_total"), F.col("n").alias("precip_n")
     )
-    t = t.join(mid, keys).withColumn("temp_mean", F.col("_t_sum").cast("double") / F.col("temp_n").cast("double"))
     out = t.join(p, keys, "full_outer")
     return out.select(
         *keys,
@@ -318,18 +333,23 @@ def station_monthly_climate_summary(temp: DataFrame, precip: DataFrame) -> DataF
     )
 
 
+def _base_period_normal(monthly: DataFrame, value: Column, base_years) -> Column:
+    """Per (station_id, calendar month) of a monthly table: the mean of
+    ``value`` over the base-period years, as a window over the monthly rows
+    (already one per station and month, so the table is scanned once)."""
+    first, last = base_years
+    in_base = F.col("year").between(first, last)
+    w = Window.partitionBy("station_id", "month")
+    return F.sum(F.when(in_base, value)).over(w) / F.count(F.when(in_base, F.lit(1))).over(w).cast("double")
+
+
 def station_monthly_temperature_anomaly(temp: DataFrame, base_years=NORMAL_YEARS) -> DataFrame:
     """Monthly mean minus the station's base-period normal for that calendar month."""
     monthly = A.mean_of_values(A.with_year_month(temp), ["station_id", "year", "month"]).select(
         "station_id", "year", "month", "mean"
     )
-    first, last = base_years
-    normals = (
-        monthly.where(F.col("year").between(first, last))
-        .groupBy("station_id", "month")
-        .agg(F.avg("mean").alias("normal"))
-    )
-    return monthly.join(normals, ["station_id", "month"], "left").select(
+    normal = _base_period_normal(monthly, F.col("mean"), base_years)
+    return monthly.withColumn("normal", normal).select(
         "station_id", "year", "month", "mean", "normal", (F.col("mean") - F.col("normal")).alias("anomaly")
     )
 
@@ -436,14 +456,9 @@ def station_monthly_precip_anomaly(precip: DataFrame, base_years=NORMAL_YEARS) -
     that calendar month: the mean of its base-period monthly totals.  The
     normal is the exact decimal sum of those totals divided by their number."""
     totals = A.period_totals(precip, "month")
-    first, last = base_years
-    normals = (
-        totals.where(F.col("year").between(first, last))
-        .groupBy("station_id", "month")
-        .agg((F.sum("total_exact").cast("double") / F.count("*").cast("double")).alias("normal"))
-    )
+    normal = _base_period_normal(totals, F.col("total_exact"), base_years)
     total = F.col("total_exact").cast("double")
-    return totals.join(normals, ["station_id", "month"], "left").select(
+    return totals.withColumn("normal", normal.cast("double")).select(
         "station_id", "year", "month", total.alias("total"), "normal", (total - F.col("normal")).alias("anomaly"),
         F.when(F.col("normal") > 0, total / F.col("normal")).alias("ratio"),
     )
