@@ -19,7 +19,7 @@ from klimspark.operators import readings as R
 from klimspark.operators import stations as S
 from klimspark.plans import forecast as K
 from klimspark.plans import reports as P
-from klimspark.session import work_path
+from klimspark.session import shared_root, work_path
 from klimspark.sources import feed as FEED
 from klimspark.sources import sinks
 from klimspark.sources import tables as TB
@@ -47,15 +47,19 @@ def _saved_lines(spark: SparkSession, df: DataFrame, path: str, order=None) -> D
 
 # ------------------------------------------------------------------ reports
 
-def yearly_min_temperature(spark, data_dir, out_dir=None):
-    """Lowest usable temperature per year, 1950-2014, saved as one file by year."""
-    df = P.yearly_min_temperature(TB.temperature(spark, data_dir))
+def yearly_min_temperature(spark, data_dir, out_dir=None, partials=None):
+    """Lowest usable temperature per year, 1950-2014, saved as one file by year.
+    ``partials`` (``reports.station_month_partials``) replaces the scan."""
+    df = (P.yearly_min_temperature(TB.temperature(spark, data_dir)) if partials is None
+          else P.yearly_extreme_of(partials, "min"))
     return _saved_report(spark, df, _out(spark, out_dir, "yearly_min_temperature"), ["year"])
 
 
-def yearly_max_temperature(spark, data_dir, out_dir=None):
-    """Highest usable temperature per year, 1950-2014, saved as one file by year."""
-    df = P.yearly_max_temperature(TB.temperature(spark, data_dir))
+def yearly_max_temperature(spark, data_dir, out_dir=None, partials=None):
+    """Highest usable temperature per year, 1950-2014, saved as one file by year.
+    ``partials`` (``reports.station_month_partials``) replaces the scan."""
+    df = (P.yearly_max_temperature(TB.temperature(spark, data_dir)) if partials is None
+          else P.yearly_extreme_of(partials, "max"))
     return _saved_report(spark, df, _out(spark, out_dir, "yearly_max_temperature"), ["year"])
 
 
@@ -69,16 +73,20 @@ def hottest_years_ranked(spark, data_dir):
     return P.hottest_years_ranked(TB.temperature(spark, data_dir))
 
 
-def monthly_warm_readings(spark, data_dir, out_dir=None):
-    """Readings above 10 degrees per month, 1950-2014, saved in report order."""
-    df = P.monthly_warm_readings(TB.temperature(spark, data_dir))
+def monthly_warm_readings(spark, data_dir, out_dir=None, partials=None):
+    """Readings above 10 degrees per month, 1950-2014, saved in report order.
+    ``partials`` (``reports.station_month_partials``) replaces the scan."""
+    df = (P.monthly_warm_readings(TB.temperature(spark, data_dir)) if partials is None
+          else P.monthly_warm_readings_of(partials))
     order = [F.col("n").desc(), "year", "month"]
     return _saved_report(spark, df, _out(spark, out_dir, "monthly_warm_readings"), order)
 
 
-def monthly_warm_stations(spark, data_dir, out_dir=None):
-    """Distinct warm stations per month, 1950-2014, saved in report order."""
-    df = P.monthly_warm_stations(TB.temperature(spark, data_dir))
+def monthly_warm_stations(spark, data_dir, out_dir=None, partials=None):
+    """Distinct warm stations per month, 1950-2014, saved in report order.
+    ``partials`` (``reports.station_month_partials``) replaces the scan."""
+    df = (P.monthly_warm_stations(TB.temperature(spark, data_dir)) if partials is None
+          else P.monthly_warm_stations_of(partials))
     order = [F.col("n").desc(), "year", "month"]
     return _saved_report(spark, df, _out(spark, out_dir, "monthly_warm_stations"), order)
 
@@ -467,8 +475,10 @@ def forecast_product_kernel(spark, data_dir):
 def forecast_day_profile(spark, data_dir, out_dir=None):
     """Both kernels at eleven times of the standard day; one text file per
     kernel with 'HH:mm:ss prediction' lines, time descending."""
-    df = K.day_profile(TB.temperature(spark, data_dir), TB.stations(spark, data_dir))
     path = _out(spark, out_dir, "forecast_day_profile")
+    # Computed once: the lines are written from the checkpointed forecasts,
+    # and the same rows are returned.
+    df = K.day_profile(TB.temperature(spark, data_dir), TB.stations(spark, data_dir)).checkpoint()
     lines = df.select(
         "kernel",
         F.concat_ws(" ", "target_time", F.coalesce(F.col("prediction").cast("string"), F.lit(""))).alias("value"),
@@ -495,6 +505,14 @@ def kernel_bandwidth_search(spark, data_dir):
 
 # -------------------------------------------------------------- all reports
 
+# Standard reports that can be derived from the shared station-month partials.
+FROM_PARTIALS = {
+    "yearly_min_temperature",
+    "yearly_max_temperature",
+    "monthly_warm_readings",
+    "monthly_warm_stations",
+}
+
 STANDARD_REPORTS = [
     "yearly_min_temperature",
     "yearly_max_temperature",
@@ -511,17 +529,23 @@ def all_reports(spark, data_dir, out_dir=None, parallelism: int = 4):
     """Run the standard reports, each written to its own folder under
     ``out_dir`` (overwritten on a rerun), and return their row counts.
 
-    The reports are independent, so they are submitted from a small thread
-    pool: Spark runs their jobs side by side and the short stages of one
-    report fill executors that another leaves idle.
+    The yearly extremes and the two monthly warm counts are derived from one
+    checkpointed per-station-month partial table, so the temperature
+    readings are scanned once for all four.  The reports are independent,
+    so they are submitted from a small thread pool: Spark runs their jobs
+    side by side and the short stages of one report fill executors that
+    another leaves idle.
     """
     from concurrent.futures import ThreadPoolExecutor
 
     base = _out(spark, out_dir, "reports")
     jobs = globals()
+    shared_root(spark)
+    partials = P.station_month_partials(TB.temperature(spark, data_dir)).checkpoint()
 
     def run(name):
-        return name, jobs[name](spark, data_dir, out_dir=f"{base}/{name}").count()
+        extra = {"partials": partials} if name in FROM_PARTIALS else {}
+        return name, jobs[name](spark, data_dir, out_dir=f"{base}/{name}", **extra).count()
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         counts = list(pool.map(run, STANDARD_REPORTS))

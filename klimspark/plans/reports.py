@@ -98,6 +98,47 @@ def monthly_warm_stations(temp: DataFrame, threshold: float = WARM_THRESHOLD, ye
     )
 
 
+def station_month_partials(temp: DataFrame, threshold: float = WARM_THRESHOLD, years=EXTREME_YEARS) -> DataFrame:
+    """Per (year, month, station_id) with a usable reading in the years: the
+    lowest and highest value and ``n_warm``, the readings strictly above the
+    threshold.  The yearly extremes and both monthly warm counts are exact
+    re-aggregations of this table (min of minima, max of maxima, sum of
+    counts, count of stations with a warm reading), so a run of several of
+    those reports scans the readings once."""
+    rows = A.with_year_month(R.usable(R.between_years(temp, *years)))
+    return rows.groupBy("year", "month", "station_id").agg(
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        F.count(F.when(F.col("value") > F.lit(float(threshold)), F.lit(1))).alias("n_warm"),
+    )
+
+
+def yearly_extreme_of(partials: DataFrame, extreme: str) -> DataFrame:
+    """``yearly_extreme`` from ``station_month_partials``."""
+    fn, name = (F.min, "min_value") if extreme == "min" else (F.max, "max_value")
+    return partials.groupBy("year").agg(fn(name).alias(name)).orderBy("year")
+
+
+def monthly_warm_readings_of(partials: DataFrame) -> DataFrame:
+    """``monthly_warm_readings`` from ``station_month_partials``."""
+    return (
+        partials.where(F.col("n_warm") > 0)
+        .groupBy("year", "month")
+        .agg(F.sum("n_warm").alias("n"))
+        .orderBy(F.col("n").desc(), "year", "month")
+    )
+
+
+def monthly_warm_stations_of(partials: DataFrame) -> DataFrame:
+    """``monthly_warm_stations`` from ``station_month_partials``."""
+    return (
+        partials.where(F.col("n_warm") > 0)
+        .groupBy("year", "month")
+        .agg(F.count("*").alias("n"))
+        .orderBy(F.col("n").desc(), "year", "month")
+    )
+
+
 def monthly_warm_stations_approx(temp: DataFrame, threshold: float = WARM_THRESHOLD, years=EXTREME_YEARS,
                                  rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of the warm stations per month: constant memory
