@@ -566,3 +566,9 @@ def station_record_gaps(spark, data_dir):
 def station_monthly_precip_anomaly(spark, data_dir):
     """Monthly precipitation totals against each station's 1961-1990 normal."""
     return P.station_monthly_precip_anomaly(TB.precipitation(spark, data_dir))
+
+
+def station_yearly_climate_indices(spark, data_dir):
+    """Frost, ice and summer days, tropical nights and growing degree days
+    per station and year."""
+    return P.station_yearly_climate_indices(TB.temperature(spark, data_dir))

@@ -503,3 +503,43 @@ def station_monthly_precip_anomaly(precip: DataFrame, base_years=NORMAL_YEARS) -
         "station_id", "year", "month", total.alias("total"), "normal", (total - F.col("normal")).alias("anomaly"),
         F.when(F.col("normal") > 0, total / F.col("normal")).alias("ratio"),
     )
+
+
+# Limits of the yearly climate indices, in degrees C: frost days have a
+# lowest reading below 0, ice days a highest reading below 0, summer days a
+# highest reading above 25, tropical nights a lowest reading above 20;
+# growing degree days count the daily midrange above a base of 5.
+FROST_LIMIT = 0.0
+SUMMER_LIMIT = 25.0
+TROPICAL_NIGHT_LIMIT = 20.0
+GROWING_BASE = 5.0
+
+
+def station_yearly_climate_indices(temp: DataFrame) -> DataFrame:
+    """Per station and year, from each day's lowest and highest usable
+    reading: days with data, frost days, ice days, summer days, tropical
+    nights and growing degree days (the sum over days of the midrange's
+    excess over the base, 0 for colder days).
+
+    Readings are reduced to one row per station and day on the map side
+    first, so the yearly counts read at most one row per station and
+    calendar day.  The degree-day sum is exact: twice each day's midrange is
+    the exact decimal lowest + highest, and halving the total is exact."""
+    days = A.daily_extremes(temp)
+    span2 = C.exact("min_value") + C.exact("max_value")
+    excess2 = F.greatest(span2 - F.lit(2 * GROWING_BASE).cast(C.EXACT), F.lit(0).cast(C.EXACT))
+    return (
+        days.groupBy("station_id", F.year("obs_date").alias("year"))
+        .agg(
+            F.count("*").alias("days_with_data"),
+            F.count(F.when(F.col("min_value") < F.lit(FROST_LIMIT), F.lit(1))).alias("frost_days"),
+            F.count(F.when(F.col("max_value") < F.lit(FROST_LIMIT), F.lit(1))).alias("ice_days"),
+            F.count(F.when(F.col("max_value") > F.lit(SUMMER_LIMIT), F.lit(1))).alias("summer_days"),
+            F.count(F.when(F.col("min_value") > F.lit(TROPICAL_NIGHT_LIMIT), F.lit(1))).alias("tropical_nights"),
+            F.sum(excess2).alias("_excess2"),
+        )
+        .select(
+            "station_id", "year", "days_with_data", "frost_days", "ice_days", "summer_days", "tropical_nights",
+            (F.col("_excess2").cast("double") / F.lit(2.0)).alias("growing_degree_days"),
+        )
+    )

@@ -5,6 +5,7 @@ import math
 
 import pytest
 
+from klimspark import schemas
 from klimspark.operators import stations as S
 from klimspark.plans import forecast as K
 from klimspark.plans import reports as P
@@ -124,3 +125,23 @@ def test_product_kernel_is_null_when_history_is_old(net):
     total = K.forecast_targets_table(net["temp"], net["stations"], targets, "sum").first()
     assert product.n_history == 11 and product.prediction is None
     assert total.prediction is not None and not math.isnan(total.prediction)
+
+
+def test_yearly_climate_indices_on_boundary_days(spark):
+    d = dt.date(2001, 1, 1)
+    at = dt.datetime(2001, 6, 1)
+    # Made-up readings for the test: (day offset, time, value).
+    readings = [
+        (0, "06:00:00", -1.0), (0, "14:00:00", 3.0),    # frost day, midrange 1: no degree days
+        (1, "06:00:00", 0.0), (1, "14:00:00", 0.0),     # exactly 0 is neither frost nor ice
+        (2, "06:00:00", -5.0), (2, "14:00:00", -0.5),   # frost and ice day
+        (3, "06:00:00", 20.0), (3, "14:00:00", 25.0),   # limits themselves count for nothing; 17.5 above base
+        (4, "06:00:00", 20.5), (4, "14:00:00", 31.5),   # tropical night and summer day; 21 above base
+        (4, "14:00:00", 31.5),                          # a repeat changes nothing
+        (5, "06:00:00", None), (5, "12:00:00", float("nan")),  # no usable value: no day
+    ]
+    rows = [("7", d + dt.timedelta(days=o), t, v, "G", at) for o, t, v in readings]
+    rows.append(("7", dt.date(2002, 3, 1), "12:00:00", 7.0, "G", at))  # next year: midrange 7, 2 above base
+    temp = spark.createDataFrame(rows, schemas.READINGS)
+    got = sorted(tuple(r) for r in P.station_yearly_climate_indices(temp).collect())
+    assert got == [("7", 2001, 5, 2, 1, 1, 1, 38.5), ("7", 2002, 1, 0, 0, 0, 0, 2.0)]
