@@ -572,3 +572,9 @@ def station_yearly_climate_indices(spark, data_dir):
     """Frost, ice and summer days, tropical nights and growing degree days
     per station and year."""
     return P.station_yearly_climate_indices(TB.temperature(spark, data_dir))
+
+
+def station_yearly_precip_indices(spark, data_dir):
+    """Wet and heavy precipitation days, highest daily total, wet-day total
+    and mean wet-day total per station and year."""
+    return P.station_yearly_precip_indices(TB.precipitation(spark, data_dir))

@@ -543,3 +543,39 @@ def station_yearly_climate_indices(temp: DataFrame) -> DataFrame:
             (F.col("_excess2").cast("double") / F.lit(2.0)).alias("growing_degree_days"),
         )
     )
+
+
+# Limits of the yearly precipitation indices, in mm per day: a wet day has a
+# total of at least 1, a heavy precipitation day at least 10.
+WET_DAY_MM = 1.0
+HEAVY_DAY_MM = 10.0
+
+
+def station_yearly_precip_indices(precip: DataFrame) -> DataFrame:
+    """Per station and year, from exact daily totals of the usable readings:
+    days with data, wet days (total of at least 1 mm), heavy precipitation
+    days (at least 10 mm), the highest daily total, the total over wet days
+    and the mean wet-day total (null without a wet day).
+
+    The readings are reduced to one exact total per station and day first,
+    so every index reads at most one row per station and calendar day."""
+    daily = A.period_totals(precip, "day")
+    total = F.col("total_exact")
+    wet = total >= F.lit(WET_DAY_MM).cast(C.EXACT)
+    return (
+        daily.groupBy("station_id", F.year("obs_date").alias("year"))
+        .agg(
+            F.count("*").alias("days_with_data"),
+            F.count(F.when(wet, F.lit(1))).alias("wet_days"),
+            F.count(F.when(total >= F.lit(HEAVY_DAY_MM).cast(C.EXACT), F.lit(1))).alias("heavy_days"),
+            F.max(total).alias("_max"),
+            F.sum(F.when(wet, total).otherwise(F.lit(0).cast(C.EXACT))).alias("_wet_total"),
+        )
+        .select(
+            "station_id", "year", "days_with_data", "wet_days", "heavy_days",
+            F.col("_max").cast("double").alias("max_daily_total"),
+            F.col("_wet_total").cast("double").alias("wet_day_total"),
+            F.when(F.col("wet_days") > 0,
+                   F.col("_wet_total").cast("double") / F.col("wet_days").cast("double")).alias("wet_day_intensity"),
+        )
+    )

@@ -145,3 +145,21 @@ def test_yearly_climate_indices_on_boundary_days(spark):
     temp = spark.createDataFrame(rows, schemas.READINGS)
     got = sorted(tuple(r) for r in P.station_yearly_climate_indices(temp).collect())
     assert got == [("7", 2001, 5, 2, 1, 1, 1, 38.5), ("7", 2002, 1, 0, 0, 0, 0, 2.0)]
+
+
+def test_yearly_precip_indices_on_boundary_days(spark):
+    d = dt.date(2003, 7, 1)
+    at = dt.datetime(2003, 8, 1)
+    # Made-up readings for the test: (day offset, time, value in mm).
+    readings = [
+        (0, "06:00:00", 0.4), (0, "18:00:00", 0.6),     # sums to exactly 1.0: a wet day
+        (1, "12:00:00", 0.9),                           # dry day with data
+        (2, "06:00:00", 4.1), (2, "18:00:00", 5.9),     # exactly 10.0: wet and heavy
+        (2, "18:00:00", 5.9),                           # a repeat counts: 15.9
+        (3, "12:00:00", None), (3, "13:00:00", float("nan")),  # no usable value: no day
+    ]
+    rows = [("3", d + dt.timedelta(days=o), t, v, "G", at) for o, t, v in readings]
+    rows.append(("3", dt.date(2004, 1, 5), "12:00:00", 0.0, "G", at))  # a year without a wet day
+    precip = spark.createDataFrame(rows, schemas.READINGS)
+    got = sorted(tuple(r) for r in P.station_yearly_precip_indices(precip).collect())
+    assert got == [("3", 2003, 3, 2, 1, 15.9, 16.9, 8.45), ("3", 2004, 1, 0, 0, 0.0, 0.0, None)]
