@@ -84,17 +84,22 @@ class KeyedReadings:
     batches; ``compact`` snapshots it so reads stay bounded.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, compact_every: int = 50):
         self.log = BatchLog(spark, path, schemas.READINGS, latest_per_key)
+        self.compact_every = compact_every
 
     def committed(self) -> list[int]:
         return self.log.committed()
 
     def merge(self, batch: DataFrame, batch_id: int) -> bool:
-        """Merge one batch; returns False when it was already merged."""
+        """Merge one batch; returns False when it was already merged.  Every
+        ``compact_every`` batches the table is compacted, so a read never
+        resolves more than that many batches on top of a snapshot."""
         if batch_id in self.committed():
             return False
         self.log.append(latest_per_key(batch.select(*schemas.READING_COLUMNS)), batch_id)
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.log.compact()
         return True
 
     def table(self) -> DataFrame:

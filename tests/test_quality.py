@@ -1,6 +1,7 @@
 """De-duplication, duplicate keys, station validation and the keyed merge."""
 
 import datetime as dt
+import os
 import random
 
 from klimspark import schemas
@@ -94,3 +95,13 @@ def test_compaction_keeps_the_table(spark, scratch):
     table.merge(_df(spark, ROWS[8:]), 2)
     expected = sorted(map(repr, (tuple(r) for r in Q.latest_per_key(_df(spark)).collect())))
     assert sorted(map(repr, (tuple(r) for r in table.table().collect()))) == expected
+
+
+def test_merge_compacts_every_few_batches(spark, scratch):
+    rows = ROWS * 2
+    table = Q.KeyedReadings(spark, f"{scratch}/keyed", compact_every=2)
+    for i in range(5):
+        table.merge(_df(spark, rows[i * 4:(i + 1) * 4]), i)
+    assert sorted(os.listdir(f"{scratch}/keyed/_snapshots")) == ["upto=2", "upto=4"]
+    expected = sorted(map(repr, (tuple(r) for r in Q.latest_per_key(_df(spark, rows)).collect())))
+    assert sorted(map(repr, (tuple(r) for r in table.table().collect()))) == expected
