@@ -36,8 +36,10 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job outputs.
 
     Taken from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint directory).  Only when neither is set, as in a bare local
-    session, a fresh folder is made and registered as the checkpoint dir.
+    checkpoint directory).  Only when neither is set in a local-mode session,
+    as in tests, a fresh folder is made and registered as the checkpoint
+    dir; on a cluster a machine-local folder would be invisible to the
+    executors, so an unset location is an error there.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -46,6 +48,8 @@ def shared_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
     root = tempfile.mkdtemp(prefix="klimspark-")
     sc.setCheckpointDir(root)
     return root
