@@ -578,3 +578,8 @@ def station_yearly_precip_indices(spark, data_dir):
     """Wet and heavy precipitation days, highest daily total, wet-day total
     and mean wet-day total per station and year."""
     return P.station_yearly_precip_indices(TB.precipitation(spark, data_dir))
+
+
+def dry_spells(spark, data_dir):
+    """Runs of five or more consecutive reported days below 1 mm per station."""
+    return P.dry_spells(TB.precipitation(spark, data_dir))

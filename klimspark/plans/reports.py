@@ -579,3 +579,28 @@ def station_yearly_precip_indices(precip: DataFrame) -> DataFrame:
                    F.col("_wet_total").cast("double") / F.col("wet_days").cast("double")).alias("wet_day_intensity"),
         )
     )
+
+
+# A dry spell is a run of at least this many consecutive days, each with a
+# reported daily precipitation total below the wet-day limit.
+DRY_SPELL_MIN_DAYS = 5
+
+
+def dry_spells(precip: DataFrame, min_days: int = DRY_SPELL_MIN_DAYS, wet_mm: float = WET_DAY_MM) -> DataFrame:
+    """Runs of consecutive calendar days on which a station reported a usable
+    daily total below ``wet_mm``, at least ``min_days`` long, with their
+    total.  A day without a report ends a run: it is unknown, not dry.
+
+    Like ``warm_spells`` the readings are first reduced to one exact total
+    per station and day, so the window holds at most one row per calendar
+    day of a station."""
+    days = A.period_totals(precip, "day").where(F.col("total_exact") < F.lit(wet_mm).cast(C.EXACT))
+    w = Window.partitionBy("station_id").orderBy("obs_date")
+    islands = days.withColumn("_island", F.date_sub("obs_date", F.row_number().over(w)))
+    return (
+        islands.groupBy("station_id", "_island")
+        .agg(F.min("obs_date").alias("start_date"), F.max("obs_date").alias("end_date"),
+             F.count("*").alias("days"), F.sum("total_exact").alias("_total"))
+        .where(F.col("days") >= min_days)
+        .select("station_id", "start_date", "end_date", "days", F.col("_total").cast("double").alias("total"))
+    )

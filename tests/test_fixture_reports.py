@@ -163,3 +163,27 @@ def test_yearly_precip_indices_on_boundary_days(spark):
     precip = spark.createDataFrame(rows, schemas.READINGS)
     got = sorted(tuple(r) for r in P.station_yearly_precip_indices(precip).collect())
     assert got == [("3", 2003, 3, 2, 1, 15.9, 16.9, 8.45), ("3", 2004, 1, 0, 0, 0.0, 0.0, None)]
+
+
+def test_dry_spells_end_at_wet_and_unreported_days(spark):
+    d = dt.date(2005, 4, 1)
+    at = dt.datetime(2005, 5, 1)
+    # Made-up daily readings for the test: day offset -> values in mm.
+    by_day = {
+        0: [0.0], 1: [0.2], 2: [0.5, 0.4], 3: [0.0], 4: [0.1],   # five dry days: a spell, total 1.2
+        5: [0.5, 0.5],                                           # exactly 1.0 is wet
+        6: [0.0], 7: [0.0], 8: [0.0], 9: [0.0],                  # four dry days: too short
+        10: [None, float("nan")],                                # no usable value: the run is broken
+        11: [0.3], 12: [0.3],
+        13: [0.3, 0.3],                                          # a repeat counts: 0.6, still dry
+        14: [0.0], 15: [0.0], 16: [0.0], 17: [0.3], 18: [0.3],
+        19: [0.3],                                               # nine dry days: a spell, total 2.1
+    }
+    rows = [("8", d + dt.timedelta(days=o), f"{6 + i:02d}:00:00", v, "G", at)
+            for o, values in by_day.items() for i, v in enumerate(values)]
+    precip = spark.createDataFrame(rows, schemas.READINGS)
+    got = sorted(tuple(r) for r in P.dry_spells(precip).collect())
+    assert got == [
+        ("8", d, d + dt.timedelta(days=4), 5, 1.2),
+        ("8", d + dt.timedelta(days=11), d + dt.timedelta(days=19), 9, 2.1),
+    ]
