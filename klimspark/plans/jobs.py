@@ -49,7 +49,7 @@ def _saved_lines(spark: SparkSession, df: DataFrame, path: str, order=None) -> D
 
 def yearly_min_temperature(spark, data_dir, out_dir=None, partials=None):
     """Lowest usable temperature per year, 1950-2014, saved as one file by year.
-    ``partials`` (``reports.station_month_partials``) replaces the scan."""
+    ``partials`` (``reports.station_day_partials``) replaces the scan."""
     df = (P.yearly_min_temperature(TB.temperature(spark, data_dir)) if partials is None
           else P.yearly_extreme_of(partials, "min"))
     return _saved_report(spark, df, _out(spark, out_dir, "yearly_min_temperature"), ["year"])
@@ -57,7 +57,7 @@ def yearly_min_temperature(spark, data_dir, out_dir=None, partials=None):
 
 def yearly_max_temperature(spark, data_dir, out_dir=None, partials=None):
     """Highest usable temperature per year, 1950-2014, saved as one file by year.
-    ``partials`` (``reports.station_month_partials``) replaces the scan."""
+    ``partials`` (``reports.station_day_partials``) replaces the scan."""
     df = (P.yearly_max_temperature(TB.temperature(spark, data_dir)) if partials is None
           else P.yearly_extreme_of(partials, "max"))
     return _saved_report(spark, df, _out(spark, out_dir, "yearly_max_temperature"), ["year"])
@@ -75,7 +75,7 @@ def hottest_years_ranked(spark, data_dir):
 
 def monthly_warm_readings(spark, data_dir, out_dir=None, partials=None):
     """Readings above 10 degrees per month, 1950-2014, saved in report order.
-    ``partials`` (``reports.station_month_partials``) replaces the scan."""
+    ``partials`` (``reports.station_day_partials``) replaces the scan."""
     df = (P.monthly_warm_readings(TB.temperature(spark, data_dir)) if partials is None
           else P.monthly_warm_readings_of(partials))
     order = [F.col("n").desc(), "year", "month"]
@@ -84,7 +84,7 @@ def monthly_warm_readings(spark, data_dir, out_dir=None, partials=None):
 
 def monthly_warm_stations(spark, data_dir, out_dir=None, partials=None):
     """Distinct warm stations per month, 1950-2014, saved in report order.
-    ``partials`` (``reports.station_month_partials``) replaces the scan."""
+    ``partials`` (``reports.station_day_partials``) replaces the scan."""
     df = (P.monthly_warm_stations(TB.temperature(spark, data_dir)) if partials is None
           else P.monthly_warm_stations_of(partials))
     order = [F.col("n").desc(), "year", "month"]
@@ -106,9 +106,11 @@ def distinct_station_months(spark, data_dir):
     return P.distinct_station_months(TB.temperature(spark, data_dir))
 
 
-def monthly_midrange_mean(spark, data_dir, out_dir=None):
-    """Mean of daily midranges per station and month, 1960-2014, saved in order."""
-    df = P.monthly_midrange_mean(TB.temperature(spark, data_dir))
+def monthly_midrange_mean(spark, data_dir, out_dir=None, partials=None):
+    """Mean of daily midranges per station and month, 1960-2014, saved in order.
+    ``partials`` (``reports.station_day_partials``) replaces the scan."""
+    df = (P.monthly_midrange_mean(TB.temperature(spark, data_dir)) if partials is None
+          else P.monthly_midrange_mean_of(partials))
     order = [F.col("mean").desc(), "year", "month", "station_id"]
     return _saved_report(spark, df, _out(spark, out_dir, "monthly_midrange_mean"), order)
 
@@ -132,9 +134,12 @@ def top_warmest_station_months(spark, data_dir):
     return P.top_warmest_station_months(TB.temperature(spark, data_dir))
 
 
-def screen_by_daily_precip(spark, data_dir, out_dir=None):
-    """Stations in the closed temperature and daily-precipitation bands, as text lines."""
-    df = P.screen_by_daily_precip(TB.temperature(spark, data_dir), TB.precipitation(spark, data_dir))
+def screen_by_daily_precip(spark, data_dir, out_dir=None, partials=None):
+    """Stations in the closed temperature and daily-precipitation bands, as text lines.
+    ``partials`` (``reports.station_day_partials``) replaces the temperature scan."""
+    precip = TB.precipitation(spark, data_dir)
+    df = (P.screen_by_daily_precip(TB.temperature(spark, data_dir), precip) if partials is None
+          else P.screen_by_daily_precip_of(partials, precip))
     return _saved_lines(spark, df, _out(spark, out_dir, "screen_by_daily_precip"))
 
 
@@ -505,12 +510,14 @@ def kernel_bandwidth_search(spark, data_dir):
 
 # -------------------------------------------------------------- all reports
 
-# Standard reports that can be derived from the shared station-month partials.
+# Standard reports that can be derived from the shared station-day partials.
 FROM_PARTIALS = {
     "yearly_min_temperature",
     "yearly_max_temperature",
     "monthly_warm_readings",
     "monthly_warm_stations",
+    "monthly_midrange_mean",
+    "screen_by_daily_precip",
 }
 
 STANDARD_REPORTS = [
@@ -529,9 +536,10 @@ def all_reports(spark, data_dir, out_dir=None, parallelism: int = 4):
     """Run the standard reports, each written to its own folder under
     ``out_dir`` (overwritten on a rerun), and return their row counts.
 
-    The yearly extremes and the two monthly warm counts are derived from one
-    checkpointed per-station-month partial table, so the temperature
-    readings are scanned once for all four.  The reports are independent,
+    The yearly extremes, the two monthly warm counts, the monthly midrange
+    means and the temperature side of the station screen are derived from
+    one checkpointed per-station-day partial table, so the temperature
+    readings are scanned once for all six.  The reports are independent,
     so they are submitted from a small thread pool: Spark runs their jobs
     side by side and the short stages of one report fill executors that
     another leaves idle.
@@ -541,7 +549,7 @@ def all_reports(spark, data_dir, out_dir=None, parallelism: int = 4):
     base = _out(spark, out_dir, "reports")
     jobs = globals()
     shared_root(spark)
-    partials = P.station_month_partials(TB.temperature(spark, data_dir)).checkpoint()
+    partials = P.station_day_partials(TB.temperature(spark, data_dir)).checkpoint()
 
     def run(name):
         extra = {"partials": partials} if name in FROM_PARTIALS else {}

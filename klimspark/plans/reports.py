@@ -98,47 +98,79 @@ def monthly_warm_stations(temp: DataFrame, threshold: float = WARM_THRESHOLD, ye
     )
 
 
-def station_month_partials(temp: DataFrame, threshold: float = WARM_THRESHOLD, years=EXTREME_YEARS) -> DataFrame:
-    """Per (year, month, station_id) with a usable reading in the years: the
+def station_day_partials(temp: DataFrame, threshold: float = WARM_THRESHOLD) -> DataFrame:
+    """Per (station_id, obs_date) with a usable reading, over all years: the
     lowest and highest value and ``n_warm``, the readings strictly above the
-    threshold.  The yearly extremes and both monthly warm counts are exact
+    threshold.  The yearly extremes, both monthly warm counts, the mean of
+    daily midranges and the stations' highest temperature are all exact
     re-aggregations of this table (min of minima, max of maxima, sum of
-    counts, count of stations with a warm reading), so a run of several of
-    those reports scans the readings once."""
-    rows = A.with_year_month(R.usable(R.between_years(temp, *years)))
-    return rows.groupBy("year", "month", "station_id").agg(
+    counts, distinct stations with a warm reading, midranges of the days),
+    each over its own years, so a run of those reports scans the readings
+    once.  The table holds at most one row per station and calendar day."""
+    return R.usable(temp).groupBy("station_id", "obs_date").agg(
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
         F.count(F.when(F.col("value") > F.lit(float(threshold)), F.lit(1))).alias("n_warm"),
     )
 
 
-def yearly_extreme_of(partials: DataFrame, extreme: str) -> DataFrame:
-    """``yearly_extreme`` from ``station_month_partials``."""
+def yearly_extreme_of(partials: DataFrame, extreme: str, years=EXTREME_YEARS) -> DataFrame:
+    """``yearly_extreme`` from ``station_day_partials``."""
     fn, name = (F.min, "min_value") if extreme == "min" else (F.max, "max_value")
-    return partials.groupBy("year").agg(fn(name).alias(name)).orderBy("year")
+    return (
+        R.between_years(partials, *years)
+        .groupBy(F.year("obs_date").alias("year"))
+        .agg(fn(name).alias(name))
+        .orderBy("year")
+    )
+
 
+def _warm_days(partials: DataFrame, years) -> DataFrame:
+    return A.with_year_month(R.between_years(partials, *years).where(F.col("n_warm") > 0))
 
-def monthly_warm_readings_of(partials: DataFrame) -> DataFrame:
-    """``monthly_warm_readings`` from ``station_month_partials``."""
+
+def monthly_warm_readings_of(partials: DataFrame, years=EXTREME_YEARS) -> DataFrame:
+    """``monthly_warm_readings`` from ``station_day_partials``."""
     return (
-        partials.where(F.col("n_warm") > 0)
+        _warm_days(partials, years)
         .groupBy("year", "month")
         .agg(F.sum("n_warm").alias("n"))
         .orderBy(F.col("n").desc(), "year", "month")
     )
 
 
-def monthly_warm_stations_of(partials: DataFrame) -> DataFrame:
-    """``monthly_warm_stations`` from ``station_month_partials``."""
+def monthly_warm_stations_of(partials: DataFrame, years=EXTREME_YEARS) -> DataFrame:
+    """``monthly_warm_stations`` from ``station_day_partials``."""
     return (
-        partials.where(F.col("n_warm") > 0)
+        _warm_days(partials, years)
+        .select("year", "month", "station_id").distinct()
         .groupBy("year", "month")
         .agg(F.count("*").alias("n"))
         .orderBy(F.col("n").desc(), "year", "month")
     )
 
 
+def monthly_midrange_mean_of(partials: DataFrame, years=MONTHLY_MEAN_YEARS) -> DataFrame:
+    """``monthly_midrange_mean`` from ``station_day_partials``."""
+    span2 = C.exact("min_value") + C.exact("max_value")
+    stats = (
+        A.with_year_month(R.between_years(partials, *years))
+        .groupBy("year", "month", "station_id")
+        .agg(F.sum(span2).alias("span2_sum"), F.count("*").alias("days"))
+    )
+    return stats.select("year", "month", "station_id", A.midrange_mean().alias("mean")).orderBy(
+        F.col("mean").desc(), "year", "month", "station_id"
+    )
+
+
+def screen_by_daily_precip_of(partials: DataFrame, precip: DataFrame, temp_band=TEMP_BAND,
+                              precip_band=PRECIP_BAND, inclusive: bool = True) -> DataFrame:
+    """``screen_by_daily_precip`` with the stations' highest temperature
+    taken from ``station_day_partials``."""
+    t_max = partials.groupBy("station_id").agg(F.max("max_value").alias("max_temp"))
+    return _screen(t_max, precip, "daily", temp_band, precip_band, inclusive)
+
+
 def monthly_warm_stations_approx(temp: DataFrame, threshold: float = WARM_THRESHOLD, years=EXTREME_YEARS,
                                  rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of the warm stations per month: constant memory
@@ -204,7 +236,13 @@ def screen_stations(temp: DataFrame, precip: DataFrame, measure: str, temp_band=
     in their bands.  ``measure`` is ``daily`` (highest daily total), ``total``
     (all-time total) or ``reading`` (highest single reading).  Both sides are
     reduced to one row per station and filtered before they are joined."""
-    t = A.station_max(temp, "max_temp").where(R.in_band("max_temp", *temp_band, inclusive))
+    return _screen(A.station_max(temp, "max_temp"), precip, measure, temp_band, precip_band, inclusive)
+
+
+def _screen(t_max: DataFrame, precip: DataFrame, measure: str, temp_band, precip_band,
+            inclusive: bool) -> DataFrame:
+    """The screen on (station_id, max_temp) rows and the precipitation side."""
+    t = t_max.where(R.in_band("max_temp", *temp_band, inclusive))
     if measure == "daily":
         p = A.max_daily_total(precip).withColumnRenamed("max_total", "max_daily_precip")
         col = "max_daily_precip"

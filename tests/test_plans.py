@@ -75,14 +75,18 @@ def test_product_kernel_pairs_on_dates(spark, small_dir):
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
-def test_reports_from_station_month_partials_equal_direct_reports(spark, request, folder):
-    temp = TB.temperature(spark, request.getfixturevalue(folder))
-    partials = P.station_month_partials(temp)
+def test_reports_from_station_day_partials_equal_direct_reports(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    temp, precip = TB.temperature(spark, data_dir), TB.precipitation(spark, data_dir)
+    partials = P.station_day_partials(temp)
     pairs = [
         (P.yearly_min_temperature(temp), P.yearly_extreme_of(partials, "min")),
         (P.yearly_max_temperature(temp), P.yearly_extreme_of(partials, "max")),
         (P.monthly_warm_readings(temp), P.monthly_warm_readings_of(partials)),
         (P.monthly_warm_stations(temp), P.monthly_warm_stations_of(partials)),
+        (P.monthly_midrange_mean(temp), P.monthly_midrange_mean_of(partials)),
+        (P.screen_by_daily_precip(temp, precip).orderBy("station_id"),
+         P.screen_by_daily_precip_of(partials, precip).orderBy("station_id")),
     ]
     for direct, derived in pairs:
         assert [(f.name, f.dataType) for f in derived.schema] == [(f.name, f.dataType) for f in direct.schema]
