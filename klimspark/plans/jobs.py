@@ -591,3 +591,8 @@ def station_yearly_precip_indices(spark, data_dir):
 def dry_spells(spark, data_dir):
     """Runs of five or more consecutive reported days below 1 mm per station."""
     return P.dry_spells(TB.precipitation(spark, data_dir))
+
+
+def station_temperature_trend(spark, data_dir):
+    """Trend of each station's monthly temperature anomalies, degrees per decade."""
+    return P.station_temperature_trend(TB.temperature(spark, data_dir))

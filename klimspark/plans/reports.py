@@ -642,3 +642,31 @@ def dry_spells(precip: DataFrame, min_days: int = DRY_SPELL_MIN_DAYS, wet_mm: fl
         .where(F.col("days") >= min_days)
         .select("station_id", "start_date", "end_date", "days", F.col("_total").cast("double").alias("total"))
     )
+
+
+# A station's trend needs at least this many months with an anomaly.
+TREND_MIN_MONTHS = 24
+
+
+def station_temperature_trend(temp: DataFrame, base_years=NORMAL_YEARS, min_months: int = TREND_MIN_MONTHS) -> DataFrame:
+    """Warming trend per station: the least-squares slope of its monthly
+    temperature anomalies (``station_monthly_temperature_anomaly``) against
+    time, in degrees per decade.  Anomalies remove the seasonal cycle, so
+    months missing from a year do not bias the slope.  Time is the middle of
+    the month in years (year + (month - 0.5) / 12).  Only months with an
+    anomaly count; stations with fewer than ``min_months`` are left out.
+
+    The slope is Spark's ``regr_slope`` aggregate, which combines partial
+    moments on the map side, so a station's months never meet in one task."""
+    anomalies = station_monthly_temperature_anomaly(temp, base_years).where(F.col("anomaly").isNotNull())
+    t = F.col("year").cast("double") + (F.col("month").cast("double") - F.lit(0.5)) / F.lit(12.0)
+    return (
+        anomalies.groupBy("station_id")
+        .agg(
+            F.count("*").alias("n_months"),
+            F.min("year").alias("first_year"),
+            F.max("year").alias("last_year"),
+            (F.regr_slope("anomaly", t) * F.lit(10.0)).alias("trend_per_decade"),
+        )
+        .where(F.col("n_months") >= min_months)
+    )

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import random
 
 import pytest
 
@@ -187,3 +188,42 @@ def test_dry_spells_end_at_wet_and_unreported_days(spark):
         ("8", d, d + dt.timedelta(days=4), 5, 1.2),
         ("8", d + dt.timedelta(days=11), d + dt.timedelta(days=19), 9, 2.1),
     ]
+
+
+def test_temperature_trend_matches_brute_force(spark):
+    rng = random.Random(5)
+    at = dt.datetime(2020, 1, 1)
+    # Made-up readings for the test: a seasonal cycle plus 0.3 degrees per
+    # decade and noise, with some months missing; station "2" has too few months.
+    rows = []
+    for year in range(1961, 2001):
+        for month in range(1, 13):
+            if rng.random() < 0.2:
+                continue
+            for day in (3, 17):
+                v = 10 * math.sin(month / 12 * 2 * math.pi) + 0.03 * (year - 1961) + rng.uniform(-1, 1)
+                rows.append(("1", dt.date(year, month, day), "12:00:00", round(v, 2), "G", at))
+    rows += [("2", dt.date(1970, m, 1), "12:00:00", 5.0, "G", at) for m in range(1, 13)]
+    rows.append(("1", dt.date(1999, 5, 5), "12:00:00", float("nan"), "G", at))
+    temp = spark.createDataFrame(rows, schemas.READINGS)
+
+    months = {}
+    for s, d, _, v, _, _ in rows:
+        if s == "1" and v == v:
+            months.setdefault((d.year, d.month), []).append(v)
+    means = {k: sum(v) / len(v) for k, v in months.items()}
+    normals = {}
+    for (y, m), mean in means.items():
+        if 1961 <= y <= 1990:
+            normals.setdefault(m, []).append(mean)
+    points = [(y + (m - 0.5) / 12, mean - sum(normals[m]) / len(normals[m]))
+              for (y, m), mean in means.items() if m in normals]
+    n = len(points)
+    mx = sum(x for x, _ in points) / n
+    my = sum(y for _, y in points) / n
+    slope = sum((x - mx) * (y - my) for x, y in points) / sum((x - mx) ** 2 for x, _ in points)
+
+    got = P.station_temperature_trend(temp).collect()
+    assert [r.station_id for r in got] == ["1"]
+    assert got[0].n_months == n and (got[0].first_year, got[0].last_year) == (1961, 2000)
+    assert got[0].trend_per_decade == pytest.approx(slope * 10, rel=1e-9)
