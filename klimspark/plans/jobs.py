@@ -134,12 +134,16 @@ def top_warmest_station_months(spark, data_dir):
     return P.top_warmest_station_months(TB.temperature(spark, data_dir))
 
 
-def screen_by_daily_precip(spark, data_dir, out_dir=None, partials=None):
+def screen_by_daily_precip(spark, data_dir, out_dir=None, partials=None, precip_days=None):
     """Stations in the closed temperature and daily-precipitation bands, as text lines.
-    ``partials`` (``reports.station_day_partials``) replaces the temperature scan."""
-    precip = TB.precipitation(spark, data_dir)
-    df = (P.screen_by_daily_precip(TB.temperature(spark, data_dir), precip) if partials is None
-          else P.screen_by_daily_precip_of(partials, precip))
+    ``partials`` (``reports.station_day_partials``) and ``precip_days``
+    (``reports.station_day_precip``) replace the scans."""
+    if partials is None:
+        df = P.screen_by_daily_precip(TB.temperature(spark, data_dir), TB.precipitation(spark, data_dir))
+    else:
+        if precip_days is None:
+            precip_days = P.station_day_precip(TB.precipitation(spark, data_dir))
+        df = P.screen_by_daily_precip_of(partials, precip_days)
     return _saved_lines(spark, df, _out(spark, out_dir, "screen_by_daily_precip"))
 
 
@@ -163,9 +167,12 @@ def station_max_temp_band_open(spark, data_dir):
     return P.station_max_temp_band(TB.temperature(spark, data_dir), inclusive=False)
 
 
-def regional_monthly_precip(spark, data_dir, out_dir=None):
-    """Regional mean monthly precipitation (members counted once), as text lines."""
-    df = P.regional_monthly_precip(TB.precipitation(spark, data_dir), TB.regional_stations(spark, data_dir))
+def regional_monthly_precip(spark, data_dir, out_dir=None, precip_days=None):
+    """Regional mean monthly precipitation (members counted once), as text lines.
+    ``precip_days`` (``reports.station_day_precip``) replaces the scan."""
+    members = TB.regional_stations(spark, data_dir)
+    df = (P.regional_monthly_precip(TB.precipitation(spark, data_dir), members) if precip_days is None
+          else P.regional_monthly_precip_of(precip_days, members))
     return _saved_lines(spark, df, _out(spark, out_dir, "regional_monthly_precip"))
 
 
@@ -510,14 +517,16 @@ def kernel_bandwidth_search(spark, data_dir):
 
 # -------------------------------------------------------------- all reports
 
-# Standard reports that can be derived from the shared station-day partials.
+# Standard reports derived from the shared station-day tables, with the
+# tables each takes.
 FROM_PARTIALS = {
-    "yearly_min_temperature",
-    "yearly_max_temperature",
-    "monthly_warm_readings",
-    "monthly_warm_stations",
-    "monthly_midrange_mean",
-    "screen_by_daily_precip",
+    "yearly_min_temperature": ("partials",),
+    "yearly_max_temperature": ("partials",),
+    "monthly_warm_readings": ("partials",),
+    "monthly_warm_stations": ("partials",),
+    "monthly_midrange_mean": ("partials",),
+    "screen_by_daily_precip": ("partials", "precip_days"),
+    "regional_monthly_precip": ("precip_days",),
 }
 
 STANDARD_REPORTS = [
@@ -538,8 +547,10 @@ def all_reports(spark, data_dir, out_dir=None, parallelism: int = 4):
 
     The yearly extremes, the two monthly warm counts, the monthly midrange
     means and the temperature side of the station screen are derived from
-    one checkpointed per-station-day partial table, so the temperature
-    readings are scanned once for all six.  The reports are independent,
+    one checkpointed per-station-day partial table, and the screen's
+    precipitation side and the regional means from one checkpointed table
+    of daily precipitation totals, so each readings table is scanned once
+    for these seven reports.  The reports are independent,
     so they are submitted from a small thread pool: Spark runs their jobs
     side by side and the short stages of one report fill executors that
     another leaves idle.
@@ -550,9 +561,11 @@ def all_reports(spark, data_dir, out_dir=None, parallelism: int = 4):
     jobs = globals()
     shared_root(spark)
     partials = P.station_day_partials(TB.temperature(spark, data_dir)).checkpoint()
+    precip_days = P.station_day_precip(TB.precipitation(spark, data_dir)).checkpoint()
+    shared = {"partials": partials, "precip_days": precip_days}
 
     def run(name):
-        extra = {"partials": partials} if name in FROM_PARTIALS else {}
+        extra = {key: shared[key] for key in FROM_PARTIALS.get(name, ())}
         return name, jobs[name](spark, data_dir, out_dir=f"{base}/{name}", **extra).count()
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:

@@ -163,12 +163,20 @@ def monthly_midrange_mean_of(partials: DataFrame, years=MONTHLY_MEAN_YEARS) -> D
     )
 
 
-def screen_by_daily_precip_of(partials: DataFrame, precip: DataFrame, temp_band=TEMP_BAND,
+def station_day_precip(precip: DataFrame) -> DataFrame:
+    """Exact precipitation total ``total_exact`` and usable rows ``n`` per
+    (station_id, obs_date), over all years: the shared input of the station
+    screen and the regional monthly means in a run of the standard reports."""
+    return A.period_totals(precip, "day")
+
+
+def screen_by_daily_precip_of(partials: DataFrame, precip_days: DataFrame, temp_band=TEMP_BAND,
                               precip_band=PRECIP_BAND, inclusive: bool = True) -> DataFrame:
-    """``screen_by_daily_precip`` with the stations' highest temperature
-    taken from ``station_day_partials``."""
+    """``screen_by_daily_precip`` from ``station_day_partials`` and
+    ``station_day_precip``."""
     t_max = partials.groupBy("station_id").agg(F.max("max_value").alias("max_temp"))
-    return _screen(t_max, precip, "daily", temp_band, precip_band, inclusive)
+    p = precip_days.groupBy("station_id").agg(F.max("total_exact").cast("double").alias("max_daily_precip"))
+    return _joined_screen(t_max, p, "max_daily_precip", temp_band, precip_band, inclusive)
 
 
 def monthly_warm_stations_approx(temp: DataFrame, threshold: float = WARM_THRESHOLD, years=EXTREME_YEARS,
@@ -242,7 +250,6 @@ def screen_stations(temp: DataFrame, precip: DataFrame, measure: str, temp_band=
 def _screen(t_max: DataFrame, precip: DataFrame, measure: str, temp_band, precip_band,
             inclusive: bool) -> DataFrame:
     """The screen on (station_id, max_temp) rows and the precipitation side."""
-    t = t_max.where(R.in_band("max_temp", *temp_band, inclusive))
     if measure == "daily":
         p = A.max_daily_total(precip).withColumnRenamed("max_total", "max_daily_precip")
         col = "max_daily_precip"
@@ -256,6 +263,12 @@ def _screen(t_max: DataFrame, precip: DataFrame, measure: str, temp_band, precip
         col = "max_precip"
     else:
         raise ValueError(f"unknown measure {measure!r}")
+    return _joined_screen(t_max, p, col, temp_band, precip_band, inclusive)
+
+
+def _joined_screen(t_max: DataFrame, p: DataFrame, col: str, temp_band, precip_band, inclusive: bool) -> DataFrame:
+    """Both one-row-per-station sides filtered to their bands, then joined."""
+    t = t_max.where(R.in_band("max_temp", *temp_band, inclusive))
     p = p.where(R.in_band(col, *precip_band, inclusive))
     return t.join(p, "station_id").select("station_id", "max_temp", col)
 
@@ -313,7 +326,22 @@ def _member_monthly_totals(precip: DataFrame, members: DataFrame, years) -> Data
 def regional_monthly_precip(precip: DataFrame, members: DataFrame, years=REGIONAL_YEARS, ndigits: int = 3) -> DataFrame:
     """Mean over reporting members of each member's monthly total, as a
     ``yyyy-MM`` label and a mean rounded half away from zero."""
-    totals = _member_monthly_totals(precip, members, years)
+    return _regional_mean(_member_monthly_totals(precip, members, years), ndigits)
+
+
+def regional_monthly_precip_of(precip_days: DataFrame, members: DataFrame, years=REGIONAL_YEARS,
+                               ndigits: int = 3) -> DataFrame:
+    """``regional_monthly_precip`` from ``station_day_precip``: member days
+    in the years summed to monthly totals (exact, so the same totals)."""
+    days = S.restrict_to_stations(R.between_years(precip_days, *years), members)
+    totals = A.with_year_month(days).groupBy("station_id", "year", "month").agg(
+        F.sum("total_exact").alias("total_exact")
+    )
+    return _regional_mean(totals, ndigits)
+
+
+def _regional_mean(totals: DataFrame, ndigits: int) -> DataFrame:
+    """Mean of member monthly totals per month, labelled and rounded."""
     return totals.groupBy("year", "month").agg(
         F.sum("total_exact").alias("_sum"), F.count("*").alias("_k")
     ).select(

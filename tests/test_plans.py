@@ -75,9 +75,10 @@ def test_product_kernel_pairs_on_dates(spark, small_dir):
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
-def test_reports_from_station_day_partials_equal_direct_reports(spark, request, folder):
+def test_reports_from_shared_station_day_tables_equal_direct_reports(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     temp, precip = TB.temperature(spark, data_dir), TB.precipitation(spark, data_dir)
+    members = TB.regional_stations(spark, data_dir)
     partials = P.station_day_partials(temp)
     pairs = [
         (P.yearly_min_temperature(temp), P.yearly_extreme_of(partials, "min")),
@@ -86,7 +87,9 @@ def test_reports_from_station_day_partials_equal_direct_reports(spark, request,
         (P.monthly_warm_stations(temp), P.monthly_warm_stations_of(partials)),
         (P.monthly_midrange_mean(temp), P.monthly_midrange_mean_of(partials)),
         (P.screen_by_daily_precip(temp, precip).orderBy("station_id"),
-         P.screen_by_daily_precip_of(partials, precip).orderBy("station_id")),
+         P.screen_by_daily_precip_of(partials, P.station_day_precip(precip)).orderBy("station_id")),
+        (P.regional_monthly_precip(precip, members).orderBy("year_month"),
+         P.regional_monthly_precip_of(P.station_day_precip(precip), members).orderBy("year_month")),
     ]
     for direct, derived in pairs:
         assert [(f.name, f.dataType) for f in derived.schema] == [(f.name, f.dataType) for f in direct.schema]
