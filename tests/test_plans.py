@@ -94,3 +94,19 @@ def test_reports_from_shared_station_day_tables_equal_direct_reports(spark, requ
     for direct, derived in pairs:
         assert [(f.name, f.dataType) for f in derived.schema] == [(f.name, f.dataType) for f in direct.schema]
         assert derived.collect() == direct.collect()
+
+
+ONE_SCAN = [
+    "station_monthly_climate_summary", "station_monthly_temperature_anomaly", "station_monthly_precip_anomaly",
+    "station_yearly_climate_indices", "station_yearly_precip_indices", "station_temperature_trend",
+    "forecast_backtest", "kernel_bandwidth_search",
+]
+
+
+@pytest.mark.parametrize("name", ONE_SCAN)
+def test_each_readings_table_is_scanned_once(spark, small_dir, name):
+    plan = _plan(getattr(jobs, name)(spark, small_dir))
+    scans = [line for line in plan.split("\n") if "FileScan" in line]
+    counts = [sum(table in line for line in scans)
+              for table in ("temperature_readings.parquet", "precipitation_readings.parquet")]
+    assert max(counts) == 1, counts
