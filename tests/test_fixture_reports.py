@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import random
+from decimal import Decimal
 
 import pytest
 
@@ -227,3 +228,37 @@ def test_temperature_trend_matches_brute_force(spark):
     assert [r.station_id for r in got] == ["1"]
     assert got[0].n_months == n and (got[0].first_year, got[0].last_year) == (1961, 2000)
     assert got[0].trend_per_decade == pytest.approx(slope * 10, rel=1e-9)
+
+
+def test_dry_spells_match_brute_force_on_random_days(spark):
+    rng = random.Random(17)
+    at = dt.datetime(2010, 1, 1)
+    base = dt.date(2009, 12, 20)
+    # Made-up readings for the test: three stations, gaps, repeats and empty values.
+    rows = []
+    for station in ("a", "b", "c"):
+        for day in range(60):
+            if rng.random() < 0.1:
+                continue
+            for i in range(rng.randint(1, 3)):
+                v = 2.5 if rng.random() < 0.08 else rng.choice([0.0, 0.0, 0.1, 0.2, 0.3, 1.0, None])
+                rows.append((station, base + dt.timedelta(days=day), f"{6 + i:02d}:00:00", v, "G", at))
+    precip = spark.createDataFrame(rows, schemas.READINGS)
+
+    totals = {}
+    for s, d, _, v, _, _ in rows:
+        if v is not None:
+            totals[(s, d)] = totals.get((s, d), Decimal(0)) + Decimal(str(v))
+    expected = []
+    for s in ("a", "b", "c"):
+        dry = sorted(d for (st, d), t in totals.items() if st == s and t < 1)
+        run = []
+        for d in dry + [None]:
+            if run and (d is None or (d - run[-1]).days != 1):
+                if len(run) >= 5:
+                    expected.append((s, run[0], run[-1], len(run), float(sum(totals[(s, x)] for x in run))))
+                run = []
+            if d is not None:
+                run.append(d)
+    got = sorted(tuple(r) for r in P.dry_spells(precip).collect())
+    assert expected and got == sorted(expected)
