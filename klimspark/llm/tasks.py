@@ -51,7 +51,7 @@ def membership_filter(values: DataFrame, column: str) -> np.ndarray:
     A hash in the column always tests true; another rarely does.  Callers
     use it to thin out rows ahead of an exact join.
     """
-    bit = F.pmod(F.col(column), F.lit(FILTER_BITS))
+    bit = F.pmod(F.col(column), F.lit(FILTER_BITS)) + 1  # Spark counts bitmap positions from 1
     blocks = (
         values.where(F.col(column).isNotNull())
         .groupBy(F.bitmap_bucket_number(bit).alias("block"))

@@ -34,10 +34,15 @@ class _Powers:
     def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self.up) < n:
             size = max(1 << 16, 1 << (n - 1).bit_length())
-            self.up = np.cumprod(np.concatenate([[1], np.full(size - 1, _BASE, np.uint64)]).astype(np.uint64))
-            self.down = np.cumprod(np.concatenate([[1], np.full(size - 1, _BASE_INVERSE, np.uint64)]).astype(np.uint64))
+            self.up, self.down = (self._upto(size, factor) for factor in (_BASE, _BASE_INVERSE))
         return self.up, self.down
 
+    @staticmethod
+    def _upto(size: int, factor: int) -> np.ndarray:
+        factors = np.full(size, factor, np.uint64)
+        factors[0] = 1
+        return np.cumprod(factors, dtype=np.uint64)
+
 
 _powers = _Powers()
 
