@@ -8,7 +8,8 @@ band's size bounds the number ``d`` of shingles in which two linked sets can
 differ.  The hash space is cut into more than ``d`` parts, so linked sets have
 the same shingles in at least one part: a tile is one band, one part and that
 part's content.  A set with too few filled parts is cut anew with another
-hash.  Pairs that meet in a tile are first bounded by hashed bitmaps, whose
+hash.  As only ``d`` parts can differ, linked sets share a known number of
+tiles, and sets that share fewer with all others drop out.  Pairs that meet in a tile are first bounded by hashed bitmaps, whose
 differing bits each prove a differing shingle, and then by intersecting the
 sorted shingle arrays.
 
@@ -33,6 +34,7 @@ from klimspark.llm.words import NOT_SPACE, Words, mix
 
 SHINGLE, SIMILAR = 4, 85
 _BAND = 1.2
+_LEAST = 32
 
 
 def _band(size: int) -> int:
@@ -63,22 +65,28 @@ def _identity(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(shingles).sum(dtype=np.uint64) + np.uint64(len(shingles))], np.uint64)).view(np.int64)[0]) or 1
 
 
-def _tiles(shingles: np.ndarray) -> np.ndarray:
-    """The tiles of a set, for its own size band and those of smaller partners."""
-    size, values, found = len(shingles), mix(shingles), []
+def _tiles(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The tiles of a set, for its own size band and those of smaller partners.
+
+    The second array names each tile's cut; its lowest ``_LEAST`` bits hold
+    the number of tiles that a linked set shares in that cut.
+    """
+    size, values, found, cuts = len(shingles), mix(shingles), [], []
     for band in range(_band(max(1, -(-size * SIMILAR // 100))), _band(size) + 1):
         most = _most_different(band)
-        parts = most + 1 + most // 10
+        parts = most + 1 + most // 6
         for attempt in range(64):
             spread = mix(shingles + np.uint64(attempt)) >> np.uint64(32)
             part = (spread * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
             content = np.zeros(parts, np.uint64)
             np.add.at(content, part, values)
             filled = np.flatnonzero(np.bincount(part, minlength=parts))
-            found.append(mix(content[filled] + mix(filled.astype(np.uint64) + np.uint64((band << 40) + (attempt << 32)))))
+            cut = (band << 6 | attempt) << _LEAST
+            found.append(mix(content[filled] + mix(filled.astype(np.uint64) + np.uint64(cut))))
+            cuts.append(np.full(len(filled), cut | max(1, len(filled) - most)))
             if len(filled) > most:
                 break
-    return np.concatenate(found)
+    return np.concatenate(found), np.concatenate(cuts)
 
 
 def _bitmap(shingles: np.ndarray) -> np.ndarray:
@@ -108,6 +116,18 @@ def _connected(links: DataFrame) -> DataFrame:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
+def _sharing(tiles: DataFrame) -> DataFrame:
+    """Sets that share enough tiles with others: ``tile``, ``set`` and the tile's ``low``est set."""
+    tile = Window.partitionBy("tile")
+    for _ in range(2):
+        met = tiles.withColumns({"low": F.min("set").over(tile), "high": F.max("set").over(tile)}).where("low < high")
+        met = met.select("tile", "set", "cut", "low").distinct()
+        shared = F.count("*").over(Window.partitionBy("set", "cut"))
+        tiles = met.withColumn("shared", shared).where(F.col("shared") >= F.col("cut") % 2**_LEAST).select("set", "tile", "cut")
+        tiles = checkpointed(tiles)
+    return checkpointed(tiles.withColumns({"low": F.min("set").over(tile), "high": F.max("set").over(tile)}).where("low < high").select("tile", "set", "low"))
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The group of every document.
 
@@ -118,54 +138,66 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()  # a set's tiles are needed once per task, however many copies it has
         for batch in batches:
             at = 0
             for texts in groups_by_size(batch.column(1).to_pylist()):
-                identities, tiles, sizes = [], [], []
-                for shingles in _sets(texts):
-                    identity = _identity(shingles) if len(shingles) else None
-                    tiles.append(_tiles(shingles) if identity and identity not in seen else np.zeros(0, np.uint64))
-                    seen.add(identity or 0)
-                    identities.append(identity)
-                    sizes.append(len(shingles))
-                columns = [batch.column(0).slice(at, len(texts)), pa.array(sizes, pa.int64()), pa.array(identities, pa.int64())]
-                yield pa.RecordBatch.from_arrays([*columns, list_array([t.view(np.int64) for t in tiles], np.int64)], ["key", "n", "set", "tiles"])
+                found = _sets(texts)
+                identities = pa.array([_identity(s) if len(s) else None for s in found], pa.int64())
+                columns = [batch.column(0).slice(at, len(texts)), pa.array(map(len, found), pa.int64()), identities]
+                yield pa.RecordBatch.from_arrays([*columns, list_array(map(_bitmap, found), np.int64)], ["key", "n", "set", "bits"])
                 at += len(texts)
 
-    schema = f"key {rows.schema['key'].dataType.simpleString()}, n bigint, `set` bigint, tiles array<bigint>"
+    schema = f"key {rows.schema['key'].dataType.simpleString()}, n bigint, `set` bigint, bits array<bigint>"
     found = checkpointed(rows.mapInArrow(describe, schema))
 
-    tile = Window.partitionBy("tile")
-    members = found.select("set", F.explode("tiles").alias("tile"))
-    members = members.withColumns({"low": F.min("set").over(tile), "high": F.max("set").over(tile)}).where("low < high")
-    members = checkpointed(members.select("tile", "set", "low").distinct())
-    needed = broadcast_value(docs.sparkSession, membership_filter(members, "set"))
-
-    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
+    def tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()  # a set's tiles are needed once per task, however many copies it has
         for batch in batches:
-            for texts in groups_by_size(batch.column(0).to_pylist()):
-                kept = {_identity(s): s for s in _sets(texts) if len(s)}
-                wanted = in_filter(needed.value, np.array(list(kept), np.int64).view(np.uint64))
-                kept = {k: s for (k, s), w in zip(kept.items(), wanted, strict=True) if w and k not in seen}
-                seen.update(kept)
-                columns = [pa.array(list(kept), pa.int64()), list_array([_bitmap(s) for s in kept.values()], np.int64)]
-                yield pa.RecordBatch.from_arrays([*columns, list_array([s.view(np.int64) for s in kept.values()], np.int64)], ["set", "bits", "shingles"])
-
-    sets = rows.select("text").mapInArrow(contents, "`set` bigint, bits array<bigint>, shingles array<bigint>")
-    sets = checkpointed(sets.groupBy("set").agg(F.any_value("bits").alias("bits"), F.any_value("shingles").alias("shingles")))
+            for texts in groups_by_size(batch.column(0).to_pylist(), 1_000_000):
+                new = {_identity(s): s for s in _sets(texts) if len(s)}
+                new = {identity: s for identity, s in new.items() if identity not in seen}
+                seen.update(new)
+                parts: list[tuple] = []
+                for identity, shingles in new.items():
+                    tile, cut = _tiles(shingles)
+                    parts.append((np.full(len(tile), identity), tile.view(np.int64), cut))
+                if parts:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts, strict=True)], ["set", "tile", "cut"])
+
+    members = _sharing(rows.select("text").mapInArrow(tiles, "`set` bigint, tile bigint, cut bigint"))
+    bits = found.where("`set` IS NOT NULL").groupBy("set").agg(F.any_value("n").alias("n"), F.any_value("bits").alias("bits"))
+    bits = checkpointed(bits.join(members.select("set").distinct(), "set", "left_semi"))
 
     similar = F.arrow_udf(_similar, "boolean").asNondeterministic()  # keeps the check above the joins
 
+    def contents(pairs: DataFrame) -> DataFrame:
+        """The sorted shingles of every set in the pairs."""
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("set"))
+        needed = broadcast_value(docs.sparkSession, membership_filter(wanted, "set"))
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            seen: set[int] = set()
+            for batch in batches:
+                for texts in groups_by_size(batch.column(0).to_pylist()):
+                    new = {_identity(s): s for s in _sets(texts) if len(s)}
+                    maybe = in_filter(needed.value, np.array(list(new), np.int64).view(np.uint64))
+                    new = {k: s for (k, s), m in zip(new.items(), maybe, strict=True) if m and k not in seen}
+                    seen.update(new)
+                    columns = [pa.array(list(new), pa.int64()), list_array([s.view(np.int64) for s in new.values()], np.int64)]
+                    yield pa.RecordBatch.from_arrays(columns, ["set", "shingles"])
+
+        found = rows.select("text").mapInArrow(run, "`set` bigint, shingles array<bigint>")
+        return checkpointed(found.groupBy("set").agg(F.any_value("shingles").alias("shingles")))
+
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) that are similar enough."""
         for side in "ab":
-            pairs = pairs.join(sets.select(F.col("set").alias(side), F.col("bits").alias(f"bits_{side}"), F.size("shingles").alias(f"n_{side}")), side)
+            pairs = pairs.join(bits.select(F.col("set").alias(side), F.col("bits").alias(f"bits_{side}"), F.col("n").alias(f"n_{side}")), side)
         differ = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
         both = F.col("n_a") + F.col("n_b")
         # shared <= (both - differ) / 2 and union = both - shared
-        pairs = pairs.where((100 + SIMILAR) * (both - differ) >= 2 * SIMILAR * both).select("a", "b")
+        pairs = checkpointed(pairs.where((100 + SIMILAR) * (both - differ) >= 2 * SIMILAR * both).select("a", "b"))
+        sets = contents(pairs)
         for side in "ab":
             pairs = pairs.join(sets.select(F.col("set").alias(side), F.col("shingles").alias(f"shingles_{side}")), side)
         return pairs.where(similar("shingles_a", "shingles_b")).select("a", "b")
