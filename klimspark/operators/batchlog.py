@@ -4,21 +4,31 @@ Every batch is written under ``<path>/batch_id=<n>`` with a dynamic
 partition overwrite (re-running a batch replaces only its own rows) and is
 then recorded in a small commit table.  The current table is the log
 resolved by a ``winner`` function (one row per key).  ``compact`` writes the
-resolved table once as a snapshot and records it; later reads resolve the
-latest snapshot plus the batches after it, which partition pruning selects,
-so reading stays proportional to the table plus recent batches instead of
+resolved table to a new snapshot folder and records which batches it holds;
+later reads resolve the latest snapshot plus the batches it lacks, whatever
+their numbers, which partition pruning selects, so reading stays proportional to the table plus recent batches instead of
 the whole history of batches.  A crash between writing data and recording
 it leaves the write unrecorded: a rerun replaces it, a read ignores it.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from klimspark.sources.tables import read_or_empty
+
+_COMMIT = T.StructType([T.StructField("batch_id", T.LongType())])
+_SNAPSHOT = T.StructType(
+    [T.StructField("number", T.LongType()), T.StructField("folder", T.StringType()),
+     T.StructField("batches", T.ArrayType(T.LongType()))]
+)
+
 
 class BatchLog:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
@@ -27,17 +37,17 @@ class BatchLog:
         self.path = path
         self.schema = schema
         self.winner = winner
+        self._made: list[str] = []
         self._full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
 
-    def _ids(self, folder: str, column: str) -> list[int]:
-        try:
-            rows = self.spark.read.parquet(f"{self.path}/{folder}").select(column).collect()
-        except Exception:  # nothing recorded yet
-            return []
-        return sorted(int(getattr(r, column)) for r in rows)
-
     def committed(self) -> list[int]:
-        return self._ids("_commits", "batch_id")
+        return sorted(int(r.batch_id) for r in read_or_empty(self.spark, f"{self.path}/_commits", _COMMIT).collect())
+
+    def _snapshot(self) -> tuple[str | None, list[int]]:
+        """Folder and batches of the latest snapshot."""
+        log = read_or_empty(self.spark, f"{self.path}/_snapshot_log", _SNAPSHOT)
+        last = log.orderBy(F.col("number").desc()).limit(1).collect()
+        return (last[0].folder, list(last[0].batches)) if last else (None, [])
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         (
@@ -48,30 +58,20 @@ class BatchLog:
             .partitionBy("batch_id")
             .parquet(self.path)
         )
-        self._record("_commits", "batch_id", batch_id)
-
-    def _record(self, folder: str, column: str, value: int) -> None:
-        marker = self.spark.range(1).select(F.lit(int(value)).cast("long").alias(column))
-        marker.write.mode("append").parquet(f"{self.path}/{folder}")
+        self.spark.createDataFrame([(int(batch_id),)], _COMMIT).coalesce(1).write.mode("append").parquet(f"{self.path}/_commits")
 
     def _rows(self) -> DataFrame:
         done = self.committed()
-        snapshots = self._ids("_snapshot_log", "upto")
-        if not done:
-            return self.spark.createDataFrame([], self._full)
-        upto = snapshots[-1] if snapshots else -1
-        newer = [b for b in done if b > upto]
-        parts = []
-        if upto >= 0:
-            snap = self.spark.read.schema(self.schema).parquet(f"{self.path}/_snapshots/upto={upto}")
-            parts.append(snap.withColumn("batch_id", F.lit(upto).cast("long")))
+        folder, held = self._snapshot()
+        rows = self.spark.createDataFrame([], self._full)
+        if folder:
+            snapshot = self.spark.read.schema(self.schema).parquet(f"{self.path}/_snapshots/{folder}")
+            rows = rows.unionByName(snapshot.withColumn("batch_id", F.lit(max(held)).cast("long")))
+        newer = sorted(set(done) - set(held))
         if newer:
             log = self.spark.read.schema(self._full).parquet(self.path)
-            parts.append(log.where(F.col("batch_id").isin(newer)))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+            rows = rows.unionByName(log.where(F.col("batch_id").isin(newer)))
+        return rows
 
     def current(self) -> DataFrame:
         return self.winner(self._rows()).select(*self.schema.fieldNames())
@@ -81,7 +81,17 @@ class BatchLog:
         done = self.committed()
         if not done:
             return None
-        upto = done[-1]
-        self.current().write.mode("overwrite").parquet(f"{self.path}/_snapshots/upto={upto}")
-        self._record("_snapshot_log", "upto", upto)
-        return upto
+        number, folder = len(self._made), uuid.uuid4().hex
+        path = f"{self.path}/_snapshots/{folder}"
+        self.current().write.parquet(path)
+        entry = (time.time_ns(), folder, done)
+        self.spark.createDataFrame([entry], _SNAPSHOT).coalesce(1).write.mode("append").parquet(f"{self.path}/_snapshot_log")
+        self._made.append(path)
+        if number >= 2:  # the one before stays for tables that are still being read
+            self._remove(self._made[number - 2])
+        return done[-1]
+
+    def _remove(self, path: str) -> None:
+        """Delete a superseded snapshot that this object wrote itself."""
+        where = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        where.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(where, True)

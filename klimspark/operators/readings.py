@@ -59,9 +59,11 @@ def with_calendar(readings: DataFrame, date_col: str = "obs_date", time_col: str
 
 
 def sample(readings: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Bernoulli sample without replacement; the same seed on the same input
-    (same partitioning) returns the same rows."""
-    return readings.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Sample of stored rows without replacement.  A row is chosen by a hash of
+    the seed, its file and its place in the file, so the same seed on the same
+    files returns the same rows however Spark splits them."""
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1_000_000))
+    return readings.where(draw < F.lit(round(fraction * 1_000_000)))
 
 
 def preview(df: DataFrame, n: int = 20) -> DataFrame:

@@ -157,7 +157,7 @@ def nearest_stations(targets: DataFrame, positions: DataFrame, k: int = 5, band_
 
     Pass 1 ranks the stations in the target's own and adjacent latitude bands
     and takes the k-th distance as a search radius; pass 2 revisits every band
-    within that radius (all bands when pass 1 found fewer than ``k``).  Only
+    within that radius (all bands when pass 1 found fewer than ``k``, or none).  Only
     stations that can still be among the nearest are paired with a target.
     """
     places = positions.select(
@@ -182,7 +182,7 @@ def nearest_stations(targets: DataFrame, positions: DataFrame, k: int = 5, band_
     span = F.ceil(F.col("_reach") / F.lit(_km_per_degree() * band_deg)).cast("long")
     lo = F.when(F.col("_reach").isNull(), F.lit(lo_band)).otherwise(F.col("_tband") - span - 1)
     hi = F.when(F.col("_reach").isNull(), F.lit(hi_band)).otherwise(F.col("_tband") + span + 1)
-    second = base.join(reach, "target_id").withColumn("_band", F.explode(F.sequence(lo.cast("long"), hi.cast("long"))))
+    second = base.join(reach, "target_id", "left").withColumn("_band", F.explode(F.sequence(lo.cast("long"), hi.cast("long"))))
     return ranked(second.drop("_reach")).select(
         "target_id", F.col("rank").cast("int").alias("rank"), "station_id", "distance_km"
     )

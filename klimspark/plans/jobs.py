@@ -29,6 +29,11 @@ def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return out_dir.rstrip("/") if out_dir else work_path(spark, name)
 
 
+def _lasting(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    """A folder that stays the same from run to run, so a rerun replaces its output."""
+    return out_dir.rstrip("/") if out_dir else f"{shared_root(spark)}/klimspark/{name}"
+
+
 def _saved_report(spark: SparkSession, df: DataFrame, path: str, order=None) -> DataFrame:
     """Write an ordered report as one file and return it read back."""
     schema = df.schema
@@ -144,7 +149,7 @@ def screen_by_daily_precip(spark, data_dir, out_dir=None, partials=None, precip_
         if precip_days is None:
             precip_days = P.station_day_precip(TB.precipitation(spark, data_dir))
         df = P.screen_by_daily_precip_of(partials, precip_days)
-    return _saved_lines(spark, df, _out(spark, out_dir, "screen_by_daily_precip"))
+    return _saved_lines(spark, df, _out(spark, out_dir, "screen_by_daily_precip"), ["station_id"])
 
 
 def screen_by_total_precip(spark, data_dir, out_dir=None):
@@ -173,7 +178,7 @@ def regional_monthly_precip(spark, data_dir, out_dir=None, precip_days=None):
     members = TB.regional_stations(spark, data_dir)
     df = (P.regional_monthly_precip(TB.precipitation(spark, data_dir), members) if precip_days is None
           else P.regional_monthly_precip_of(precip_days, members))
-    return _saved_lines(spark, df, _out(spark, out_dir, "regional_monthly_precip"))
+    return _saved_lines(spark, df, _out(spark, out_dir, "regional_monthly_precip"), ["year", "month"])
 
 
 def regional_monthly_precip_joined(spark, data_dir, out_dir=None):
@@ -339,7 +344,7 @@ READINGS_TABLE = "klimspark_temperature_readings"
 
 def rebuild_readings_table(spark, data_dir, out_dir=None, name: str = READINGS_TABLE):
     """Drop and reload the temperature readings as a catalog table."""
-    path = _out(spark, out_dir, name)
+    path = _lasting(spark, out_dir, name)
     return sinks.rebuild_table(spark, TB.temperature(spark, data_dir), name, path)
 
 
@@ -389,7 +394,7 @@ def _ingest_readings(spark, data_dir, feed_name, out_dir, name):
     base = _out(spark, out_dir, name)
     lines = FEED.feed_of(TB.feed_lines(spark, data_dir), feed_name)
     _split_once(FEED.parse_reading_lines(lines), FEED.READING_OUTPUT, base)
-    return spark.read.schema(schemas.PARSED_READINGS).parquet(f"{base}/status=valid")
+    return TB.read_or_empty(spark, f"{base}/status=valid", schemas.PARSED_READINGS)
 
 
 def ingest_temperature_lines(spark, data_dir, out_dir=None):
@@ -557,7 +562,7 @@ def all_reports(spark, data_dir, out_dir=None, parallelism: int = 4):
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    base = _out(spark, out_dir, "reports")
+    base = _lasting(spark, out_dir, "reports")
     jobs = globals()
     shared_root(spark)
     partials = P.station_day_partials(TB.temperature(spark, data_dir)).checkpoint()

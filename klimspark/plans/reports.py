@@ -180,7 +180,7 @@ def screen_by_daily_precip_of(partials: DataFrame, precip_days: DataFrame, temp_
 
 
 def monthly_warm_stations_approx(temp: DataFrame, threshold: float = WARM_THRESHOLD, years=EXTREME_YEARS,
-                                 rsd: float = 0.01) -> DataFrame:
+                                 rsd: float = 0.03) -> DataFrame:
     """HyperLogLog++ estimate of the warm stations per month: constant memory
     per month however many stations report."""
     return (

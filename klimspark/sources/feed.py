@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A plain decimal number with '.' as the decimal mark.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIME_PATTERN = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIME_PATTERN = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _fields(line: Column) -> Column:
@@ -40,7 +40,7 @@ def _optional_decimal(text: Column) -> tuple[Column, Column]:
 def parse_reading_lines(lines: DataFrame) -> DataFrame:
     """Parse reading lines (``line_id``, ``line``) into typed columns plus a
     ``reason`` that is null for a valid line and names the first broken rule
-    otherwise."""
+    otherwise.  A ``feed`` column is carried along."""
     f = _fields(F.col("line"))
     station, date_txt, time_txt, value_txt, quality_txt = (_field(f, i) for i in range(5))
     date = F.when(date_txt.rlike(DATE_PATTERN), F.try_to_date(date_txt, "yyyy-MM-dd"))
@@ -59,8 +59,7 @@ def parse_reading_lines(lines: DataFrame) -> DataFrame:
         .when(~value_ok, F.lit("bad value"))
     )
     return lines.select(
-        "line_id",
-        "line",
+        *[c for c in ("line_id", "feed", "line") if c in lines.columns],
         station.alias("station_id"),
         date.alias("obs_date"),
         F.when(time_ok, hh * 3600 + mm * 60 + ss).cast("int").alias("obs_second"),

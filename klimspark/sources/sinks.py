@@ -1,8 +1,8 @@
 """Writers for reports and tables.
 
-Reports are small aggregates, so an ordered report is range-sorted in
-parallel and then concatenated into one file (``coalesce(1)`` keeps the
-range partitions in order).  Large tables are written partitioned and in
+Reports are small aggregates, so an ordered report is gathered into one
+partition and sorted there, which also fixes the order of rows in its file.
+Text is written exactly: spaces stay, and null and empty text differ.  Large tables are written partitioned and in
 parallel.  Every writer overwrites its target so a rerun leaves one copy.
 """
 
@@ -12,21 +12,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+_EXACT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "emptyValue": '""'}
+
+
+def _one_partition(df: DataFrame, order: list[Column | str] | None) -> DataFrame:
+    out = df.repartition(1)
+    return out.sortWithinPartitions(*order) if order else out
+
+
 def write_single_file(df: DataFrame, path: str, order: list[Column | str] | None = None,
                       fmt: str = "csv", sep: str = ";", header: bool = True) -> str:
     """Write a report as one ordered delimited file (one part file)."""
-    out = df.orderBy(*order) if order else df
-    writer = out.coalesce(1).write.mode("overwrite")
+    writer = _one_partition(df, order).write.mode("overwrite")
     if fmt == "csv":
-        writer.option("sep", sep).option("header", header).option("nullValue", "").csv(path)
+        writer.option("sep", sep).option("header", header).option("nullValue", "").options(**_EXACT).csv(path)
     else:
         writer.format(fmt).save(path)
     return path
 
 
 def read_single_file(spark: SparkSession, path: str, schema, sep: str = ";", header: bool = True) -> DataFrame:
-    """Read back a report written by ``write_single_file`` with its schema."""
-    return spark.read.schema(schema).option("sep", sep).option("header", header).csv(path)
+    """Read back a report written by ``write_single_file`` with its schema.
+    An empty field is null and a quoted empty field is empty text."""
+    return spark.read.schema(schema).option("sep", sep).option("header", header).options(emptyValue="", nullValue="\0").csv(path)
 
 
 def format_lines(df: DataFrame, columns: list[str], sep: str = ";") -> DataFrame:
@@ -39,17 +47,17 @@ def write_text_lines(df: DataFrame, path: str, columns: list[str], sep: str = ";
                      order: list[Column | str] | None = None, single_file: bool = False) -> str:
     """Write one delimited text line per row, one file per partition unless
     ``single_file`` asks for an ordered single file."""
-    out = df.orderBy(*order) if order else df
-    lines = format_lines(out, columns, sep)
     if single_file:
-        lines = lines.coalesce(1)
-    lines.write.mode("overwrite").text(path)
+        out = _one_partition(df, order)
+    else:
+        out = df.orderBy(*order) if order else df
+    format_lines(out, columns, sep).write.mode("overwrite").text(path)
     return path
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True) -> str:
     """Comma-separated output with a header, written in parallel."""
-    df.write.mode("overwrite").option("header", header).csv(path)
+    df.write.mode("overwrite").option("header", header).options(**_EXACT).csv(path)
     return path
 
 

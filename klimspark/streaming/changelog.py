@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from klimspark.operators.batchlog import BatchLog
 
@@ -19,6 +20,7 @@ from klimspark.operators.batchlog import BatchLog
 class ChangelogTable:
     def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: T.StructType):
         self.keys = keys
+        self.query: StreamingQuery | None = None  # the running stream that maintains the table
         values = [c for c in schema.fieldNames() if c not in keys]
 
         def latest(log: DataFrame) -> DataFrame:

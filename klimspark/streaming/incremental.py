@@ -48,7 +48,8 @@ def maintain(stream: DataFrame, aggregate: Callable[[DataFrame], DataFrame], key
     """Run ``aggregate`` over the stream, upserting changed keys per batch.
 
     With ``once`` the query processes everything available and stops
-    (``availableNow``); otherwise it keeps running and the caller owns it.
+    (``availableNow``); otherwise it keeps running as the table's ``query``,
+    which the caller can watch and stop.
     Every ``compact_every`` batches the result table is compacted, so reading
     it never resolves more than that many batches on top of a snapshot.
     """
@@ -70,7 +71,7 @@ def maintain(stream: DataFrame, aggregate: Callable[[DataFrame], DataFrame], key
     if once:
         writer.trigger(availableNow=True).start().awaitTermination()
     else:
-        writer.start()
+        table.query = writer.start()
     return table
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from klimspark import schemas
 from klimspark.sources import feed as FEED
+from klimspark.sources.tables import read_or_empty
 
 READING_FEEDS = {schemas.TEMPERATURE_FEED: "temperature", schemas.PRECIPITATION_FEED: "precipitation"}
 
@@ -42,10 +43,7 @@ def _write(df: DataFrame, path: str, batch_id: int) -> None:
 def ingest_batch(lines: DataFrame, batch_id: int, out_dir: str) -> None:
     """Parse one micro-batch of feed lines and write its three outputs."""
     readings = lines.where(F.col("feed").isin(*READING_FEEDS))
-    parsed = FEED.parse_reading_lines(readings.select("line_id", "line")).join(
-        readings.select("line_id", "feed"), "line_id"
-    )
-    parsed = parsed.persist()
+    parsed = FEED.parse_reading_lines(readings).persist()
     try:
         for feed, name in READING_FEEDS.items():
             mine = parsed.where(F.col("feed") == feed)
@@ -71,9 +69,6 @@ def ingested(spark: SparkSession, out_dir: str) -> DataFrame:
     """Union of the typed reading tables with the feed they came from."""
     parts = []
     for feed, name in READING_FEEDS.items():
-        try:
-            df = spark.read.schema(schemas.PARSED_READINGS).parquet(f"{out_dir}/{name}")
-        except Exception:  # no valid line of this feed arrived yet
-            df = spark.createDataFrame([], schemas.PARSED_READINGS)
+        df = read_or_empty(spark, f"{out_dir}/{name}", schemas.PARSED_READINGS)
         parts.append(df.select("line_id", F.lit(feed).alias("feed"), *FEED.READING_OUTPUT[1:]))
     return parts[0].unionByName(parts[1])

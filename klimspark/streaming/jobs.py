@@ -1,7 +1,7 @@
 """Streaming job entry points (session, folder of tables).
 
-By default the table file inside ``data_dir`` is the stream (it and any
-file of the same name that arrives later).  In production, pass ``landing``:
+By default the table inside ``data_dir`` is the stream: a single file, or a
+folder of files and every file added to it later.  In production, pass ``landing``:
 the folder where new Parquet files of readings or feed lines arrive; every
 file in it forms the stream.  Each job processes everything available,
 stops, and returns its result table; run again with the same ``out_dir``
@@ -23,15 +23,19 @@ def _paths(spark, out_dir, name):
     return f"{base}/table", f"{base}/checkpoint"
 
 
-def _source(data_dir: str, table_name: str, landing: str | None) -> tuple[str, str]:
-    """(folder, file glob) of the stream."""
+def _source(spark: SparkSession, data_dir: str, table_name: str, landing: str | None) -> tuple[str, str]:
+    """(folder, file glob) of the stream.  A table stored as a folder, also a
+    partitioned one, is the stream itself; a table in one file is picked out
+    of ``data_dir`` by its name."""
     if landing:
         return landing, "*.parquet"
+    if TB.is_folder(spark, TB.table_path(data_dir, table_name)):
+        return TB.table_path(data_dir, table_name), "*.parquet"
     return data_dir, f"{table_name}.parquet"
 
 
 def _maintained(spark, data_dir, table_name, aggregate, keys, out_dir, name, landing=None) -> DataFrame:
-    stream = I.read_arrivals(spark, *_source(data_dir, table_name, landing))
+    stream = I.read_arrivals(spark, *_source(spark, data_dir, table_name, landing))
     table_path, checkpoint = _paths(spark, out_dir, name)
     return I.maintain(stream, aggregate, keys, table_path, checkpoint).current()
 
@@ -69,6 +73,6 @@ def stream_ingest_reading_lines(spark: SparkSession, data_dir: str, out_dir: str
     """Feed lines parsed as a stream into one typed table per reading feed,
     malformed reading lines quarantined; returns both tables with their feed."""
     base = out_dir.rstrip("/") if out_dir else work_path(spark, "stream_ingest_reading_lines")
-    stream = G.read_feed_arrivals(spark, *_source(data_dir, TB.FEED_LINES, landing))
+    stream = G.read_feed_arrivals(spark, *_source(spark, data_dir, TB.FEED_LINES, landing))
     G.run_ingest(stream, f"{base}/tables", f"{base}/checkpoint")
     return G.ingested(spark, f"{base}/tables")

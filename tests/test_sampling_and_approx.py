@@ -15,7 +15,7 @@ def test_sample_size_and_determinism(spark, odd_dir):
     first = R.sample(temp, 0.01, seed=7)
     k = first.count()
     assert abs(k - n * 0.01) <= 5 * math.sqrt(n * 0.01 * 0.99)
-    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, R.sample(temp, 0.01, seed=7).collect()))
+    assert sorted(map(repr, first.collect())) == sorted(map(repr, R.sample(temp, 0.01, seed=7).collect()))
     # every sampled row is an input row (null-safe: sampled rows may hold nulls)
     a, b = first.alias("a"), temp.alias("b")
     same = [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in temp.columns]
