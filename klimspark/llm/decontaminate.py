@@ -56,7 +56,7 @@ def benchmark_overlap(
     with an occurrence).  Null texts and texts without words have no hits.
     """
     spark = docs.sparkSession
-    windows = checkpointed(_windows(benchmark, item_key, item_text))
+    windows = checkpointed(_windows(benchmark, item_key, item_text).dropDuplicates(["item", "words"]))
     shingles = windows.select("item", "words", "size", "width", F.inline("shingles"))
     widths = sorted(r.width for r in windows.select("width").distinct().collect())  # at most SHINGLE values
     wanted = broadcast_value(spark, membership_filter(shingles, "shingle"))
