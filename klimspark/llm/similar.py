@@ -14,8 +14,9 @@ differing bits each prove a differing shingle, and then by intersecting the
 sorted shingle arrays.
 
 Inside a tile, sets are first paired with the tile's smallest one only.  Once
-those links are followed, only sets of different groups are paired, so a large
-group of copies never yields all its pairs.
+those links are followed, only sets of different groups are compared, in squares of
+bounded size, and a square returns the likely pairs alone.  So a large group of
+copies never yields all its pairs.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ from klimspark.llm.words import NOT_SPACE, Words, mix
 SHINGLE, SIMILAR = 4, 85
 _BAND = 1.2
 _LEAST = 32
+#: Sets of a tile that are compared in one square.
+_SQUARE = 2000
 
 
 def _band(size: int) -> int:
@@ -128,6 +131,52 @@ def _sharing(tiles: DataFrame) -> DataFrame:
     return checkpointed(tiles.withColumns({"low": F.min("set").over(tile), "high": F.max("set").over(tile)}).where("low < high").select("tile", "set", "low"))
 
 
+def _across(members: DataFrame) -> DataFrame:
+    """Likely pairs (a, b) of sets that share a tile but not a group.
+
+    A tile of more than ``_SQUARE`` sets is cut into blocks, and every pair of
+    blocks is a square of its own.
+    """
+    blocks = F.ceil(F.col("size") / _SQUARE)
+    own = members.withColumn("own", F.pmod(F.xxhash64("set"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    square = F.xxhash64("tile", F.least("own", "other"), F.greatest("own", "other"))
+    rows = own.select(square.alias("square"), (F.col("own") <= F.col("other")).alias("left"), (F.col("own") >= F.col("other")).alias("right"), "set", "root", "n", "bits")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []  # the last square may go on in the next batch
+        seen: set[tuple[int, int]] = set()
+        for batch in _with_end(batches):
+            table = pa.Table.from_batches([*waiting, *([batch] if batch else [])]).combine_chunks() if waiting or batch else None
+            if table is None or not table.num_rows:
+                continue
+            squares = table["square"].to_numpy()
+            starts = np.flatnonzero(np.r_[True, squares[1:] != squares[:-1]])
+            done = len(squares) if batch is None else int(starts[-1])
+            waiting = table.slice(done).to_batches()
+            left, right, sets, roots, sizes = (table[c].to_numpy() for c in ("left", "right", "set", "root", "n"))
+            bits = table["bits"].combine_chunks().flatten().to_numpy().reshape(-1, 16)
+            found: set[tuple[int, int]] = set()
+            for begin, end in zip(starts, np.r_[starts[1:], len(squares)], strict=True):
+                for i in range(begin, end) if end <= done else ():
+                    if left[i]:
+                        rest = begin + np.flatnonzero(right[begin:end] & (roots[begin:end] != roots[i]))
+                        both = sizes[rest] + sizes[i]
+                        differ = np.bitwise_count(bits[rest] ^ bits[i]).sum(1, dtype=np.int64)
+                        near = sets[rest[(100 + SIMILAR) * (both - differ) >= 2 * SIMILAR * both]]
+                        found.update((min(sets[i], x), max(sets[i], x)) for x in near)
+            new = np.array(sorted(found - seen), np.int64).reshape(-1, 2)
+            if len(seen) < 200_000:  # saves repeats; those left are removed below
+                seen |= found
+            yield pa.RecordBatch.from_arrays([pa.array(new[:, 0]), pa.array(new[:, 1])], ["a", "b"])
+
+    return rows.repartition("square").sortWithinPartitions("square").mapInArrow(compare, "a bigint, b bigint").distinct()
+
+
+def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
+    yield from batches
+    yield None
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The group of every document.
 
@@ -191,26 +240,24 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) that are similar enough."""
-        for side in "ab":
-            pairs = pairs.join(bits.select(F.col("set").alias(side), F.col("bits").alias(f"bits_{side}"), F.col("n").alias(f"n_{side}")), side)
-        differ = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
-        both = F.col("n_a") + F.col("n_b")
-        # shared <= (both - differ) / 2 and union = both - shared
-        pairs = checkpointed(pairs.where((100 + SIMILAR) * (both - differ) >= 2 * SIMILAR * both).select("a", "b"))
         sets = contents(pairs)
         for side in "ab":
             pairs = pairs.join(sets.select(F.col("set").alias(side), F.col("shingles").alias(f"shingles_{side}")), side)
-        return pairs.where(similar("shingles_a", "shingles_b")).select("a", "b")
-
-    stars = checkpointed(linked(members.where("set > low").select(F.col("low").alias("a"), F.col("set").alias("b")).distinct()))
-    roots = _connected(stars)
-    grouped = members.join(roots.withColumnRenamed("node", "set"), "set", "left").select("tile", "set", F.coalesce("root", "set").alias("root"))
-    mixed = grouped.groupBy("tile").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y").select("tile")
-    open_tiles = checkpointed(grouped.join(mixed, "tile", "left_semi"))
-    other = open_tiles.select("tile", F.col("set").alias("b"), F.col("root").alias("root_b"))
-    across = open_tiles.withColumnRenamed("set", "a").join(other, "tile").where("a < b AND root <> root_b").select("a", "b").distinct()
-    links = stars.unionByName(checkpointed(linked(across)))
-    roots = _connected(links).withColumnRenamed("node", "set")
+        return checkpointed(pairs.where(similar("shingles_a", "shingles_b")).select("a", "b"))
+
+    stars = members.where("set > low").select(F.col("low").alias("a"), F.col("set").alias("b")).distinct()
+    for side in "ab":
+        stars = stars.join(bits.select(F.col("set").alias(side), F.col("bits").alias(f"bits_{side}"), F.col("n").alias(f"n_{side}")), side)
+    differ = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    both = F.col("n_a") + F.col("n_b")
+    # shared <= (both - differ) / 2 and union = both - shared
+    stars = linked(checkpointed(stars.where((100 + SIMILAR) * (both - differ) >= 2 * SIMILAR * both).select("a", "b")))
+
+    roots = _connected(stars).withColumnRenamed("node", "set")
+    grouped = members.join(roots, "set", "left").select("tile", "set", F.coalesce("root", "set").alias("root"))
+    mixed = grouped.groupBy("tile").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.count("*").alias("size")).where("x < y")
+    across = linked(checkpointed(_across(grouped.join(mixed.select("tile", "size"), "tile").join(bits, "set"))))
+    roots = _connected(stars.unionByName(across)).withColumnRenamed("node", "set")
 
     rooted = found.select("key", "n", "set").join(roots, "set", "left").withColumn("root", F.coalesce("root", "set"))
     smallest = rooted.where("root IS NOT NULL").groupBy("root").agg(F.min("key").alias("component"))
