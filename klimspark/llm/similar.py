@@ -13,8 +13,8 @@ tiles, and sets that share fewer with all others drop out.  Pairs that meet in a
 differing bits each prove a differing shingle, and then by intersecting the
 sorted shingle arrays.
 
-Inside a tile, sets are first paired with the tile's smallest one only.  Once
-those links are followed, only sets of different groups are compared, in squares of
+Inside a tile, sets are first paired with one of them only, a few times over
+with another centre each time.  Once those links are followed, only sets of different groups are compared, in squares of
 bounded size, and a square returns the likely pairs alone.  So a large group of
 copies never yields all its pairs.
 """
@@ -36,6 +36,8 @@ from klimspark.llm.words import NOT_SPACE, Words, mix
 SHINGLE, SIMILAR = 4, 85
 _BAND = 1.2
 _LEAST = 32
+#: Times that the sets of a tile are paired with a centre.
+_CENTRES = 3
 #: Sets of a tile that are compared in one square.
 _SQUARE = 2000
 
@@ -120,7 +122,7 @@ def _connected(links: DataFrame) -> DataFrame:
 
 
 def _sharing(tiles: DataFrame) -> DataFrame:
-    """Sets that share enough tiles with others: ``tile``, ``set`` and the tile's ``low``est set."""
+    """Sets that share enough tiles with others: ``tile`` and ``set``."""
     tile = Window.partitionBy("tile")
     for _ in range(2):
         met = tiles.withColumns({"low": F.min("set").over(tile), "high": F.max("set").over(tile)}).where("low < high")
@@ -128,7 +130,7 @@ def _sharing(tiles: DataFrame) -> DataFrame:
         shared = F.count("*").over(Window.partitionBy("set", "cut"))
         tiles = met.withColumn("shared", shared).where(F.col("shared") >= F.col("cut") % 2**_LEAST).select("set", "tile", "cut")
         tiles = checkpointed(tiles)
-    return checkpointed(tiles.withColumns({"low": F.min("set").over(tile), "high": F.max("set").over(tile)}).where("low < high").select("tile", "set", "low"))
+    return checkpointed(tiles.withColumns({"low": F.min("set").over(tile), "high": F.max("set").over(tile)}).where("low < high").select("tile", "set"))
 
 
 def _across(members: DataFrame) -> DataFrame:
@@ -245,19 +247,24 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             pairs = pairs.join(sets.select(F.col("set").alias(side), F.col("shingles").alias(f"shingles_{side}")), side)
         return checkpointed(pairs.where(similar("shingles_a", "shingles_b")).select("a", "b"))
 
-    stars = members.where("set > low").select(F.col("low").alias("a"), F.col("set").alias("b")).distinct()
-    for side in "ab":
-        stars = stars.join(bits.select(F.col("set").alias(side), F.col("bits").alias(f"bits_{side}"), F.col("n").alias(f"n_{side}")), side)
     differ = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
     both = F.col("n_a") + F.col("n_b")
-    # shared <= (both - differ) / 2 and union = both - shared
-    stars = linked(checkpointed(stars.where((100 + SIMILAR) * (both - differ) >= 2 * SIMILAR * both).select("a", "b")))
-
-    roots = _connected(stars).withColumnRenamed("node", "set")
-    grouped = members.join(roots, "set", "left").select("tile", "set", F.coalesce("root", "set").alias("root"))
+    links = docs.sparkSession.createDataFrame([], "a bigint, b bigint")
+    grouped = members.withColumn("root", F.col("set"))
+    for turn in range(_CENTRES):
+        centre = F.min_by(F.struct(F.col("set").alias("a"), F.col("root").alias("root_a")), F.xxhash64("set", F.lit(turn)))
+        centres = grouped.groupBy("tile").agg(centre.alias("centre")).select("tile", "centre.*")
+        stars = grouped.join(centres, "tile").where("root <> root_a").select("a", F.col("set").alias("b")).distinct()
+        for side in "ab":
+            stars = stars.join(bits.select(F.col("set").alias(side), F.col("bits").alias(f"bits_{side}"), F.col("n").alias(f"n_{side}")), side)
+        # shared <= (both - differ) / 2 and union = both - shared
+        likely = checkpointed(stars.where((100 + SIMILAR) * (both - differ) >= 2 * SIMILAR * both).select("a", "b"))
+        links = links.unionByName(linked(likely))
+        roots = _connected(links).withColumnRenamed("node", "set")
+        grouped = checkpointed(members.join(roots, "set", "left").select("tile", "set", F.coalesce("root", "set").alias("root")))
     mixed = grouped.groupBy("tile").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.count("*").alias("size")).where("x < y")
     across = linked(checkpointed(_across(grouped.join(mixed.select("tile", "size"), "tile").join(bits, "set"))))
-    roots = _connected(stars.unionByName(across)).withColumnRenamed("node", "set")
+    roots = _connected(links.unionByName(across)).withColumnRenamed("node", "set")
 
     rooted = found.select("key", "n", "set").join(roots, "set", "left").withColumn("root", F.coalesce("root", "set"))
     smallest = rooted.where("root IS NOT NULL").groupBy("root").agg(F.min("key").alias("component"))
