@@ -13,10 +13,10 @@ tiles, and sets that share fewer with all others drop out.  Pairs that meet in a
 differing bits each prove a differing shingle, and then by intersecting the
 sorted shingle arrays.
 
-Inside a tile, sets are first paired with one of them only, a few times over
-with another centre each time.  Once those links are followed, only sets of different groups are compared, in squares of
-bounded size, and a square returns the likely pairs alone.  So a large group of
-copies never yields all its pairs.
+Inside a tile, sets are first paired with a few centres only.  Once those links
+are followed, only sets of different groups are compared, in squares of bounded
+size, and a square returns the likely pairs alone.  So a large group of copies
+never yields all its pairs.
 """
 
 from __future__ import annotations
@@ -36,8 +36,8 @@ from klimspark.llm.words import NOT_SPACE, Words, mix
 SHINGLE, SIMILAR = 4, 85
 _BAND = 1.2
 _LEAST = 32
-#: Times that the sets of a tile are paired with a centre.
-_CENTRES = 3
+#: Sets of a tile with which all its others are paired.
+_CENTRES = 6
 #: Sets of a tile that are compared in one square.
 _SQUARE = 2000
 
@@ -108,17 +108,17 @@ def _connected(links: DataFrame) -> DataFrame:
     and then of its smaller neighbours, until they form stars.
     """
     edges = checkpointed(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct())
-    while True:
+    digest = F.struct(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a", F.lit(1))))
+    before = None
+    while (now := edges.select(digest).first()) != before:
+        before = now
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         large = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a > b").distinct()
         lowest = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(lowest, "a").select(F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
-        turned = checkpointed(small.select("e.*").where("a > b").distinct())
-        changed = turned.join(edges, ["a", "b"], "left_anti").limit(1).count() or edges.join(turned, ["a", "b"], "left_anti").limit(1).count()
-        edges = turned
-        if not changed:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
+        edges = checkpointed(small.select("e.*").where("a > b").distinct())
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
 def _sharing(tiles: DataFrame) -> DataFrame:
@@ -249,19 +249,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     differ = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
     both = F.col("n_a") + F.col("n_b")
-    links = docs.sparkSession.createDataFrame([], "a bigint, b bigint")
-    grouped = members.withColumn("root", F.col("set"))
-    for turn in range(_CENTRES):
-        centre = F.min_by(F.struct(F.col("set").alias("a"), F.col("root").alias("root_a")), F.xxhash64("set", F.lit(turn)))
-        centres = grouped.groupBy("tile").agg(centre.alias("centre")).select("tile", "centre.*")
-        stars = grouped.join(centres, "tile").where("root <> root_a").select("a", F.col("set").alias("b")).distinct()
-        for side in "ab":
-            stars = stars.join(bits.select(F.col("set").alias(side), F.col("bits").alias(f"bits_{side}"), F.col("n").alias(f"n_{side}")), side)
-        # shared <= (both - differ) / 2 and union = both - shared
-        likely = checkpointed(stars.where((100 + SIMILAR) * (both - differ) >= 2 * SIMILAR * both).select("a", "b"))
-        links = links.unionByName(linked(likely))
-        roots = _connected(links).withColumnRenamed("node", "set")
-        grouped = checkpointed(members.join(roots, "set", "left").select("tile", "set", F.coalesce("root", "set").alias("root")))
+    centres = F.array_distinct(F.array(*(F.min_by("set", F.xxhash64("set", F.lit(i))) for i in range(_CENTRES))))
+    stars = members.join(members.groupBy("tile").agg(centres.alias("centres")), "tile").select("set", "centres").distinct()
+    stars = stars.select(F.col("set").alias("b"), F.explode("centres").alias("a")).where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    for side in "ab":
+        stars = stars.join(bits.select(F.col("set").alias(side), F.col("bits").alias(f"bits_{side}"), F.col("n").alias(f"n_{side}")), side)
+    # shared <= (both - differ) / 2 and union = both - shared
+    links = linked(checkpointed(stars.where((100 + SIMILAR) * (both - differ) >= 2 * SIMILAR * both).select("a", "b")))
+    roots = _connected(links).withColumnRenamed("node", "set")
+    grouped = checkpointed(members.join(roots, "set", "left").select("tile", "set", F.coalesce("root", "set").alias("root")))
     mixed = grouped.groupBy("tile").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.count("*").alias("size")).where("x < y")
     across = linked(checkpointed(_across(grouped.join(mixed.select("tile", "size"), "tile").join(bits, "set"))))
     roots = _connected(links.unionByName(across)).withColumnRenamed("node", "set")
