@@ -95,10 +95,12 @@ def _tiles(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _bitmap(shingles: np.ndarray) -> np.ndarray:
-    """1,024 bits, each set by some shingle, as 16 integers."""
-    bits = np.zeros(1024, np.uint8)
-    bits[(mix(shingles) >> np.uint64(54)).astype(np.int64)] = 1
-    return np.packbits(bits).view(np.int64)
+    """1,024 bits, each odd or even as the shingles that fall on it, as 16 integers.
+
+    Shared shingles cancel out between two sets, so they hide no difference.
+    """
+    counts = np.bincount((mix(shingles) >> np.uint64(54)).astype(np.int64), minlength=1024)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
 
 
 def _connected(links: DataFrame) -> DataFrame:
