@@ -17,7 +17,7 @@ import time
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,6 +73,10 @@ class BatchLog:
             rows = rows.unionByName(log.where(F.col("batch_id").isin(newer)))
         return rows
 
+    def highest(self, column: Column) -> int | None:
+        """The highest value of an expression over all committed rows."""
+        return self._rows().agg(F.max(column)).first()[0]
+
     def current(self) -> DataFrame:
         return self.winner(self._rows()).select(*self.schema.fieldNames())
 

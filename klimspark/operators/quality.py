@@ -64,8 +64,8 @@ def delivery_order() -> Column:
 
 
 def latest_per_key(readings: DataFrame, keys: list[str] = OBSERVATION_KEY) -> DataFrame:
-    """The winning row of every observation key.  ``max_by`` is a plain hash
-    aggregate: it merges partially on the map side, so many re-sent copies of
+    """The winning row of every observation key.  ``max_by`` merges partially
+    on the map side (by sorting, as it keeps text), so many re-sent copies of
     one key never meet in one task before being reduced."""
     cols = [c for c in readings.columns if c not in keys]
     winner = F.max_by(F.struct(*[F.col(c) for c in cols]), delivery_order()).alias("_w")
@@ -102,6 +102,30 @@ class KeyedReadings:
             self.log.compact()
         return True
 
+    def merge_arrivals(self, readings: DataFrame, years: int = 20) -> int:
+        """Merge the readings delivered after the last merged one, in batches
+        of ``years`` of delivery time, oldest first; returns their number.
+
+        A run that stops halfway is resumed by the next one, and a run without
+        new deliveries writes nothing.  Readings without a delivery time belong
+        to the very first batch.
+        """
+        done, received = self.committed(), F.col("received_at")
+        if done:
+            merged = self.log.highest(F.unix_micros(received))
+            readings = readings.where(received > F.timestamp_micros(F.lit(merged)))
+        first, last, n = readings.agg(F.min(F.year(received)), F.max(F.year(received)), F.count("*")).first()
+        if not n:
+            return 0
+        starts = range(first, last + 1, years) if first is not None else [1]
+        for i, start in enumerate(starts):
+            since, until = (F.lit(f"{year:04d}-01-01").cast("timestamp") for year in (start, start + years))
+            part = (received >= since) & (received < until)
+            if not done and i == 0:
+                part |= received.isNull()
+            self.merge(readings.where(part), (done[-1] + 1 if done else 0) + i)
+        return len(starts)
+
     def table(self) -> DataFrame:
         """The current keyed table: the winner of each key over all batches."""
         return self.log.current()

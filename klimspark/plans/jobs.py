@@ -366,11 +366,11 @@ def validate_stations(spark, data_dir, out_dir=None):
 
 
 def merge_late_readings(spark, data_dir, out_dir=None):
-    """Merge the readings, as one batch of arrivals, into a keyed table where
-    the latest delivery wins, and return the keyed table."""
+    """Merge the readings, batch by batch in order of delivery, into a keyed
+    table where the latest delivery wins, and return the keyed table.  With
+    the same ``out_dir``, the next run merges only what was delivered since."""
     table = Q.KeyedReadings(spark, _out(spark, out_dir, "keyed_readings"))
-    done = table.committed()
-    table.merge(TB.temperature(spark, data_dir), (max(done) + 1) if done else 0)
+    table.merge_arrivals(TB.temperature(spark, data_dir))
     return table.table()
 
 
@@ -477,25 +477,27 @@ def target_history_pairs(spark, data_dir):
     )
 
 
-def forecast_sum_kernel(spark, data_dir):
+def forecast_sum_kernel(spark, data_dir, bandwidths=K.BANDWIDTHS):
     return K.forecast_targets_table(
-        TB.temperature(spark, data_dir), TB.stations(spark, data_dir), TB.forecast_targets(spark, data_dir), "sum"
+        TB.temperature(spark, data_dir), TB.stations(spark, data_dir), TB.forecast_targets(spark, data_dir), "sum", bandwidths
     )
 
 
-def forecast_product_kernel(spark, data_dir):
+def forecast_product_kernel(spark, data_dir, bandwidths=K.BANDWIDTHS):
     return K.forecast_targets_table(
-        TB.temperature(spark, data_dir), TB.stations(spark, data_dir), TB.forecast_targets(spark, data_dir), "product"
+        TB.temperature(spark, data_dir), TB.stations(spark, data_dir), TB.forecast_targets(spark, data_dir), "product", bandwidths
     )
 
 
-def forecast_day_profile(spark, data_dir, out_dir=None):
-    """Both kernels at eleven times of the standard day; one text file per
-    kernel with 'HH:mm:ss prediction' lines, time descending."""
+def forecast_day_profile(spark, data_dir, out_dir=None, place=K.PLACE, target_date=K.TARGET_DATE,
+                         times=K.PROFILE_TIMES, bandwidths=K.BANDWIDTHS):
+    """Both kernels at several times of one day and place (latitude, longitude);
+    one text file per kernel with 'HH:mm:ss prediction' lines, time descending.
+    ``bandwidths`` are kilometres, days and seconds."""
     path = _out(spark, out_dir, "forecast_day_profile")
     # Computed once: the lines are written from the checkpointed forecasts,
     # and the same rows are returned.
-    df = K.day_profile(TB.temperature(spark, data_dir), TB.stations(spark, data_dir)).checkpoint()
+    df = K.day_profile(TB.temperature(spark, data_dir), TB.stations(spark, data_dir), place, target_date, times, bandwidths).checkpoint()
     lines = df.select(
         "kernel",
         F.concat_ws(" ", "target_time", F.coalesce(F.col("prediction").cast("string"), F.lit(""))).alias("value"),
@@ -508,8 +510,8 @@ def forecast_day_profile(spark, data_dir, out_dir=None):
     return df
 
 
-def forecast_grid_map(spark, data_dir):
-    return K.grid_map(TB.temperature(spark, data_dir), TB.stations(spark, data_dir))
+def forecast_grid_map(spark, data_dir, target_date=K.TARGET_DATE, target_time="12:00:00", bandwidths=K.BANDWIDTHS):
+    return K.grid_map(TB.temperature(spark, data_dir), TB.stations(spark, data_dir), target_date, target_time, bandwidths=bandwidths)
 
 
 def forecast_backtest(spark, data_dir):

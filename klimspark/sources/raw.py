@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from klimspark import schemas
 from klimspark.sources import feed as FEED
+from klimspark.sources import tables as TB
 
 
 def _checked(valid: DataFrame, quarantine: DataFrame, strict: bool) -> tuple[DataFrame, DataFrame]:
@@ -48,6 +50,28 @@ def read_stations(spark: SparkSession, path: str, strict: bool = False) -> tuple
     return _checked(valid.drop("line_id"), quarantine, strict)
 
 
+def load_tables(spark: SparkSession, data_dir: str, received_at: str | None = None, **files: str) -> None:
+    """Write raw files as the tables that the reports read.
+
+    ``files`` maps table names (``temperature_readings``,
+    ``precipitation_readings``, ``stations``, ``regional_stations``) to raw
+    files.  Each table is new under ``data_dir``, and its malformed lines lie
+    in ``<data_dir>/<table>_quarantine.parquet``.  Raw readings carry no
+    delivery time: ``received_at``, or else the time of loading, stands for it.
+    """
+    delivered = F.lit(received_at).cast("timestamp") if received_at else F.current_timestamp()
+    for name, path in files.items():
+        if name in (TB.TEMPERATURE, TB.PRECIPITATION):
+            rows, quarantine = read_readings(spark, path)
+            rows = rows.withColumn("received_at", delivered).select(*schemas.READING_COLUMNS)
+        elif name in (TB.STATIONS, TB.REGIONAL_STATIONS):
+            rows, quarantine = read_stations(spark, path)
+        else:
+            raise ValueError(f"no table {name!r} is loaded from raw files")
+        rows.write.parquet(TB.table_path(data_dir, name))
+        quarantine.write.parquet(TB.table_path(data_dir, f"{name}_quarantine"))
+
+
 def read_station_ids(spark: SparkSession, path: str) -> DataFrame:
     """Distinct station numbers of a region's raw list (first field of each
     non-empty line)."""

@@ -1,7 +1,7 @@
 """Compare a Spark result with a DuckDB result over the same Parquet tables.
 
-Used by the test suite to check every job against its SQL statement in
-``plans/sql``.  Rows are compared as multisets (or in order when the
+Every job is checked this way against its SQL statement in
+``klimspark/plans/sql``.  Rows are compared as multisets (or in order when the
 statement orders its result), floats with a relative tolerance.
 """
 

@@ -11,9 +11,10 @@ import os
 
 import pytest
 
-from klimspark.plans import compare, jobs
+from klimspark.plans import jobs
 from klimspark.plans import sql as statements
 from klimspark.streaming import jobs as stream_jobs
+from tests import compare
 
 NAMES = statements.names()
 

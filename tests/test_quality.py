@@ -65,6 +65,23 @@ def test_merge_is_independent_of_batching_and_idempotent(spark, scratch):
         assert got == expected
 
 
+def test_arrivals_merge_in_order_of_delivery_and_resume(spark, scratch):
+    old = [("1", D, "12:00:00", 9.0, "G", dt.datetime(1950 + 15 * i, 1, 1)) for i in range(4)]
+    rows = old + ROWS + [("5", D, "12:00:00", 1.0, "G", None)]
+    table = Q.KeyedReadings(spark, f"{scratch}/keyed")
+    assert table.merge_arrivals(_df(spark, old[:2])) == 1  # as if the run had stopped here
+    table = Q.KeyedReadings(spark, f"{scratch}/keyed")
+    assert table.merge_arrivals(_df(spark, old + ROWS)) == 3
+    assert table.merge_arrivals(_df(spark, old + ROWS)) == 0 and table.committed() == [0, 1, 2, 3]
+    whole = Q.KeyedReadings(spark, f"{scratch}/whole")
+    assert whole.merge_arrivals(_df(spark, rows)) == 4 and whole.merge_arrivals(_df(spark, rows)) == 0
+    for merged, given in ((table, old + ROWS), (whole, rows)):
+        expected = sorted(map(repr, (tuple(r) for r in Q.latest_per_key(_df(spark, given)).collect())))
+        assert sorted(map(repr, (tuple(r) for r in merged.table().collect()))) == expected
+    empty = Q.KeyedReadings(spark, f"{scratch}/empty")
+    assert empty.merge_arrivals(_df(spark, [])) == 0 and empty.table().count() == 0
+
+
 def test_validate_stations(spark):
     f = dt.date(1950, 1, 1)
     rows = [

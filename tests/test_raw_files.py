@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from klimspark.operators import aggregates as A
+from klimspark.plans import jobs
 from klimspark.sources import raw, sinks
 
 
@@ -33,6 +34,18 @@ def test_raw_stations_and_ids(spark, scratch):
     assert ids == ["101", "102"]
 
 
+def test_reports_from_raw_files(spark, scratch):
+    # Made-up raw file content for the test, with a malformed line.
+    _write(f"{scratch}/t.csv", "101;2013-06-02;06:00:00;10.1;G\n102;2013-06-02;06:00:00;13.0;G\n102;2013-07-03;06:00:00;x;G\n")
+    _write(f"{scratch}/s.csv", "101;Centre;2.0;58.4274;14.826;1950-01-01 00:00:00;;2.0\n")
+    raw.load_tables(spark, f"{scratch}/data", temperature_readings=f"{scratch}/t.csv", stations=f"{scratch}/s.csv")
+    assert [tuple(r) for r in jobs.monthly_warm_readings(spark, f"{scratch}/data").collect()] == [(2013, 6, 2)]
+    assert [r.station_id for r in jobs.station_distances(spark, f"{scratch}/data").collect()] == ["101"]
+    assert spark.read.parquet(f"{scratch}/data/temperature_readings_quarantine.parquet").count() == 1
+    with pytest.raises(ValueError):
+        raw.load_tables(spark, f"{scratch}/data", feed_lines=f"{scratch}/t.csv")
+
+
 def test_weighted_mean_and_csv_writer(spark, scratch):
     df = spark.createDataFrame([("a", 1.0, 1.0), ("a", 3.0, 3.0), ("b", 5.0, 0.0)], "k string, v double, w double")
     got = {r.k: r.mean for r in A.weighted_mean(df, "v", "w", ["k"]).collect()}
