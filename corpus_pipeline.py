@@ -18,6 +18,8 @@ from klimspark.session import work_path
 
 #: Documents whose language is less certain are dropped.
 LEAST_CERTAIN = 0.5
+#: Near copies share this percentage of their shingles of so many words.
+SHINGLE_WORDS, NEAR_PERCENT = 5, 80
 
 
 def _where(docs: DataFrame, found, condition) -> DataFrame:
@@ -43,7 +45,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Rows that repeat an id count as one document.  Documents without an id stay.
     """
-    groups = similar.near_duplicates(docs)
+    groups = similar.near_duplicates(docs, length=SHINGLE_WORDS, percent=NEAR_PERCENT)
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
     return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id IS NULL"))
 

@@ -1,7 +1,7 @@
 """Groups of near-identical documents by an exact set-similarity join.
 
 Two documents link if the Jaccard similarity of their word-shingle sets is at
-least ``SIMILAR`` percent; a group is what links connect.
+least a given percentage; a group is what links connect.
 
 Sets are compared only within tiles.  Set sizes are cut into bands, and a
 band's size bounds the number ``d`` of shingles in which two linked sets can
@@ -22,7 +22,7 @@ never yields all its pairs.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +33,6 @@ from pyspark.sql.window import Window
 from klimspark.llm.tasks import broadcast_value, checkpointed, groups_by_size, in_filter, list_array, membership_filter
 from klimspark.llm.words import NOT_SPACE, Words, mix
 
-SHINGLE, SIMILAR = 4, 85
 _BAND = 1.2
 _LEAST = 32
 #: Sets of a tile with which all its others are paired.
@@ -47,20 +46,20 @@ def _band(size: int) -> int:
     return band + 1 if _BAND ** (band + 1) <= size else band
 
 
-def _most_different(band: int) -> int:
+def _most_different(band: int, percent: int) -> int:
     """Shingles in which two linked sets can differ if the smaller is in the band."""
     size = math.ceil(_BAND ** (band + 1))
-    return int((100 - SIMILAR) / (100 + SIMILAR) * (size + size * 100 / SIMILAR) + 1e-9)
+    return int((100 - percent) / (100 + percent) * (size + size * 100 / percent) + 1e-9)
 
 
-def _sets(texts: list[str | None]) -> list[np.ndarray]:
-    """Sorted distinct shingle hashes of each text."""
+def _sets(texts: list[str | None], length: int) -> list[np.ndarray]:
+    """Sorted distinct hashes of each text's shingles of ``length`` words."""
     words = Words(texts, NOT_SPACE, lower=True)
-    hashes, first = words.shingles(SHINGLE)
+    hashes, first = words.shingles(length)
     at = np.searchsorted(first, words.first)
     found = [np.unique(hashes[a:b]) for a, b in zip(at, at[1:], strict=False)]
     for i, count in enumerate(np.diff(words.first).tolist()):
-        if 0 < count < SHINGLE:  # the whole sequence is the one shingle
+        if 0 < count < length:  # the whole sequence is the one shingle
             found[i] = mix(np.array([hash(tuple(words.hashes[words.first[i] : words.first[i + 1]].tolist())) & (2**63 - 1)], np.uint64))
     return found
 
@@ -70,15 +69,15 @@ def _identity(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(shingles).sum(dtype=np.uint64) + np.uint64(len(shingles))], np.uint64)).view(np.int64)[0]) or 1
 
 
-def _tiles(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _tiles(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """The tiles of a set, for its own size band and those of smaller partners.
 
     The second array names each tile's cut; its lowest ``_LEAST`` bits hold
     the number of tiles that a linked set shares in that cut.
     """
     size, values, found, cuts = len(shingles), mix(shingles), [], []
-    for band in range(_band(max(1, -(-size * SIMILAR // 100))), _band(size) + 1):
-        most = _most_different(band)
+    for band in range(_band(max(1, -(-size * percent // 100))), _band(size) + 1):
+        most = _most_different(band, percent)
         parts = most + 1 + most // 6
         for attempt in range(64):
             spread = mix(shingles + np.uint64(attempt)) >> np.uint64(32)
@@ -135,7 +134,7 @@ def _sharing(tiles: DataFrame) -> DataFrame:
     return checkpointed(tiles.withColumns({"low": F.min("set").over(tile), "high": F.max("set").over(tile)}).where("low < high").select("tile", "set"))
 
 
-def _across(members: DataFrame) -> DataFrame:
+def _across(members: DataFrame, percent: int) -> DataFrame:
     """Likely pairs (a, b) of sets that share a tile but not a group.
 
     A tile of more than ``_SQUARE`` sets is cut into blocks, and every pair of
@@ -166,7 +165,7 @@ def _across(members: DataFrame) -> DataFrame:
                         rest = begin + np.flatnonzero(right[begin:end] & (roots[begin:end] != roots[i]))
                         both = sizes[rest] + sizes[i]
                         differ = np.bitwise_count(bits[rest] ^ bits[i]).sum(1, dtype=np.int64)
-                        near = sets[rest[(100 + SIMILAR) * (both - differ) >= 2 * SIMILAR * both]]
+                        near = sets[rest[(100 + percent) * (both - differ) >= 2 * percent * both]]
                         found.update((min(sets[i], x), max(sets[i], x)) for x in near)
             new = np.array(sorted(found - seen), np.int64).reshape(-1, 2)
             if len(seen) < 200_000:  # saves repeats; those left are removed below
@@ -181,9 +180,12 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
     yield None
 
 
-def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 4, percent: int = 85) -> DataFrame:
     """The group of every document.
 
+    Documents link if their sets of ``length``-word shingles have a Jaccard
+    similarity of at least ``percent`` percent.
+
     One row per input row: ``key``, ``n_shingles`` and ``component_id``, the
     smallest ``key`` in the document's group.  Null texts and texts without
     words have no shingles and are groups of their own.
@@ -194,7 +196,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         for batch in batches:
             at = 0
             for texts in groups_by_size(batch.column(1).to_pylist()):
-                found = _sets(texts)
+                found = _sets(texts, length)
                 identities = pa.array([_identity(s) if len(s) else None for s in found], pa.int64())
                 columns = [batch.column(0).slice(at, len(texts)), pa.array(map(len, found), pa.int64()), identities]
                 yield pa.RecordBatch.from_arrays([*columns, list_array(map(_bitmap, found), np.int64)], ["key", "n", "set", "bits"])
@@ -207,12 +209,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         seen: set[int] = set()  # a set's tiles are needed once per task, however many copies it has
         for batch in batches:
             for texts in groups_by_size(batch.column(0).to_pylist(), 1_000_000):
-                new = {_identity(s): s for s in _sets(texts) if len(s)}
+                new = {_identity(s): s for s in _sets(texts, length) if len(s)}
                 new = {identity: s for identity, s in new.items() if identity not in seen}
                 seen.update(new)
                 parts: list[tuple] = []
                 for identity, shingles in new.items():
-                    tile, cut = _tiles(shingles)
+                    tile, cut = _tiles(shingles, percent)
                     parts.append((np.full(len(tile), identity), tile.view(np.int64), cut))
                 if parts:
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts, strict=True)], ["set", "tile", "cut"])
@@ -221,7 +223,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     bits = found.where("`set` IS NOT NULL").groupBy("set").agg(F.any_value("n").alias("n"), F.any_value("bits").alias("bits"))
     bits = checkpointed(bits.join(members.select("set").distinct(), "set", "left_semi"))
 
-    similar = F.arrow_udf(_similar, "boolean").asNondeterministic()  # keeps the check above the joins
+    similar = F.arrow_udf(_similar(percent), "boolean").asNondeterministic()  # keeps the check above the joins
 
     def contents(pairs: DataFrame) -> DataFrame:
         """The sorted shingles of every set in the pairs."""
@@ -232,7 +234,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             seen: set[int] = set()
             for batch in batches:
                 for texts in groups_by_size(batch.column(0).to_pylist()):
-                    new = {_identity(s): s for s in _sets(texts) if len(s)}
+                    new = {_identity(s): s for s in _sets(texts, length) if len(s)}
                     maybe = in_filter(needed.value, np.array(list(new), np.int64).view(np.uint64))
                     new = {k: s for (k, s), m in zip(new.items(), maybe, strict=True) if m and k not in seen}
                     seen.update(new)
@@ -257,11 +259,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     for side in "ab":
         stars = stars.join(bits.select(F.col("set").alias(side), F.col("bits").alias(f"bits_{side}"), F.col("n").alias(f"n_{side}")), side)
     # shared <= (both - differ) / 2 and union = both - shared
-    links = linked(checkpointed(stars.where((100 + SIMILAR) * (both - differ) >= 2 * SIMILAR * both).select("a", "b")))
+    links = linked(checkpointed(stars.where((100 + percent) * (both - differ) >= 2 * percent * both).select("a", "b")))
     roots = _connected(links).withColumnRenamed("node", "set")
     grouped = checkpointed(members.join(roots, "set", "left").select("tile", "set", F.coalesce("root", "set").alias("root")))
     mixed = grouped.groupBy("tile").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.count("*").alias("size")).where("x < y")
-    across = linked(checkpointed(_across(grouped.join(mixed.select("tile", "size"), "tile").join(bits, "set"))))
+    across = linked(checkpointed(_across(grouped.join(mixed.select("tile", "size"), "tile").join(bits, "set"), percent)))
     roots = _connected(links.unionByName(across)).withColumnRenamed("node", "set")
 
     rooted = found.select("key", "n", "set").join(roots, "set", "left").withColumn("root", F.coalesce("root", "set"))
@@ -271,10 +273,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     )
 
 
-def _similar(left: pa.Array, right: pa.Array) -> pa.Array:
-    found = []
-    for a, b in zip(left, right, strict=True):
-        x, y = a.values.to_numpy(), b.values.to_numpy()
-        shared = len(np.intersect1d(x, y, assume_unique=True))
-        found.append(100 * shared >= SIMILAR * (len(x) + len(y) - shared))
-    return pa.array(found, pa.bool_())
+def _similar(percent: int) -> Callable[[pa.Array, pa.Array], pa.Array]:
+    """Whether two sorted sets are at least so similar, row by row."""
+
+    def run(left: pa.Array, right: pa.Array) -> pa.Array:
+        found = []
+        for a, b in zip(left, right, strict=True):
+            x, y = a.values.to_numpy(), b.values.to_numpy()
+            shared = len(np.intersect1d(x, y, assume_unique=True))
+            found.append(100 * shared >= percent * (len(x) + len(y) - shared))
+        return pa.array(found, pa.bool_())
+
+    return run

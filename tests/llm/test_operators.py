@@ -41,23 +41,41 @@ def vocabulary(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def shingles(text):
+def shingles(text, n=4):
     found = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-    return {tuple(found[i : i + 4]) for i in range(max(1, len(found) - 3))} if found else set()
+    return {tuple(found[i : i + n]) for i in range(max(1, len(found) - n + 1))} if found else set()
 
 
-def test_near_duplicates_match_all_pairs(docs):
-    sets = [shingles(t) for t in texts()]
+def groups(sets, percent):
     root = list(range(len(sets)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and 100 * len(a & b) >= 85 * len(a | b):
+            if a and 100 * len(a & b) >= percent * len(a | b):
                 low, high = sorted((root[i], root[j]))
                 root = [low if r == high else r for r in root]
+    return root
+
+
+def test_near_duplicates_match_all_pairs(docs):
+    sets = [shingles(t) for t in texts()]
+    root = groups(sets, 85)
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in similar.near_duplicates(docs).collect()}
     assert found == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_near_duplicates_of_a_given_similarity(spark):
+    rows = [words(n, n) + " " + words(extra, 99) for n in (20, 60, 300) for extra in (0, n // 8, n // 5, n // 4, n // 3)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    sets = [shingles(t, 5) for t in rows]
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in similar.near_duplicates(docs, length=5, percent=80).collect()}
+    assert found == {i: (len(s), r) for i, (s, r) in enumerate(zip(sets, groups(sets, 80), strict=True))}
+
+
+def test_pipeline_drops_a_copy_with_a_fifth_more(spark, small_dir):
+    docs = spark.createDataFrame([(1, words(300, 1)), (2, words(300, 1) + " " + words(60, 2)), (3, words(300, 3))], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.distinct_documents(spark, docs, small_dir).collect()) == [1, 3]
+
+
 def test_near_duplicates_of_no_documents(docs):
     assert similar.near_duplicates(docs.limit(0)).count() == 0
 
