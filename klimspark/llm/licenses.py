@@ -4,6 +4,10 @@ A document is aligned with a license template word by word: words that occur
 once in both are anchors, the longest increasing run of anchors is kept, and
 the gaps between them are aligned in the same way.  The share of the template
 that lines up is its coverage.
+
+A short notice differs from that of another license in a word or two.  The
+words that name its license, variant and version must therefore stand in the
+document as they are, with nothing between them; only the rest is aligned.
 """
 
 from __future__ import annotations
@@ -19,16 +23,19 @@ from pyspark.sql import functions as F
 
 #: Share of a template's words that must line up.
 COVERAGE = 0.8
+#: Words that may stand between a notice's name and the words around it.
+_SLACK = 4
 _WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 
 #: Notices and texts as their publishers word them, by SPDX identifier.
+#: Brackets hold the words that tell a notice from those of other licenses.
 TEMPLATES: list[tuple[str, str]] = [
-    ("MIT", "Released under the MIT License."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+    ("MIT", "Released under the [MIT License]."),
+    ("Apache-2.0", "Licensed under the [Apache License, Version 2.0]."),
+    ("GPL-3.0", "This work is licensed under the [GNU General Public License, version 3]."),
+    ("GPL-2.0", "This work is licensed under the [GNU General Public License, version 2]."),
+    ("CC-BY-NC-4.0", "Licensed under [CC BY-NC 4.0]."),
+    ("CC-BY-4.0", "Licensed under [CC BY 4.0]."),
     (
         "MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
@@ -94,19 +101,43 @@ def align(text: list[str], template: list[str]) -> list[tuple[int, int]]:
     return sorted(found)
 
 
-_SPLIT = [(name, _words(template)) for name, template in TEMPLATES]
+_TEXTS = [(name, _words(template)) for name, template in TEMPLATES if "[" not in template]
+#: By the first word of their names: the license, and the words before, in and after the brackets.
+_NOTICES: dict[str, list[tuple[str, list[str], list[str], list[str]]]] = {}
+for _name, _template in TEMPLATES:
+    if "[" in _template:
+        _before, _own, _after = map(_words, re.split(r"[\[\]]", _template))
+        _NOTICES.setdefault(_own[0], []).append((_name, _before, _own, _after))
+
+
+def _notices(words: list[str]) -> Iterator[dict]:
+    """Short notices, found at the words that name their license."""
+    for i, word in enumerate(words):
+        for name, before, own, after in _NOTICES.get(word, ()):
+            end = i + len(own)
+            if words[i:end] != own:
+                continue
+            begin = max(0, i - len(before) - _SLACK)
+            ahead = [begin + at for at, _ in align(words[begin:i], before)]
+            behind = [end + at for at, _ in align(words[end : end + len(after) + _SLACK], after)]
+            matched, length = len(ahead) + len(own) + len(behind), len(before) + len(own) + len(after)
+            if matched >= COVERAGE * length:
+                yield {"license": name, "coverage": matched / length, "first_word": min(ahead, default=i), "last_word": max(behind, default=end - 1)}
 
 
 def find_licenses(text: str | None) -> list[dict]:
     """Licenses that a text states: ``license``, ``coverage``, ``first_word``, ``last_word``.
 
-    For each template, the stretches of text that start at a word of it and
-    hold enough of its words are aligned; the best gives the coverage.
+    For each longer template, the stretches of text that start at a word of it
+    and hold enough of its words are aligned; the best gives the coverage.
     """
     words = _words(text or "")
     present = set(words)
     best: dict[str, dict] = {}
-    for name, template in _SPLIT:
+    for found in () if present.isdisjoint(_NOTICES) else _notices(words):
+        if found["coverage"] > best.get(found["license"], {"coverage": 0})["coverage"]:
+            best[found["license"]] = found
+    for name, template in _TEXTS:
         needed, kinds = COVERAGE * len(template), Counter(template)
         if sum(n for word, n in kinds.items() if word in present) < needed:
             continue

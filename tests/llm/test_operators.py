@@ -199,6 +199,25 @@ def test_license_notices():
     assert [f["license"] for f in licenses.find_licenses(mit)] == ["MIT"]
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        "Released under the BSD License.",
+        "Released under the new license.",
+        "Licensed under CC BY-SA 4.0.",
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "Licensed under the Apache License, Version 1.1.",
+    ],
+)
+def test_notices_of_other_licenses_are_told_apart(text):
+    assert not {f["license"] for f in licenses.find_licenses(text)} & {"MIT", "CC-BY-4.0", "GPL-3.0", "Apache-2.0"}
+
+
+def test_notices_in_other_words():
+    found = licenses.find_licenses("The code is licensed under the MIT License, the text is licensed under a CC BY 4.0 license.")
+    assert [f["license"] for f in found] == ["MIT", "CC-BY-4.0"]
+
+
 def test_pipeline_keeps_columns(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").withColumn("_found", F.lit(1))
     for _, stage in corpus_pipeline.STAGES[:-1]:
