@@ -12,10 +12,12 @@ document as they are, with nothing between them; only the rest is aligned.
 
 from __future__ import annotations
 
+import pkgutil
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -56,8 +58,100 @@ TEMPLATES: list[tuple[str, str]] = [
         "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
         "documentation and/or other materials provided with the distribution.",
     ),
+    (
+        "BSD-3-Clause",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions "
+        "are met: Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+        "documentation and/or other materials provided with the distribution. Neither the name of the copyright holder nor the names of its "
+        "contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
+    ),
+    (
+        "MIT-0",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
+        '(the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, '
+        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so.",
+    ),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."),
+    (
+        "BSL-1.0",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying "
+        'documentation covered by this license (the "Software") to use, reproduce, display, distribute, execute, and transmit the Software, and '
+        "to prepare derivative works of the Software, and to permit third-parties to whom the Software is furnished to do so",
+    ),
+    (
+        "Zlib",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and "
+        "redistribute it freely, subject to the following restrictions: The origin of this software must not be misrepresented; you must not "
+        "claim that you wrote the original software.",
+    ),
+    ("CC0-1.0", "To the extent possible under law, the author has [waived all copyright and related or neighboring rights] to this work."),
+    ("Unlicense", "This is [free and unencumbered software released into the public domain]."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0]."),
 ]
 
+#: Names under which notices refer to a license, without a version.
+NAMES = {
+    "MIT": ["MIT License", "Expat License"], "MIT-0": ["MIT No Attribution License", "MIT-0 License"], "ISC": ["ISC License"],
+    "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD License", "0BSD License"], "Zlib": ["zlib License"], "Unlicense": ["The Unlicense"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License", "BSD-2-Clause License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License", "BSD-3-Clause License"],
+}
+#: Names that a version follows.
+VERSIONED = {
+    "Apache": (["Apache License", "Apache Software License"], ["1.1", "2.0"]), "BSL": (["Boost Software License"], ["1.0"]),
+    "MPL": (["Mozilla Public License", "MPL"], ["1.1", "2.0"]), "EPL": (["Eclipse Public License", "EPL"], ["1.0", "2.0"]),
+    "OFL": (["SIL Open Font License", "Open Font License"], ["1.1"]), "Artistic": (["Artistic License"], ["1.0", "2.0"]), "CC0": (["CC0"], ["1.0"]),
+    "GPL": (["GNU General Public License", "GNU GPL", "GPL"], ["2.0", "3.0"]), "AGPL": (["GNU Affero General Public License", "GNU AGPL", "AGPL"], ["3.0"]),
+    "LGPL": (["GNU Lesser General Public License", "GNU Library General Public License", "GNU LGPL", "LGPL"], ["2.0", "2.1", "3.0"]),
+}
+_CC = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives"}
+_CC |= {"BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+_LATER = ["or later", "or any later version", "or (at your option) any later version"]
+
+
+def _short_notices() -> Iterator[tuple[str, str]]:
+    """Notices of the common licenses by name, as templates."""
+    for license_, names in NAMES.items():
+        yield from ((license_, f"under the [{name}]") for name in names)
+        yield license_, f"[SPDX-License-Identifier: {license_}]"
+    for short, (names, versions) in VERSIONED.items():
+        for version in versions:
+            license_, gnu = f"{short}-{version}", "GPL" in short
+            numbers = {version, version.removesuffix(".0")}
+            yield from ((license_, f"[SPDX-License-Identifier: {license_}{end}]") for end in (["", "-only"] if gnu else [""]))
+            for name in names:
+                full = [f"{name} {word}{number}" for number in numbers for word in ("version ", "v", "v. ", "")]
+                full += [f"{name}{word}{number}" for number in numbers for word in ("v", "-")]
+                yield from ((license_, f"under the [{x}]") for x in full)
+                if gnu:
+                    yield from ((f"{license_}-or-later", f"under the [{x} {later}]") for x in full for later in _LATER)
+                    for number in numbers:
+                        published = f"under the terms of the [{name} as published by the Free Software Foundation"
+                        yield license_, f"{published}, version {number}]"
+                        yield license_, f"{published}, version {number} of the License]"
+                        yield f"{license_}-or-later", f"{published}, either version {number} of the License, or (at your option) any later version]"
+            if gnu:
+                yield from ((f"{license_}-or-later", f"[SPDX-License-Identifier: {license_}{end}]") for end in ("-or-later", "+"))
+    for short, name in _CC.items():
+        for version in ("2.0", "2.5", "3.0", "4.0"):
+            names = [f"CC {short} {version}", f"CC-{short} {version}", f"CC-{short}-{version}", f"Creative Commons {name} {version}"]
+            yield from ((f"CC-{short}-{version}", f"under [{x}]") for x in names)
+            yield f"CC-{short}-{version}", f"[SPDX-License-Identifier: CC-{short}-{version}]"
+
+
+def _full_texts() -> Iterator[tuple[str, str, str]]:
+    """Licenses with their whole texts, and words that the text must hold."""
+    read = lambda name: pkgutil.get_data(__package__, f"license_texts/{name}.txt").decode()
+    for name in ("Apache-2.0", "GPL-2.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MPL-1.1", "MPL-2.0", "CC0-1.0", "OFL-1.1", "Unlicense"):
+        yield name, read(name), ""
+    # Texts of one family differ in a few sections only.
+    yield "GPL-3.0", read("GPL-3.0"), "Use with the GNU Affero General Public License"
+    yield "AGPL-3.0", read("GPL-3.0"), "Remote Network Interaction"
+    for short, name in _CC.items():
+        yield f"CC-{short}-4.0", read("CC-BY-SA-4.0"), f"Creative Commons {name} 4.0 International Public License"
+
+
 
 def _words(text: str) -> list[str]:
     return _WORD.findall(text.lower())
@@ -101,10 +195,28 @@ def align(text: list[str], template: list[str]) -> list[tuple[int, int]]:
     return sorted(found)
 
 
-_TEXTS = [(name, _words(template)) for name, template in TEMPLATES if "[" not in template]
+@dataclass
+class _Text:
+    """A longer template; a document with it has at least one of the ``rare`` words."""
+
+    license: str
+    words: list[str]
+    required: list[str]
+
+    def __post_init__(self) -> None:
+        self.kinds = Counter(self.words)
+        self.needed = COVERAGE * len(self.words)
+        self.rare = set(sorted(self.kinds, key=len)[-(len(self.words) - int(self.needed) + 1) :])
+
+    def shared(self, counts: Counter) -> int:
+        return sum(min(n, counts[word]) for word, n in self.kinds.items())
+
+
+_TEXTS = [_Text(name, _words(template), []) for name, template in TEMPLATES if "[" not in template]
+_TEXTS += [_Text(name, _words(template), _words(required)) for name, template, required in _full_texts()]
 #: By the first word of their names: the license, and the words before, in and after the brackets.
 _NOTICES: dict[str, list[tuple[str, list[str], list[str], list[str]]]] = {}
-for _name, _template in TEMPLATES:
+for _name, _template in [*TEMPLATES, *_short_notices()]:
     if "[" in _template:
         _before, _own, _after = map(_words, re.split(r"[\[\]]", _template))
         _NOTICES.setdefault(_own[0], []).append((_name, _before, _own, _after))
@@ -122,46 +234,52 @@ def _notices(words: list[str]) -> Iterator[dict]:
             behind = [end + at for at, _ in align(words[end : end + len(after) + _SLACK], after)]
             matched, length = len(ahead) + len(own) + len(behind), len(before) + len(own) + len(after)
             if matched >= COVERAGE * length:
-                yield {"license": name, "coverage": matched / length, "first_word": min(ahead, default=i), "last_word": max(behind, default=end - 1)}
+                yield {"license": name, "coverage": matched / length, "fit": 2 * matched - length, "first_word": min(ahead, default=i), "last_word": max(behind, default=end - 1)}
+
+
+def _holds(words: list[str], part: list[str]) -> bool:
+    return not part or any(word == part[0] and words[i : i + len(part)] == part for i, word in enumerate(words))
+
+
+def _texts(words: list[str]) -> Iterator[dict]:
+    """Longer texts: stretches around a template's rare words that hold enough of its words are aligned."""
+    counts = Counter(words)
+    for text in _TEXTS:
+        if len(words) < text.needed or text.shared(counts) < text.needed:
+            continue
+        length, places, done = len(text.words), [i for i, word in enumerate(words) if word in text.rare], -1
+        reach, at = length + length // 4, places[0] if places else len(words)
+        while True:
+            begin = max(done + 1, at - reach)
+            stretch = words[begin : at + reach]
+            pairs = align(stretch, text.words) if text.shared(Counter(stretch)) >= text.needed else []
+            if len(pairs) >= text.needed and pairs[-1][0] - pairs[0][0] < reach:
+                first, done = begin + pairs[0][0], begin + pairs[-1][0]
+                if _holds(words[max(0, first - len(text.required)) : done + 1], text.required):
+                    yield {"license": text.license, "coverage": len(pairs) / length, "fit": 2 * len(pairs) - length, "first_word": first, "last_word": done}
+                step = done + 1
+            else:
+                step = at + 1 + length // 8  # a text around a word passed over lies in this stretch or the next
+            following = bisect_right(places, max(at, done))
+            if following == len(places):
+                break
+            at = max(places[following], step)
 
 
 def find_licenses(text: str | None) -> list[dict]:
     """Licenses that a text states: ``license``, ``coverage``, ``first_word``, ``last_word``.
 
-    For each longer template, the stretches of text that start at a word of it
-    and hold enough of its words are aligned; the best gives the coverage.
+    Of overlapping notices and texts the one that fits best counts: most words
+    line up and fewest are missing.  Each license is given once, where it fits best.
     """
     words = _words(text or "")
-    present = set(words)
-    best: dict[str, dict] = {}
-    for found in () if present.isdisjoint(_NOTICES) else _notices(words):
-        if found["coverage"] > best.get(found["license"], {"coverage": 0})["coverage"]:
-            best[found["license"]] = found
-    for name, template in _TEXTS:
-        needed, kinds = COVERAGE * len(template), Counter(template)
-        if sum(n for word, n in kinds.items() if word in present) < needed:
-            continue
-        rare = min(len(template), len(template) - int(needed) + 1)  # a match has at least one of these words
-        anchors = {w for w, _ in sorted(Counter(w for w in words if w in kinds).items(), key=lambda x: x[1])} & set(sorted(kinds, key=len)[-rare:])
-        reach, done = len(template) + len(template) // 4, -1
-        for i, word in enumerate(words):
-            if word not in anchors or i <= done:
-                continue
-            begin = max(0, i - reach)
-            stretch = words[begin : i + reach]
-            if sum(min(n, kinds[w]) for w, n in Counter(w for w in stretch if w in kinds).items()) < needed:
-                continue
-            pairs = align(stretch, template)
-            coverage = len(pairs) / len(template)
-            tight = bool(pairs) and pairs[-1][0] - pairs[0][0] < reach
-            if coverage >= COVERAGE and tight:
-                done = begin + pairs[-1][0]
-                if coverage > best.get(name, {"coverage": 0})["coverage"]:
-                    best[name] = {"license": name, "coverage": coverage, "first_word": begin + pairs[0][0], "last_word": done}
-    top = {}
-    for found in sorted(best.values(), key=lambda x: (-x["coverage"], x["license"])):
-        if not any(found["first_word"] <= other["last_word"] and other["first_word"] <= found["last_word"] for other in top.values()):
-            top[found["license"]] = found  # of overlapping notices, the one that fits best
+    kept: list[dict] = []
+    for found in sorted([*_notices(words), *_texts(words)], key=lambda x: (-x["fit"], -x["coverage"], x["license"], x["first_word"])):
+        if not any(found["first_word"] <= other["last_word"] and other["first_word"] <= found["last_word"] for other in kept):
+            kept.append(found)
+    top: dict[str, dict] = {}
+    for found in kept:
+        top.setdefault(found["license"], {k: v for k, v in found.items() if k != "fit"})
     return sorted(top.values(), key=lambda x: x["first_word"])
 
 

@@ -213,6 +213,34 @@ def test_notices_of_other_licenses_are_told_apart(text):
     assert not {f["license"] for f in licenses.find_licenses(text)} & {"MIT", "CC-BY-4.0", "GPL-3.0", "Apache-2.0"}
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("Use is subject to the BSD 3-Clause License, that is, you may copy it under the BSD 3-Clause License.", "BSD-3-Clause"),
+        ("This file is made available under the terms of the Eclipse Public License v2.0.", "EPL-2.0"),
+        ("You can redistribute it under the terms of the GNU Affero General Public License, version 3.", "AGPL-3.0"),
+        ("You can use it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.", "LGPL-2.1-or-later"),
+        ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy was not distributed", "MPL-2.0"),
+        ("# SPDX-License-Identifier: CC0-1.0", "CC0-1.0"),
+        ("This is free and unencumbered software released into the public domain.", "Unlicense"),
+        ("The photos are shared under a Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA-4.0"),
+    ],
+)
+def test_notices_of_common_licenses(text, expected):
+    assert [f["license"] for f in licenses.find_licenses(words(40, 1) + "\n" + text + "\n" + words(40, 2))] == [expected]
+
+
+def test_full_license_texts():
+    folder = os.path.join(os.path.dirname(licenses.__file__), "license_texts")
+    for name in os.listdir(folder):
+        with open(os.path.join(folder, name), encoding="utf-8") as file:
+            text = words(50, 1) + "\n" + file.read().replace("copyright", "rights") + "\n" + words(50, 2)
+        assert [f["license"] for f in licenses.find_licenses(text)] == [name.removesuffix(".txt")]
+    clauses = dict(licenses.TEMPLATES)
+    for name in ("BSD-2-Clause", "BSD-3-Clause", "ISC", "0BSD", "MIT-0", "Zlib", "BSL-1.0"):
+        assert [f["license"] for f in licenses.find_licenses(words(50, 1) + clauses[name] + words(50, 2))] == [name]
+
+
 def test_notices_in_other_words():
     found = licenses.find_licenses("The code is licensed under the MIT License, the text is licensed under a CC BY 4.0 license.")
     assert [f["license"] for f in found] == ["MIT", "CC-BY-4.0"]
