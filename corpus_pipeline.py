@@ -22,22 +22,23 @@ LEAST_CERTAIN = 0.5
 SHINGLE_WORDS, NEAR_PERCENT = 5, 80
 
 
-def _where(docs: DataFrame, found, condition) -> DataFrame:
-    """The rows whose computed struct meets the condition, with their own columns only."""
-    name = "_found" + "_" * max(map(len, docs.columns))
-    return docs.withColumn(name, found).where(condition(F.col(name))).drop(name)
+def _new_name(docs: DataFrame) -> str:
+    """A name that no column has."""
+    return "_found" + "_" * max(map(len, docs.columns))
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose best grade is likely enough; empty texts go."""
     model = quality_model.fit_quality(docs, quality_model.graded(table(spark, sf_dir, "labels")), top=2)
-    return _where(docs, quality_model.quality(model, docs), lambda found: found["best_probability"] >= SELECTED)
+    name = _new_name(docs)
+    return docs.withColumn(name, quality_model.quality(model, docs)).where(F.col(name)["best_probability"] >= SELECTED).drop(name)
 
 
 def documents_of_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language the models tell with confidence."""
-    models = language.learn_languages(docs)
-    return _where(docs, language.identify(models, docs), lambda found: found["score"] >= LEAST_CERTAIN)
+    name = _new_name(docs)
+    found = language.with_language(language.learn_languages(docs), docs, name)
+    return found.where(F.col(name)["score"] >= LEAST_CERTAIN).drop(name)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,6 +5,10 @@ estimated from counts of the whole labelled corpus.  The models share sorted
 arrays of packed n-grams with one log-probability per language.  A text gets
 the language with the lowest cross-entropy per character; a confidence,
 calibrated on labelled texts, allows doubtful texts to be rejected.
+
+Models of more windows than a task should hold stay in tables, spread by
+n-gram, and are joined to the windows of the texts.  Both ways give the same
+probabilities, and neither leaves windows out.
 """
 
 from __future__ import annotations
@@ -17,9 +21,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from klimspark.llm.tasks import broadcast_value, groups_by_size
+from klimspark.llm.tasks import broadcast_value, checkpointed, groups_by_size
 
 ORDER = 4
+DISCOUNT = 0.75
 UNKNOWN = "und"
 _WIDTH = np.uint64(16)
 _SEPARATORS = np.array([c < 0x41 or 0x5B <= c <= 0x60 or 0x7B <= c < 0xAA for c in range(256)])
@@ -111,7 +116,7 @@ class LanguageModels:
         return 1 / np.exp(-self.sharpness * (entropy - entropy.min(1, keepdims=True))).sum(1)
 
 
-def estimate(languages: list[str], language: np.ndarray, packed: np.ndarray, uses: np.ndarray, discount: float = 0.75) -> LanguageModels:
+def estimate(languages: list[str], language: np.ndarray, packed: np.ndarray, uses: np.ndarray, discount: float = DISCOUNT) -> LanguageModels:
     """Interpolated Kneser-Ney models from the counts of four-character windows."""
     floor = -np.log(max(2, len(np.unique(packed & np.uint64(0xFFFF))) + 1))
     tables: list[tuple] = []
@@ -141,13 +146,76 @@ def estimate(languages: list[str], language: np.ndarray, packed: np.ndarray, use
     return LanguageModels(languages, *map(list, zip(*tables, strict=True)), floor)
 
 
-def learn_languages(labelled: DataFrame, text: str = "text", language: str = "lang", most_grams: int = 2_000_000, calibration: int = 2_000) -> LanguageModels | None:
+def _last(gram: str, order: int) -> Column:
+    """The last characters of packed n-grams."""
+    return F.col(gram) if order == ORDER else F.col(gram).bitwiseAND(F.lit((1 << 16 * order) - 1))
+
+
+class LanguageTables:
+    """The same models as tables: per order, counts by language and n-gram, and totals by context."""
+
+    def __init__(self, counted: DataFrame) -> None:
+        counts = checkpointed(counted.select("lang", "gram", F.col("uses").cast("double").alias("n")))
+        self.languages = checkpointed(counts.select("lang").distinct())
+        self.orders: list[tuple[DataFrame, DataFrame]] = []
+        for order in range(ORDER, 0, -1):
+            if order < ORDER:  # below the highest order, count distinct preceding characters
+                counts = checkpointed(counts.groupBy("lang", _last("gram", order).alias("gram")).agg(F.count("*").cast("double").alias("n")))
+            context = F.shiftrightunsigned("gram", 16).alias("context")
+            totals = counts.groupBy("lang", context).agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
+            self.orders.insert(0, (counts, checkpointed(totals)))
+        self.floor = 1 / max(2, self.orders[0][0].select("gram").distinct().count() + 1)
+        self.sharpness = 1.0
+
+    def probabilities(self, grams: DataFrame) -> DataFrame:
+        """``p`` of the last character of each distinct ``gram``, by language."""
+        below = None
+        for order, (counts, totals) in enumerate(self.orders, 1):
+            rows = grams.select(_last("gram", order).alias("gram")).distinct().crossJoin(F.broadcast(self.languages))
+            rows = rows.withColumns({"context": F.shiftrightunsigned("gram", 16), "suffix": _last("gram", order - 1)})
+            rows = rows.join(counts, ["lang", "gram"], "left").join(totals, ["lang", "context"], "left")
+            rows = rows.join(below, ["lang", "suffix"], "left") if below else rows.withColumn("below", F.lit(self.floor))
+            own = F.coalesce(F.greatest(F.col("n") - DISCOUNT, F.lit(0.0)) / F.col("total"), F.lit(0.0))
+            found = rows.select("lang", "gram", (own + F.coalesce(DISCOUNT * F.col("kinds") / F.col("total"), F.lit(1.0)) * F.col("below")).alias("p"))
+            below = found.select("lang", F.col("gram").alias("suffix"), F.col("p").alias("below"))
+        return found
+
+    def cross_entropy(self, texts: DataFrame) -> DataFrame:
+        """Nats per character by ``digest`` of the text: an array of ``entropy`` and ``lang``.
+
+        Texts without a letter are left out.
+        """
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for digest, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                    if any(map(str.isalpha, text)):
+                        grams, uses = np.unique(_grams([text])[0], return_counts=True)
+                        yield pa.RecordBatch.from_arrays([pa.array([digest] * len(grams), pa.string()), pa.array(grams.view(np.int64)), pa.array(uses)], ["digest", "gram", "uses"])
+
+        rows = texts.select(F.md5("text").alias("digest"), "text").where("text IS NOT NULL").dropDuplicates(["digest"])
+        windows = checkpointed(rows.mapInArrow(count, "digest string, gram bigint, uses bigint"))
+        by_language = windows.join(self.probabilities(windows), "gram").groupBy("digest", "lang")
+        entropy = by_language.agg((-F.sum(F.col("uses") * F.log("p")) / F.sum("uses")).alias("entropy"))
+        return entropy.groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("entropy", "lang"))).alias("found"))
+
+    def identify(self, docs: DataFrame, name: str, text: str) -> DataFrame:
+        """The rows with the best language and its probability."""
+        digest = name + "_digest"
+        found = self.cross_entropy(docs.select(F.col(text).cast("string").alias("text")))
+        likely = F.transform("found", lambda x: F.exp(-self.sharpness * (x["entropy"] - F.col("found")[0]["entropy"])))
+        score = 1 / F.aggregate(likely, F.lit(0.0), lambda total, x: total + x)
+        found = found.select(F.col("digest").alias(digest), F.struct(F.col("found")[0]["lang"].alias("lang_pred"), score.alias("score")).alias(name))
+        none = F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+        rows = docs.withColumn(digest, F.md5(F.col(text).cast("string"))).join(found, digest, "left")
+        return rows.select(*(docs[c] for c in docs.columns), F.coalesce(name, none).alias(name))
+
+
+def learn_languages(labelled: DataFrame, text: str = "text", language: str = "lang", most_grams: int = 2_000_000, calibration: int = 2_000) -> LanguageModels | LanguageTables | None:
     """Models of every language in ``labelled``; None if it has none.
 
-    All texts are counted.  If there are more than ``most_grams`` distinct
-    windows, those below the lowest sufficient count (a power of two) are
-    left to the lower orders, which bounds the model.  ``calibration`` texts
-    scale the confidence.
+    All texts are counted.  Models of more than ``most_grams`` distinct windows
+    are kept as tables.  ``calibration`` texts scale the confidence.
     """
     rows = labelled.select(F.col(language).alias("lang"), F.col(text).cast("string").alias("text")).dropna()
 
@@ -161,23 +229,31 @@ def learn_languages(labelled: DataFrame, text: str = "text", language: str = "la
 
     counted = rows.mapInArrow(count, "lang string, gram bigint, uses bigint").groupBy("lang", "gram").agg(F.sum("uses").alias("uses"))
     counted = counted.persist()
-    sizes = {r.level: r.n for r in counted.groupBy(F.floor(F.log2("uses")).alias("level")).agg(F.count("*").alias("n")).collect()}
-    level = min(lv for lv in range(65) if sum(n for other, n in sizes.items() if other >= lv) <= most_grams)
-    kept = counted.where(F.col("uses") >= F.lit(2**level)).toArrow()
+    sample = rows.limit(calibration).select("lang", F.substring("text", 1, 2000).alias("text"))
+    if counted.count() > most_grams:
+        models = LanguageTables(counted)
+        sample = checkpointed(sample)
+        scored = sample.withColumn("digest", F.md5("text")).join(models.cross_entropy(sample), "digest")
+        scored = scored.select("lang", F.sort_array(F.transform("found", lambda x: F.struct(x["lang"], x["entropy"]))).alias("found")).collect()
+        entropy = np.array([[x.entropy for x in row.found] for row in scored])
+        truth = np.array([[x.lang for x in row.found].index(row.lang) for row in scored], int)
+    else:
+        kept = counted.toArrow()
+        if not kept.num_rows:
+            return None
+        languages, index = np.unique(np.array(kept["lang"].to_pylist()), return_inverse=True)
+        models = estimate(languages.tolist(), index, kept["gram"].to_numpy().view(np.uint64), kept["uses"].to_numpy())
+        texts = sample.toArrow()
+        entropy = models.cross_entropy(texts["text"].to_pylist())
+        truth = np.searchsorted(languages, np.array(texts["lang"].to_pylist()))
     counted.unpersist()
-    if not kept.num_rows:
-        return None
-    languages, index = np.unique(np.array(kept["lang"].to_pylist()), return_inverse=True)
-    models = estimate(languages.tolist(), index, kept["gram"].to_numpy().view(np.uint64), kept["uses"].to_numpy())
-    sample = rows.limit(calibration).select("lang", F.substring("text", 1, 2000).alias("text")).toArrow()
-    entropy = models.cross_entropy(sample["text"].to_pylist())
-    truth = np.searchsorted(languages, np.array(sample["lang"].to_pylist()))
 
     def fit(sharpness: float) -> float:
         gap = sharpness * (entropy - entropy.min(1, keepdims=True))
         return float(np.mean(gap[np.arange(len(truth)), truth] + np.log(np.exp(-gap).sum(1))))
 
-    models.sharpness = min((2.0**i for i in range(7)), key=fit)
+    if len(truth):
+        models.sharpness = min((2.0**i for i in range(7)), key=fit)
     return models
 
 
@@ -206,3 +282,10 @@ def identify(models: LanguageModels | None, docs: DataFrame, text: str = "text")
             yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.concatenate(scores))], ["lang_pred", "score"])
 
     return run.asNondeterministic()(F.col(text).cast("string"))
+
+
+def with_language(models: LanguageModels | LanguageTables | None, docs: DataFrame, name: str, text: str = "text") -> DataFrame:
+    """The rows with a new column ``name``, as ``identify`` gives it, from models of any size."""
+    if isinstance(models, LanguageTables):
+        return models.identify(docs, name, text)
+    return docs.withColumn(name, identify(models, docs, text))

@@ -93,7 +93,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents")
     held_out = F.crc32(F.encode(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "UTF-8")) % 5 == 0
     models = language.learn_languages(docs.where(~held_out))
-    rows = docs.select("doc_id", held_out.alias("held_out"), language.identify(models, docs).alias("found"))
+    rows = language.with_language(models, docs.select("doc_id", "text", held_out.alias("held_out")), "found")
     return rows.select("doc_id", "held_out", "found.*")
 
 

@@ -199,6 +199,17 @@ def test_license_notices():
     assert [f["license"] for f in licenses.find_licenses(mit)] == ["MIT"]
 
 
+def test_large_language_models_keep_rare_languages(spark):
+    kinds = {"aa": ["kata", "lovo", "mishi"], "bb": ["wert", "quorp", "zynd"], "cc": ["жук", "ёлка", "мир"]}
+    rows = [(i, lang, " ".join(random.Random(i).choices(kinds[lang], k=9))) for i in range(60) for lang in kinds if lang != "cc" or i % 20 == 0]
+    docs = spark.createDataFrame([*rows, (0, None, None), (0, None, "12 !"), (1, None, "kata wert new")], "i int, lang string, text string")
+    small, large = (language.learn_languages(docs, most_grams=n) for n in (2_000_000, 20))
+    assert isinstance(large, language.LanguageTables) and large.sharpness == small.sharpness
+    expected, found = (sorted(map(str, language.with_language(m, docs, "f").selectExpr("i", "lang", "text", "f.lang_pred", "round(f.score, 3)").collect())) for m in (small, large))
+    assert found == expected and len(found) == len(rows) + 3
+    assert all(r.f.lang_pred == r.lang for r in language.with_language(large, docs.where("lang = 'cc'"), "f").collect())
+
+
 @pytest.mark.parametrize(
     "text",
     [
