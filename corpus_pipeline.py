@@ -44,11 +44,17 @@ def documents_of_known_language(spark: SparkSession, docs: DataFrame, sf_dir: st
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near copies.
 
-    Rows that repeat an id count as one document.  Documents without an id stay.
+    Rows are told apart by a number of their own, so different texts under one
+    id all stay, and copies without an id go like others.
     """
-    groups = similar.near_duplicates(docs, length=SHINGLE_WORDS, percent=NEAR_PERCENT)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id IS NULL"))
+    row = _new_name(docs)
+    path = work_path(spark, "numbered_documents")
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(path)  # read again, rows keep their numbers
+    numbered = spark.read.parquet(path)
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.col(row).alias("row"))
+    groups = similar.near_duplicates(numbered.select(key.alias("key"), "text"), "key", length=SHINGLE_WORDS, percent=NEAR_PERCENT)
+    first = groups.where("key.row = component_id.row").select(F.col("key.row").alias(row))
+    return numbered.join(first, row, "left_semi").drop(row)
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -76,6 +76,14 @@ def test_pipeline_drops_a_copy_with_a_fifth_more(spark, small_dir):
     assert sorted(r.doc_id for r in corpus_pipeline.distinct_documents(spark, docs, small_dir).collect()) == [1, 3]
 
 
+def test_pipeline_tells_rows_with_one_id_apart(spark, small_dir):
+    a, b, c = (words(80, seed) for seed in (1, 2, 3))
+    docs = spark.createDataFrame([(7, a), (7, b), (7, b), (None, b), (None, c), (None, c), (5, a)], "doc_id long, text string")
+    kept = corpus_pipeline.distinct_documents(spark, docs, small_dir)
+    assert kept.columns == docs.columns
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [(5, a), (7, b), (None, c)]))
+
+
 def test_near_duplicates_of_no_documents(docs):
     assert similar.near_duplicates(docs.limit(0)).count() == 0
 
