@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from klimspark.llm import bpe, decontaminate, html_text, language, licenses, quality_model, quality_rules, similar, token_store, web_archive
+from klimspark.llm import bpe, decontaminate, html_text, language, licenses, merkle, quality_model, quality_rules, similar, token_store, web_archive
 from klimspark.llm.tasks import checkpointed
 from klimspark.session import work_path
 
@@ -105,3 +105,23 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The license notices and texts in every document."""
     return licenses.scan_licenses(table(spark, data_dir, "documents"))
+
+
+def proved_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proof of every document in a manifest of the corpus, checked on a copy.
+
+    In the copy, half of the documents have lost their line feeds; those that
+    had any no longer lead to the manifest's root.
+    """
+    columns = ["doc_id", "source", "lang", "n_chars"]
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    copy = F.when(changed, merkle.row_digest([*columns, F.translate("text", "\n", "")]))
+    path = work_path(spark, "manifest")
+    digest = merkle.row_digest([*columns, "text"])
+    merkle.write_manifest(table(spark, data_dir, "documents"), path, "doc_id", "source", digest, kept=[copy.alias("copy")])
+    rows = merkle.read_proofs(spark, path)
+    rows = rows.withColumn("folded_root", merkle.fold(F.coalesce("kept.copy", "leaf"), F.col("proof")))
+    return rows.select(
+        F.col("key").alias("doc_id"), "leaf", "subroot", "root", merkle.proof_digest(F.col("proof")).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
