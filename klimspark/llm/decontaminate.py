@@ -122,5 +122,5 @@ def benchmark_overlap(
         .select(
             F.col("key").alias(key), "n_words", F.coalesce("n_hit", F.lit(0)).cast("bigint").alias("n_hit"),
             F.coalesce("items", F.array().cast("array<string>")).alias("items"),
-        )
+        )
     )

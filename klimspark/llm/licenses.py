@@ -96,7 +96,7 @@ NAMES = {
     "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD License", "0BSD License"], "Zlib": ["zlib License"], "Unlicense": ["The Unlicense"],
     "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License", "BSD-2-Clause License"],
     "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License", "BSD-3-Clause License"],
-}
+}
 #: Names that a version follows.
 VERSIONED = {
     "Apache": (["Apache License", "Apache Software License"], ["1.1", "2.0"]), "BSL": (["Boost Software License"], ["1.0"]),
@@ -104,7 +104,7 @@ VERSIONED = {
     "OFL": (["SIL Open Font License", "Open Font License"], ["1.1"]), "Artistic": (["Artistic License"], ["1.0", "2.0"]), "CC0": (["CC0"], ["1.0"]),
     "GPL": (["GNU General Public License", "GNU GPL", "GPL"], ["2.0", "3.0"]), "AGPL": (["GNU Affero General Public License", "GNU AGPL", "AGPL"], ["3.0"]),
     "LGPL": (["GNU Lesser General Public License", "GNU Library General Public License", "GNU LGPL", "LGPL"], ["2.0", "2.1", "3.0"]),
-}
+}
 _CC = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives"}
 _CC |= {"BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
 _LATER = ["or later", "or any later version", "or (at your option) any later version"]

@@ -12,7 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from klimspark.llm import bpe, decontaminate, html_text, language, licenses, merkle, quality_model, quality_rules, similar, token_store, web_archive
+from klimspark.llm import (
+    bpe, decontaminate, html_text, language, licenses, merkle, phrases, quality_model, quality_rules, similar, token_store, web_archive,
+)
 from klimspark.llm.tasks import checkpointed
 from klimspark.session import work_path
 
@@ -36,7 +38,7 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    )
 
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +54,7 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
-    )
+    )
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,4 +126,9 @@ def proved_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(
         F.col("key").alias("doc_id"), "leaf", "subroot", "root", merkle.proof_digest(F.col("proof")).alias("proof_sha256"),
         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
-    )
+    )
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of every language whose words belong together."""
+    return phrases.collocations(table(spark, data_dir, "documents")).withColumn("rank", F.col("rank").cast("bigint"))

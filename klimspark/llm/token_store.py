@@ -46,7 +46,7 @@ def _train(samples: list[bytes], size: int) -> bytes:
 def write_tokens(
     docs: DataFrame, path: str, vocabulary: str, end_id: int,
     key: str = "doc_id", text: str = "text", sample_docs: int = 500, dictionary_bytes: int = 65_536,
-) -> None:
+) -> None:
     """Encode every document, append ``end_id`` and write a new store at ``path``.
 
     The dictionary is trained on ``sample_docs`` documents; it affects size
@@ -81,7 +81,7 @@ def write_tokens(
                 row = {
                     "part": part, "block": block, "first_token": first, "doc_ids": batch.column(0).slice(at, len(texts)).to_pylist(),
                     "tokens": counts, "offsets": offsets, "payload": b"".join(frames), "dictionary": digest,
-                }
+                }
                 yield pa.RecordBatch.from_pylist([row], schema=_ARROW_BLOCK)
                 at, block, first = at + len(texts), block + 1, first + sum(counts)
 

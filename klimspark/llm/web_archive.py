@@ -53,7 +53,7 @@ def write_archive(pages: DataFrame, path: str, date: str, key: str = "page_id",
         field("Content-Type", F.lit("text/html")),
         field("Content-Length", F.when(revisit, 0).otherwise(F.col("size")).cast("string")),
         F.lit(_END),
-    )
+    )
     records = rows.select("id", "url", "digest").join(firsts, "digest").select(header.alias("header"))
     records.write.option("compression", "zstd").parquet(f"{path}/records")
 
@@ -85,4 +85,4 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         page("WARC-Record-ID").alias("page_id"), field("WARC-Target-URI").alias("url"), field("WARC-Type").alias("record_type"),
         page("WARC-Refers-To").alias("refers_to"), "payload_digest", "payload_bytes", "payload",
         F.concat(F.encode("header", "UTF-8"), block, F.encode(F.lit(_END * 2), "UTF-8")).alias("record"),
-    )
+    )
