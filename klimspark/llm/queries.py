@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from klimspark.llm import (
-    bpe, decontaminate, html_text, language, licenses, merkle, phrases, quality_model, quality_rules, similar, token_store, web_archive,
+    bpe, decontaminate, html_text, language, licenses, merkle, neighbours, phrases, quality_model, quality_rules, similar, token_store, web_archive,
 )
 from klimspark.llm.tasks import checkpointed
 from klimspark.session import work_path
@@ -132,3 +132,9 @@ def proved_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phrases of every language whose words belong together."""
     return phrases.collocations(table(spark, data_dir, "documents")).withColumn("rank", F.col("rank").cast("bigint"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors nearest to every fiftieth one, among all others."""
+    vectors = table(spark, data_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0))
