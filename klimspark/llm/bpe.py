@@ -32,11 +32,17 @@ from klimspark.llm.tasks import groups_by_size, list_array
 
 #: Characters read at a time, and the longest word that is merged whole.
 PIECE_CHARS, WORD_CHARS = 1 << 20, 4096
-#: Words remembered per Python worker.
-REMEMBERED = 400_000
+#: Words remembered per Python worker since the last clear-out; older ones stay as long as they are used.
+REMEMBERED = 300_000
 _CONTROL_SPACE = re.compile("[\x1c-\x1f]")
 _SPACES = re.compile("[\t-\r \x85\xa0  -     　]+")
 _WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
+_LOOSE_SPACE = re.compile(r" \s|\s ")
+
+#: A run of Latin letters and the marks after it, which every vocabulary here encodes apart.
+_MARKED = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!),.:;?]{1,2})")
+#: How byte-level vocabularies write a space.
+_SPACE = "\u0120"
 
 
 def sufficient_lookahead(merges: Iterable[tuple[str, str]]) -> int:
@@ -82,6 +88,10 @@ class Encoder:
         merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["model"]["merges"]]
         self.lookahead = sufficient_lookahead(merges)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.marks: dict[str, bytes] = {}
+        self.opens = np.zeros(self.library.get_vocab_size(), bool)
+        self.opens[[number for token, number in model["model"]["vocab"].items() if token[0] == _SPACE]] = True
 
     def encode(self, text: str | None) -> np.ndarray:
         """All ids of a text; null is an empty text."""
@@ -107,24 +117,62 @@ class Encoder:
         return gap.start() if gap else len(text)
 
     def _piece(self, text: str) -> bytes:
+        first = b""
         if self.drops_space:
             words = _SPACES.split(text) if _CONTROL_SPACE.search(text) else text.split()
-        else:
-            first, *rest = _WORD_GAP.split(text)
-            words = [first, *(" " + word for word in rest)]
-        known = self.known
-        try:
-            return b"".join([known[word] for word in words])
-        except KeyError:
-            pass
-        if len(known) > REMEMBERED:
-            known.clear()
-        new = [word for word in dict.fromkeys(words) if word not in known]
+        else:  # all words but the first begin with the space before them
+            loose = text[:1] == " " or text[-1:] == " " or _LOOSE_SPACE.search(text)
+            start, *words = _WORD_GAP.split(text) if loose else text.split(" ")
+            first = self._ids([start])[0]
+        if len(self.known) > REMEMBERED:
+            self.known, self.older = {}, self.known
+        found = list(map(self.known.get, words))
+        if None in found:
+            long = self._learn({word for word, ids in zip(words, found, strict=True) if ids is None})
+            found = list(map((self.known | long if long else self.known).get, words))
+        return first + b"".join(found)
+
+    def _learn(self, words: set[str]) -> dict[str, bytes]:
+        """Remember the ids of new words, but return those of long ones."""
+        space = "" if self.drops_space else " "
+        marked = {word: found.groups() for word in words if (found := _MARKED.fullmatch(word))}
+        whole = (words - marked.keys()) | {run for run, _ in marked.values()}
+        self.known.update({word: self.older[word] for word in whole if word in self.older})
+        new = [word for word in whole if word not in self.known]
         short = [word for word in new if len(word) <= WORD_CHARS]
-        for word, found in zip(short, self.library.encode_batch_fast(short, add_special_tokens=False), strict=True):
-            known[word] = np.array(found.ids, np.uint32).tobytes()
-        long = {word: b"".join(self._long_word(word)) for word in new if len(word) > WORD_CHARS}
-        return b"".join([known[word] if word in known else long[word] for word in words])
+        self.known.update(zip(short, self._ids([space + word for word in short]), strict=True))
+        long = {word: b"".join(self._long_word(space + word)) for word in new if len(word) > WORD_CHARS}
+        for word, (run, mark) in marked.items():
+            if mark not in self.marks:
+                self.marks[mark] = self._ids([mark])[0]
+            (long if run in long else self.known)[word] = (long if run in long else self.known)[run] + self.marks[mark]
+        return long
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        """The ids of each word.
+
+        The library reads them as one text.  A vocabulary that keeps spaces has
+        tokens that begin with one, and so begin a word; for others, a
+        special token stands between words.  Words that hold either are read
+        alone.
+        """
+        odd = [word for word in words if word.find(" ", 1) > 0 or "<" in word] if len(words) > 1 else []
+        if odd:
+            found = dict(zip(odd, [self._ids([word])[0] for word in odd], strict=True))
+            plain = [word for word in words if word not in found]
+            found.update(zip(plain, self._ids(plain), strict=True))
+            return [found[word] for word in words]
+        between = self.special[0] if self.drops_space else ""
+        ids = np.array(self.library.encode_batch_fast([between.join(words)], add_special_tokens=False)[0].ids, np.uint32)
+        if len(words) < 2:
+            return [ids.tobytes()] * len(words)
+        if self.drops_space:
+            edges = np.flatnonzero(ids == self.library.token_to_id(between))
+            ids, edges = np.delete(ids, edges), edges - np.arange(len(edges))
+        else:
+            edges = np.flatnonzero(self.opens[ids])[1:]
+        data, edges = ids.tobytes(), (4 * edges).tolist()
+        return [data[begin:end] for begin, end in zip([0, *edges], [*edges, len(data)], strict=True)]
 
     def _long_word(self, word: str) -> Iterator[bytes]:
         """Emit the tokens of a word window by window as they become certain."""
