@@ -143,7 +143,7 @@ def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
     """Vectors that have a direction: ``key`` and ``vector``."""
     values = F.col(vector)
     sound = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(values, lambda x: x != 0)
-    return rows.select(F.col(key).cast("bigint").alias("key"), values.alias("vector")).where(F.coalesce(sound, F.lit(False)))
+    return rows.select(F.col(key).cast("bigint").alias("key"), values.alias("vector")).where(F.coalesce(sound, F.lit(False)) & F.col("key").isNotNull())
 
 
 def _best(found: DataFrame, neighbours: int) -> DataFrame:
@@ -193,7 +193,7 @@ def nearest(
     is no neighbour of it.  Equal scores rank by id.  Queries that repeat an id
     are answered once; rows that repeat one may each be found.  Vectors that
     are null or zero, or hold a null or non-finite component, take no part,
-    nor do those of another length than most.
+    nor do those without an id or of another length than most.
 
     The codes are fitted to ``sample_rows`` rows, chosen by a hash of their
     id; all rows are searched.  About a share ``missed`` of the true neighbours

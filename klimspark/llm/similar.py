@@ -13,8 +13,8 @@ tiles, and sets that share fewer with all others drop out.  Pairs that meet in a
 differing bits each prove a differing shingle, and then by intersecting the
 sorted shingle arrays.
 
-Inside a tile, sets are first paired with a few centres only.  Once those links
-are followed, only sets of different groups are compared, in squares of bounded
+Inside a tile, sets are first paired with one centre, then those still in
+different groups with a few more.  Once these links are followed, only sets of different groups are compared, in squares of bounded
 size, and a square returns the likely pairs alone.  So a large group of copies
 never yields all its pairs.
 """
@@ -35,8 +35,9 @@ from klimspark.llm.words import NOT_SPACE, Words, mix
 
 _BAND = 1.2
 _LEAST = 32
-#: Sets of a tile with which all its others are paired.
-_CENTRES = 6
+#: Seeds that each choose a set of a tile, with which all its others are paired; the second round pairs only
+#: sets that the first has left in different groups.
+_CENTRES = ((0,), (1, 2, 3, 4, 5))
 #: Sets of a tile that are compared in one square.
 _SQUARE = 2000
 
@@ -253,15 +254,20 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
 
     differ = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
     both = F.col("n_a") + F.col("n_b")
-    centres = F.array_distinct(F.array(*(F.min_by("set", F.xxhash64("set", F.lit(i))) for i in range(_CENTRES))))
-    stars = members.join(members.groupBy("tile").agg(centres.alias("centres")), "tile").select("set", "centres").distinct()
-    stars = stars.select(F.col("set").alias("b"), F.explode("centres").alias("a")).where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    for side in "ab":
-        stars = stars.join(bits.select(F.col("set").alias(side), F.col("bits").alias(f"bits_{side}"), F.col("n").alias(f"n_{side}")), side)
-    # shared <= (both - differ) / 2 and union = both - shared
-    links = linked(checkpointed(stars.where((100 + percent) * (both - differ) >= 2 * percent * both).select("a", "b")))
-    roots = _connected(links).withColumnRenamed("node", "set")
-    grouped = checkpointed(members.join(roots, "set", "left").select("tile", "set", F.coalesce("root", "set").alias("root")))
+    links = None
+    grouped = members.withColumn("root", F.col("set"))
+    for seeds in _CENTRES:
+        centres = F.array_distinct(F.array(*(F.min_by(F.struct("set", "root"), F.xxhash64("set", F.lit(i))) for i in seeds)))
+        mixed = grouped.groupBy("tile").agg(centres.alias("centres"), F.min("root").alias("x"), F.max("root").alias("y")).where("x < y")
+        stars = grouped.join(mixed.select("tile", "centres"), "tile").select("set", "root", F.explode("centres").alias("centre")).where("root <> centre.root")
+        stars = stars.select(F.least("set", "centre.set").alias("a"), F.greatest("set", "centre.set").alias("b")).distinct()
+        for side in "ab":
+            stars = stars.join(bits.select(F.col("set").alias(side), F.col("bits").alias(f"bits_{side}"), F.col("n").alias(f"n_{side}")), side)
+        # shared <= (both - differ) / 2 and union = both - shared
+        found_links = linked(checkpointed(stars.where((100 + percent) * (both - differ) >= 2 * percent * both).select("a", "b")))
+        links = found_links if links is None else links.unionByName(found_links)
+        roots = _connected(links).withColumnRenamed("node", "set")
+        grouped = checkpointed(members.join(roots, "set", "left").select("tile", "set", F.coalesce("root", "set").alias("root")))
     mixed = grouped.groupBy("tile").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.count("*").alias("size")).where("x < y")
     across = linked(checkpointed(_across(grouped.join(mixed.select("tile", "size"), "tile").join(bits, "set"), percent)))
     roots = _connected(links.unionByName(across)).withColumnRenamed("node", "set")

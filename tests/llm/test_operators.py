@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from klimspark.llm import bpe, decontaminate, html_text, language, licenses, quality_model, quality_rules, similar, token_store, web_archive
+from klimspark.llm import bpe, decontaminate, html_text, language, licenses, quality_model, quality_rules, similar, stages, token_store, web_archive
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ne", "ru", "é") for b in ("ta", "vo", "shi", "", "da")]
 
@@ -73,17 +73,25 @@ def test_near_duplicates_of_a_given_similarity(spark):
 
 def test_pipeline_drops_a_copy_with_a_fifth_more(spark, small_dir):
     docs = spark.createDataFrame([(1, words(300, 1)), (2, words(300, 1) + " " + words(60, 2)), (3, words(300, 3))], "doc_id long, text string")
-    assert sorted(r.doc_id for r in corpus_pipeline.distinct_documents(spark, docs, small_dir).collect()) == [1, 3]
+    assert sorted(r.doc_id for r in stages.distinct_documents(spark, docs, small_dir).collect()) == [1, 3]
 
 
 def test_pipeline_tells_rows_with_one_id_apart(spark, small_dir):
     a, b, c = (words(80, seed) for seed in (1, 2, 3))
     docs = spark.createDataFrame([(7, a), (7, b), (7, b), (None, b), (None, c), (None, c), (5, a)], "doc_id long, text string")
-    kept = corpus_pipeline.distinct_documents(spark, docs, small_dir)
+    kept = stages.distinct_documents(spark, docs, small_dir)
     assert kept.columns == docs.columns
     assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [(5, a), (7, b), (None, c)]))
 
 
+def test_pipeline_judges_rows_with_one_id_by_their_own_text(spark, small_dir):
+    passage = spark.read.parquet(f"{small_dir}/benchmark.parquet").where("length(text) > 200").first().text
+    hit = words(30, 1) + " " + passage + " " + words(30, 2)
+    docs = spark.createDataFrame([(1, hit), (1, words(40, 3)), (None, hit), (None, words(40, 4)), (None, None), (2, words(40, 5))], "doc_id long, text string")
+    kept = stages.clean_documents(spark, docs, small_dir)
+    assert sorted(str(r.text) for r in kept.collect()) == sorted([words(40, 3), words(40, 4), "None", words(40, 5)])
+
+
 def test_near_duplicates_of_no_documents(docs):
     assert similar.near_duplicates(docs.limit(0)).count() == 0
 
