@@ -1,83 +1,23 @@
 """A training corpus from raw documents, in five stages.
 
-Poor and toxic documents go first, then those whose language is unclear.  One
-document of each group of near copies stays, documents with passages of the
-benchmark are dropped, and the rest is encoded.  Each stage's rows are written
-and read again before the next one starts, so a lost executor repeats one
-stage at most.
+Each stage's rows are written and read again before the next one starts, so a
+lost executor repeats one stage at most.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from klimspark.llm import bpe, decontaminate, language, quality_model, similar
-from klimspark.llm.queries import SELECTED, table, tokenizer_file
+from klimspark.llm import stages
+from klimspark.llm.queries import table
 from klimspark.session import work_path
 
-#: Documents whose language is less certain are dropped.
-LEAST_CERTAIN = 0.5
-#: Near copies share this percentage of their shingles of so many words.
-SHINGLE_WORDS, NEAR_PERCENT = 5, 80
-
-
-def _new_name(docs: DataFrame) -> str:
-    """A name that no column has."""
-    return "_found" + "_" * max(map(len, docs.columns))
-
-
-def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose best grade is likely enough; empty texts go."""
-    model = quality_model.fit_quality(docs, quality_model.graded(table(spark, sf_dir, "labels")), top=2)
-    name = _new_name(docs)
-    return docs.withColumn(name, quality_model.quality(model, docs)).where(F.col(name)["best_probability"] >= SELECTED).drop(name)
-
-
-def documents_of_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language the models tell with confidence."""
-    name = _new_name(docs)
-    found = language.with_language(language.learn_languages(docs), docs, name)
-    return found.where(F.col(name)["score"] >= LEAST_CERTAIN).drop(name)
-
-
-def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies.
-
-    Rows are told apart by a number of their own, so different texts under one
-    id all stay, and copies without an id go like others.
-    """
-    row = _new_name(docs)
-    path = work_path(spark, "numbered_documents")
-    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(path)  # read again, rows keep their numbers
-    numbered = spark.read.parquet(path)
-    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.col(row).alias("row"))
-    groups = similar.near_duplicates(numbered.select(key.alias("key"), "text"), "key", length=SHINGLE_WORDS, percent=NEAR_PERCENT)
-    first = groups.where("key.row = component_id.row").select(F.col("key.row").alias(row))
-    return numbered.join(first, row, "left_semi").drop(row)
-
-
-def clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a passage of the benchmark.
-
-    Documents without an id can't be told apart: they stay if all are clean.
-    """
-    found = decontaminate.benchmark_overlap(docs, table(spark, sf_dir, "benchmark"))
-    hit = found.where("n_hit > 0").select(F.col("doc_id").alias("hit_id")).distinct()
-    return docs.join(hit, docs["doc_id"].eqNullSafe(hit["hit_id"]), "left_anti")
-
-
-def encoded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, and the text that a model reads from them."""
-    return bpe.encode_and_decode(docs, tokenizer_file("word_bpe_49k.json"))
-
-
 STAGES = [
-    ("quality classifier", good_documents),
-    ("language identification", documents_of_known_language),
-    ("near duplicates", distinct_documents),
-    ("benchmark decontamination", clean_documents),
-    ("encoding", encoded_documents),
+    ("quality classifier", stages.good_documents),
+    ("language identification", stages.documents_of_known_language),
+    ("near duplicates", stages.distinct_documents),
+    ("benchmark decontamination", stages.clean_documents),
+    ("encoding", stages.encoded_documents),
 ]
 
 
