@@ -32,6 +32,8 @@ from klimspark.llm.words import Words, mix, shingle_hashes
 LONGEST, SHARDS = 4, 6
 #: Salted parts in which a language's phrases are ranked before the best meet.
 _RANKED_PARTS = 64
+#: Characters whose phrases are hashed at once; a longer text is hashed alone.
+_GROUP_CHARS = 500_000
 _CODES = np.arange(256)
 _ENDS = np.isin(_CODES, [*b".,;:!?", *range(0x0A, 0x0E)])
 _WORD = ~(_ENDS | np.isin(_CODES, [0x20, 0x09]))
@@ -66,7 +68,7 @@ def _frequent(rows: DataFrame, support: int, lengths: range, pairs=None) -> Data
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at, salts, langs = 0, batch.column(1).to_numpy(), batch.column(2).to_numpy()
-            for texts in groups_by_size(batch.column(0).to_pylist()):
+            for texts in groups_by_size(batch.column(0).to_pylist(), _GROUP_CHARS):
                 here = slice(at, at + len(texts))
                 local = _Phrases(texts, salts[here])
                 lang = langs[here].view(np.uint64)[np.repeat(np.arange(len(texts)), np.diff(local.words.first))]
@@ -110,7 +112,7 @@ def frequent_phrases(docs: DataFrame, support: int, text: str = "text", lang: st
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at, salts, names = 0, batch.column(1).to_numpy(), batch.column(2).to_pylist()
-            for texts in groups_by_size(batch.column(0).to_pylist()):
+            for texts in groups_by_size(batch.column(0).to_pylist(), _GROUP_CHARS):
                 found = _Phrases(texts, salts[at : at + len(texts)])
                 langs, phrases, sizes, uses = names[at : at + len(texts)], [""] * len(texts), [0] * len(texts), np.diff(found.words.first).tolist()
                 for length in range(1, LONGEST + 1):
