@@ -6,18 +6,18 @@ Phrases that occur often enough are found in three passes over the texts.
    phrase that reaches the support in the whole corpus reaches the
    proportionally lower one in at least one shard, so each shard is mined
    completely at that support.  First come words and pairs.
-2. Longer phrases follow, if all pairs in them are frequent in their shard.
+2. Longer phrases follow, if all pairs in them are frequent in some shard.
 3. Phrases frequent in any shard are candidates, and all candidates are
    counted exactly over the whole corpus.
 
-Counting happens on 64-bit hashes until the last pass, which counts texts.
-Which hashes are frequent travels as a bitmap of fixed size: a full one lets
-more phrases through to be counted, but never loses any.
+Phrases are counted by a 61-bit hash, and a last pass spells out the frequent
+ones.  Which hashes are frequent travels as a bitmap of fixed size: a full one
+lets more phrases through to be counted, but never loses any.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from klimspark.llm.tasks import broadcast_value, checkpointed, groups_by_size, in_filter, membership_filter
+from klimspark.llm.tasks import broadcast_value, checkpointed, groups_by_size, in_filter, list_array, membership_filter
 from klimspark.llm.words import Words, mix, shingle_hashes
 
 #: Words of the longest phrase, and shards that are mined on their own.
@@ -34,103 +34,149 @@ LONGEST, SHARDS = 4, 6
 _RANKED_PARTS = 64
 #: Characters whose phrases are hashed at once; a longer text is hashed alone.
 _GROUP_CHARS = 500_000
+#: Phrases that a task counts before it passes the counts on.
+_PACKED = 4_000_000
+#: A shard's number takes the upper bits of a hash.
+_SHARD_BITS, _SHARD_AT = np.uint64(3), np.uint64(61)
 _CODES = np.arange(256)
 _ENDS = np.isin(_CODES, [*b".,;:!?", *range(0x0A, 0x0E)])
 _WORD = ~(_ENDS | np.isin(_CODES, [0x20, 0x09]))
 
 
 class _Phrases:
-    """The phrases of a group of texts as hashes salted by text."""
+    """The phrases of a group of texts as 61-bit hashes, which tell languages apart."""
 
-    def __init__(self, texts: list[str | None], salts: np.ndarray) -> None:
+    def __init__(self, texts: list[str | None], langs: np.ndarray) -> None:
         self.words = Words(texts, _WORD, lower=True)
-        text = np.repeat(np.arange(len(texts)), np.diff(self.words.first))
-        self.piece = np.cumsum(_ENDS[self.words.data])[self.words.starts] + text if len(text) else text
-        self.salt = salts.view(np.uint64)[text]
+        self.text = np.repeat(np.arange(len(texts)), np.diff(self.words.first))
+        self.piece = np.cumsum(_ENDS[self.words.data])[self.words.starts] + self.text if len(self.text) else self.text
+        self.lang = langs.view(np.uint64)[self.text]
 
     def hashes(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """Hash and first word of every run of ``length`` words within one piece."""
         found = shingle_hashes(self.words.hashes, length)
         at = np.flatnonzero(self.piece[: len(found)] == self.piece[length - 1 :]) if len(found) else np.zeros(0, np.int64)
-        return mix(found[at] + self.salt[at]), at
+        return mix(found[at] + self.lang[at]) >> _SHARD_BITS, at
 
-    def text(self, at: int, length: int) -> str:
+    def as_text(self, at: int, length: int) -> str:
         return " ".join([self.words.word(i) for i in range(at, at + length)])
 
 
-def _frequent(rows: DataFrame, support: int, lengths: range, pairs=None) -> DataFrame:
-    """Phrases with at least ``support`` uses in one shard: ``local`` and ``phrase`` hash.
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Phrases, np.ndarray]]:
+    """Groups of texts, with each text's value in the third column."""
+    for batch in batches:
+        at, langs, third = 0, batch.column(1).to_numpy(), batch.column(2).to_numpy(zero_copy_only=False)
+        for texts in groups_by_size(batch.column(0).to_pylist(), _GROUP_CHARS):
+            here = slice(at, at + len(texts))
+            yield _Phrases(texts, langs[here]), third[here]
+            at += len(texts)
 
-    The first hash tells shards apart, the second doesn't.  With ``pairs``, a
-    broadcast filter of local hashes, only phrases made of such pairs count.
-    """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at, salts, langs = 0, batch.column(1).to_numpy(), batch.column(2).to_numpy()
-            for texts in groups_by_size(batch.column(0).to_pylist(), _GROUP_CHARS):
-                here = slice(at, at + len(texts))
-                local = _Phrases(texts, salts[here])
-                lang = langs[here].view(np.uint64)[np.repeat(np.arange(len(texts)), np.diff(local.words.first))]
-                at += len(texts)
-                if pairs is not None:
-                    hashes, first = local.hashes(2)
-                    good = np.zeros(len(local.piece) + LONGEST, bool)
-                    good[first[in_filter(pairs.value, hashes)]] = True
-                for length in lengths:
-                    hashes, first = local.hashes(length)
-                    if pairs is not None:
-                        kept = np.logical_and.reduce([good[first + i] for i in range(length - 1)])
-                        hashes, first = hashes[kept], first[kept]
-                    values, where, uses = np.unique(hashes, return_index=True, return_counts=True)
-                    first = first[where]
-                    phrases = mix(shingle_hashes(local.words.hashes, length)[first] + lang[first]) if len(first) else values
-                    yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(phrases.view(np.int64)), pa.array(uses)], ["local", "phrase", "uses"])
-
-    counted = rows.select("text", F.xxhash64("lang", "shard").alias("salt"), F.xxhash64("lang").alias("lang_salt"))
-    found = counted.mapInArrow(count, "local bigint, phrase bigint, uses bigint").groupBy("local")
-    return checkpointed(found.agg(F.sum("uses").alias("uses"), F.any_value("phrase").alias("phrase")).where(F.col("uses") >= support).select("local", "phrase"))
+def _counted(rows: DataFrame, occurrences: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]], support: int) -> DataFrame:
+    """Every hash with at least ``support`` occurrences: ``key`` and ``uses``.
+
+    Tasks send their counts as sorted arrays, a row for each range of
+    hashes.  There are more ranges than tasks, so the counts of a range are fewer than
+    those of a task.
+    """
+    bits = max(8, (4 * rows.rdd.getNumPartitions()).bit_length())
+
+    def packed(parts: list[np.ndarray]) -> pa.RecordBatch:
+        keys, uses = np.unique(np.concatenate(parts), return_counts=True)
+        ranges, starts = np.unique(keys >> np.uint64(64 - bits), return_index=True)
+        columns = [list_array(np.split(c, starts[1:]), t) for c, t in ((keys.view(np.int64), np.int64), (uses, np.int32))]
+        return pa.RecordBatch.from_arrays([pa.array(ranges.astype(np.int32)), *columns], ["part", "keys", "uses"])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, size = [], 0
+        for keys in occurrences(batches):
+            parts.append(keys)
+            size += len(keys)
+            if size > _PACKED:
+                yield packed(parts)
+                parts, size = [], 0
+        if size:
+            yield packed(parts)
+
+    def total(table: pa.Table) -> pa.Table:
+        keys, uses = (table[c].combine_chunks().flatten().to_numpy() for c in ("keys", "uses"))
+        order = np.argsort(keys)
+        keys, starts = np.unique(keys[order], return_index=True)
+        uses = np.add.reduceat(uses[order].astype(np.int64), starts)
+        kept = uses >= support
+        return pa.table({"key": keys[kept], "uses": uses[kept]})
+
+    found = rows.mapInArrow(pack, "part int, keys array<bigint>, uses array<int>")
+    return checkpointed(found.groupBy("part").applyInArrow(total, "key bigint, uses bigint"))
 
 
 def frequent_phrases(docs: DataFrame, support: int, text: str = "text", lang: str = "lang") -> DataFrame:
     """Exact counts of all phrases of up to four words with ``support`` uses in a language.
 
     Columns: ``lang``, ``phrase`` (words joined by a space), ``size`` (its
-    words) and ``uses``; one more row per language with an empty phrase and size 0
-    counts all its words.  Texts are split at punctuation and line ends,
+    words) and ``uses``; one more row per language with an empty phrase and
+    size 0 counts all its words.  Texts are split at punctuation and line ends,
     and A-Z is lower-cased.  A null text is empty, a null language ``und``.
     """
     spark = docs.sparkSession
     rows = docs.select(F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"), F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"))
-    sharded = rows.withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(SHARDS)))
+    dealt = rows.select("text", F.xxhash64("lang"), F.pmod(F.xxhash64("text"), F.lit(SHARDS)).alias("shard"))
+
+    def short(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for found, shards in _groups(batches):
+            for length in (1, 2):
+                keys, first = found.hashes(length)
+                yield keys | shards.astype(np.uint64)[found.text[first]] << _SHARD_AT
+
+    def long(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for found, shards in _groups(batches):
+            keys, first = found.hashes(2)
+            good = np.zeros(len(found.text) + LONGEST, bool)
+            good[first[in_filter(pairs.value, keys)]] = True
+            for length in range(3, LONGEST + 1):
+                keys, first = found.hashes(length)
+                kept = np.logical_and.reduce([good[first + i] for i in range(length - 1)])
+                yield keys[kept] | shards.astype(np.uint64)[found.text[first[kept]]] << _SHARD_AT
+
+    def every(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for found, _ in _groups(batches):
+            for length in range(1, LONGEST + 1):
+                keys, _ = found.hashes(length)
+                yield keys[in_filter(candidates.value, keys)]
+
     local = -(-support // SHARDS)
-    short = _frequent(sharded, local, range(1, 3))
-    pairs = broadcast_value(spark, membership_filter(short, "local"))
-    long = _frequent(sharded, local, range(3, LONGEST + 1), pairs)
-    candidates = broadcast_value(spark, membership_filter(short.union(long), "phrase"))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at, salts, names = 0, batch.column(1).to_numpy(), batch.column(2).to_pylist()
-            for texts in groups_by_size(batch.column(0).to_pylist(), _GROUP_CHARS):
-                found = _Phrases(texts, salts[at : at + len(texts)])
-                langs, phrases, sizes, uses = names[at : at + len(texts)], [""] * len(texts), [0] * len(texts), np.diff(found.words.first).tolist()
-                for length in range(1, LONGEST + 1):
-                    hashes, first = found.hashes(length)
-                    kept = in_filter(candidates.value, hashes)
-                    _, where, number = np.unique(hashes[kept], return_index=True, return_counts=True)
-                    starts = first[kept][where]
-                    owner = np.searchsorted(found.words.first, starts, "right") - 1
-                    langs += [names[at + i] for i in owner.tolist()]
-                    phrases += [found.text(i, length) for i in starts.tolist()]
-                    sizes += [length] * len(starts)
-                    uses += number.tolist()
-                yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(phrases, pa.string()), pa.array(sizes, pa.int32()), pa.array(uses, pa.int64())], ["lang", "phrase", "size", "uses"])
-                at += len(texts)
-
-    counted = rows.select("text", F.xxhash64("lang").alias("salt"), "lang").mapInArrow(count, "lang string, phrase string, size int, uses bigint")
-    total = counted.groupBy("lang", "phrase", "size").agg(F.sum("uses").alias("uses"))
-    return checkpointed(total.where((F.col("uses") >= support) | (F.col("size") == 0)))
+    mined = _counted(dealt, short, local)
+    pairs = broadcast_value(spark, membership_filter(mined, "key"))  # its bits leave out the shard
+    mined = mined.union(_counted(dealt, long, local))
+    candidates = broadcast_value(spark, membership_filter(mined, "key"))
+    counts = _counted(dealt, every, support)
+    frequent = broadcast_value(spark, membership_filter(counts, "key"))
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(0, np.uint64)  # saves repeats; those left are merged below
+        for found, names in _groups(batches):
+            langs, texts, sizes = names.tolist(), [""] * len(names), [0] * len(names)
+            uses, keys = np.diff(found.words.first).tolist(), [np.zeros(len(names), np.uint64)]
+            for length in range(1, LONGEST + 1):
+                every, first = found.hashes(length)
+                kept = in_filter(frequent.value, every)
+                new, where = np.unique(every[kept], return_index=True)
+                unseen = ~np.isin(new, seen, assume_unique=True)
+                keys.append(new[unseen])
+                starts = first[kept][where[unseen]]
+                langs += names[found.text[starts]].tolist()
+                texts += [found.as_text(i, length) for i in starts.tolist()]
+                sizes += [length] * len(starts)
+                uses += [0] * len(starts)
+            keys = np.concatenate(keys)
+            seen = np.union1d(seen, keys) if len(seen) < _PACKED else keys
+            columns = [pa.array(keys.view(np.int64)), pa.array(langs, pa.string()), pa.array(texts, pa.string()), pa.array(sizes, pa.int32()), pa.array(uses, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "lang", "phrase", "size", "words"])
+
+    spelled = rows.select("text", F.xxhash64("lang"), "lang").mapInArrow(spell, "key bigint, lang string, phrase string, size int, words bigint")
+    spelled = checkpointed(spelled.groupBy("key", "lang", "phrase", "size").agg(F.sum("words").alias("words")))
+    phrases = spelled.where("size > 0").join(counts, "key").select("lang", "phrase", "size", "uses")
+    return checkpointed(phrases.union(spelled.where("size = 0").select("lang", "phrase", "size", "words")))
 
 
 def collocations(docs: DataFrame, support: int = 30, best: int = 2000, inside_percent: int = 80, text: str = "text", lang: str = "lang") -> DataFrame:
