@@ -53,7 +53,12 @@ class _Phrases:
         self.lang = langs.view(np.uint64)[self.text]
 
     def hashes(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """Hash and first word of every run of ``length`` words within one piece."""
+        """Hash and first word of every run of ``length`` words within one piece.
+
+        The phrase without words stands for its language and occurs at every word.
+        """
+        if not length:
+            return mix(self.lang) >> _SHARD_BITS, np.arange(len(self.lang))
         found = shingle_hashes(self.words.hashes, length)
         at = np.flatnonzero(self.piece[: len(found)] == self.piece[length - 1 :]) if len(found) else np.zeros(0, np.int64)
         return mix(found[at] + self.lang[at]) >> _SHARD_BITS, at
@@ -72,8 +77,10 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Phrases, np.nd
             at += len(texts)
 
 
-def _counted(rows: DataFrame, occurrences: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]], support: int) -> DataFrame:
-    """Every hash with at least ``support`` occurrences: ``key`` and ``uses``.
+def _counted(rows: DataFrame, occurrences: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray]]], support: int) -> DataFrame:
+    """Every hash with at least ``support`` occurrences: ``key``, ``uses`` and a text ``source`` that has it.
+
+    ``occurrences`` gives arrays of hashes and of their texts' numbers.
 
     Tasks send their counts as sorted arrays, a row for each range of
     hashes.  There are more ranges than tasks, so the counts of a range are fewer than
@@ -81,17 +88,18 @@ def _counted(rows: DataFrame, occurrences: Callable[[Iterator[pa.RecordBatch]],
     """
     bits = max(8, (4 * rows.rdd.getNumPartitions()).bit_length())
 
-    def packed(parts: list[np.ndarray]) -> pa.RecordBatch:
-        keys, uses = np.unique(np.concatenate(parts), return_counts=True)
+    def packed(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        every, sources = (np.concatenate(c) for c in zip(*parts, strict=True))
+        keys, first, uses = np.unique(every, return_index=True, return_counts=True)
         ranges, starts = np.unique(keys >> np.uint64(64 - bits), return_index=True)
-        columns = [list_array(np.split(c, starts[1:]), t) for c, t in ((keys.view(np.int64), np.int64), (uses, np.int32))]
-        return pa.RecordBatch.from_arrays([pa.array(ranges.astype(np.int32)), *columns], ["part", "keys", "uses"])
+        columns = [list_array(np.split(c, starts[1:]), c.dtype.type) for c in (keys.view(np.int64), uses.astype(np.int32), sources[first])]
+        return pa.RecordBatch.from_arrays([pa.array(ranges.astype(np.int32)), *columns], ["part", "keys", "uses", "sources"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0
-        for keys in occurrences(batches):
-            parts.append(keys)
-            size += len(keys)
+        for found in occurrences(batches):
+            parts.append(found)
+            size += len(found[0])
             if size > _PACKED:
                 yield packed(parts)
                 parts, size = [], 0
@@ -99,15 +107,15 @@ def _counted(rows: DataFrame, occurrences: Callable[[Iterator[pa.RecordBatch]],
             yield packed(parts)
 
     def total(table: pa.Table) -> pa.Table:
-        keys, uses = (table[c].combine_chunks().flatten().to_numpy() for c in ("keys", "uses"))
+        keys, uses, sources = (table[c].combine_chunks().flatten().to_numpy() for c in ("keys", "uses", "sources"))
         order = np.argsort(keys)
         keys, starts = np.unique(keys[order], return_index=True)
         uses = np.add.reduceat(uses[order].astype(np.int64), starts)
         kept = uses >= support
-        return pa.table({"key": keys[kept], "uses": uses[kept]})
+        return pa.table({"key": keys[kept], "uses": uses[kept], "source": np.minimum.reduceat(sources[order], starts)[kept]})
 
-    found = rows.mapInArrow(pack, "part int, keys array<bigint>, uses array<int>")
-    return checkpointed(found.groupBy("part").applyInArrow(total, "key bigint, uses bigint"))
+    found = rows.mapInArrow(pack, "part int, keys array<bigint>, uses array<int>, sources array<bigint>")
+    return checkpointed(found.groupBy("part").applyInArrow(total, "key bigint, uses bigint, source bigint"))
 
 
 def frequent_phrases(docs: DataFrame, support: int, text: str = "text", lang: str = "lang") -> DataFrame:
@@ -121,14 +129,15 @@ def frequent_phrases(docs: DataFrame, support: int, text: str = "text", lang: st
     spark = docs.sparkSession
     rows = docs.select(F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"), F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"))
     dealt = rows.select("text", F.xxhash64("lang"), F.pmod(F.xxhash64("text"), F.lit(SHARDS)).alias("shard"))
+    sourced = rows.select("text", F.xxhash64("lang"), F.xxhash64("text", "lang").alias("source"), "lang")
 
-    def short(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    def short(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for found, shards in _groups(batches):
             for length in (1, 2):
                 keys, first = found.hashes(length)
-                yield keys | shards.astype(np.uint64)[found.text[first]] << _SHARD_AT
+                yield keys | shards.astype(np.uint64)[found.text[first]] << _SHARD_AT, np.zeros(len(keys), np.int64)
 
-    def long(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    def long(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for found, shards in _groups(batches):
             keys, first = found.hashes(2)
             good = np.zeros(len(found.text) + LONGEST, bool)
@@ -136,47 +145,55 @@ def frequent_phrases(docs: DataFrame, support: int, text: str = "text", lang: st
             for length in range(3, LONGEST + 1):
                 keys, first = found.hashes(length)
                 kept = np.logical_and.reduce([good[first + i] for i in range(length - 1)])
-                yield keys[kept] | shards.astype(np.uint64)[found.text[first[kept]]] << _SHARD_AT
+                yield keys[kept] | shards.astype(np.uint64)[found.text[first[kept]]] << _SHARD_AT, np.zeros(kept.sum(), np.int64)
 
-    def every(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for found, _ in _groups(batches):
-            for length in range(1, LONGEST + 1):
-                keys, _ = found.hashes(length)
-                yield keys[in_filter(candidates.value, keys)]
+    def every(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for found, sources in _groups(batches):
+            for length in range(LONGEST + 1):
+                keys, first = found.hashes(length)
+                kept = in_filter(candidates.value, keys) if length else slice(None)
+                yield keys[kept], sources[found.text[first[kept]]]
 
     local = -(-support // SHARDS)
     mined = _counted(dealt, short, local)
     pairs = broadcast_value(spark, membership_filter(mined, "key"))  # its bits leave out the shard
     mined = mined.union(_counted(dealt, long, local))
     candidates = broadcast_value(spark, membership_filter(mined, "key"))
-    counts = _counted(dealt, every, support)
-    frequent = broadcast_value(spark, membership_filter(counts, "key"))
+    counts = _counted(sourced, every, support)
+    chosen = broadcast_value(spark, membership_filter(counts, "source"))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The texts from which phrases are spelled out, each once in a task."""
+        seen: set[int] = set()
+        for batch in batches:
+            sources = batch.column(2).to_numpy()
+            rows = [i for i in np.flatnonzero(in_filter(chosen.value, sources.view(np.uint64))).tolist() if sources[i] not in seen]
+            rows = list({sources[i]: i for i in rows}.values())
+            if len(seen) < _PACKED:
+                seen.update(sources[rows].tolist())
+            yield batch.take(pa.array(rows, pa.int64()))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(0, np.uint64)  # saves repeats; those left are merged below
-        for found, names in _groups(batches):
-            langs, texts, sizes = names.tolist(), [""] * len(names), [0] * len(names)
-            uses, keys = np.diff(found.words.first).tolist(), [np.zeros(len(names), np.uint64)]
-            for length in range(1, LONGEST + 1):
-                every, first = found.hashes(length)
-                kept = in_filter(frequent.value, every)
-                new, where = np.unique(every[kept], return_index=True)
-                unseen = ~np.isin(new, seen, assume_unique=True)
-                keys.append(new[unseen])
-                starts = first[kept][where[unseen]]
-                langs += names[found.text[starts]].tolist()
-                texts += [found.as_text(i, length) for i in starts.tolist()]
-                sizes += [length] * len(starts)
-                uses += [0] * len(starts)
-            keys = np.concatenate(keys)
-            seen = np.union1d(seen, keys) if len(seen) < _PACKED else keys
-            columns = [pa.array(keys.view(np.int64)), pa.array(langs, pa.string()), pa.array(texts, pa.string()), pa.array(sizes, pa.int32()), pa.array(uses, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["key", "lang", "phrase", "size", "words"])
-
-    spelled = rows.select("text", F.xxhash64("lang"), "lang").mapInArrow(spell, "key bigint, lang string, phrase string, size int, words bigint")
-    spelled = checkpointed(spelled.groupBy("key", "lang", "phrase", "size").agg(F.sum("words").alias("words")))
-    phrases = spelled.where("size > 0").join(counts, "key").select("lang", "phrase", "size", "uses")
-    return checkpointed(phrases.union(spelled.where("size = 0").select("lang", "phrase", "size", "words")))
+        for batch in batches:
+            for row in range(len(batch)):
+                text, lang_hash, lang, wanted = (column[row : row + 1] for column in batch.columns)
+                found, wanted = _Phrases(text.to_pylist(), lang_hash.to_numpy()), wanted.flatten().to_numpy().view(np.uint64)
+                keys, phrases, sizes = [np.zeros(0, np.uint64)], [], []
+                for length in range(LONGEST + 1):
+                    every, first = found.hashes(length)
+                    new, where = np.unique(every, return_index=True)
+                    new, _, at = np.intersect1d(wanted, new, assume_unique=True, return_indices=True)
+                    keys.append(new)
+                    phrases += [found.as_text(i, length) for i in first[where[at]].tolist()]
+                    sizes += [length] * len(new)
+                columns = [pa.array(np.concatenate(keys).view(np.int64)), pa.array(lang.to_pylist() * len(sizes), pa.string())]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(phrases, pa.string()), pa.array(sizes, pa.int32())], ["key", "lang", "phrase", "size"])
+
+    texts = sourced.mapInArrow(choose, "text string, lang_hash bigint, source bigint, lang string")
+    wanted = counts.groupBy("source").agg(F.collect_list("key").alias("wanted"))  # at most a text's own phrases
+    spelled = texts.join(wanted, "source").select("text", "lang_hash", "lang", "wanted")
+    spelled = spelled.mapInArrow(spell, "key bigint, lang string, phrase string, size int").distinct()
+    return checkpointed(spelled.join(counts, "key").select("lang", "phrase", "size", "uses"))
 
 
 def collocations(docs: DataFrame, support: int = 30, best: int = 2000, inside_percent: int = 80, text: str = "text", lang: str = "lang") -> DataFrame:
