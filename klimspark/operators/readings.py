@@ -62,7 +62,7 @@ def sample(readings: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataF
     """Sample of stored rows without replacement.  A row is chosen by a hash of
     the seed, its file and its place in the file, so the same seed on the same
     files returns the same rows however Spark splits them."""
-    draw = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1_000_000))
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_path", "_metadata.row_index"), F.lit(1_000_000))
     return readings.where(draw < F.lit(round(fraction * 1_000_000)))
 
 

@@ -8,6 +8,7 @@ report read back, so what a caller collects is exactly what was saved.
 
 from __future__ import annotations
 
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from klimspark import schemas
 from klimspark.operators import quality as Q
 from klimspark.operators import readings as R
 from klimspark.operators import stations as S
+from klimspark.plans import climate as CL
 from klimspark.plans import forecast as K
 from klimspark.plans import reports as P
 from klimspark.session import shared_root, work_path
@@ -47,7 +49,7 @@ def _saved_lines(spark: SparkSession, df: DataFrame, path: str, order=None) -> D
     number of stations and months, so a single file stays small."""
     schema = df.schema
     sinks.write_text_lines(df, path, df.columns, order=order, single_file=True)
-    return spark.read.schema(schema).option("sep", ";").csv(path)
+    return sinks.read_single_file(spark, path, schema, header=False)
 
 
 # ------------------------------------------------------------------ reports
@@ -424,7 +426,7 @@ def ingest_station_lines(spark, data_dir, out_dir=None):
     base = _out(spark, out_dir, "ingest_stations")
     lines = FEED.feed_of(TB.feed_lines(spark, data_dir), schemas.STATIONS_FEED)
     _split_once(FEED.parse_station_lines(lines), FEED.STATION_OUTPUT, base)
-    return spark.read.schema(_PARSED_STATIONS).parquet(f"{base}/status=valid")
+    return TB.read_or_empty(spark, f"{base}/status=valid", _PARSED_STATIONS)
 
 
 # --------------------------------------------------------------- distances
@@ -616,3 +618,64 @@ def dry_spells(spark, data_dir):
 def station_temperature_trend(spark, data_dir):
     """Trend of each station's monthly temperature anomalies, degrees per decade."""
     return P.station_temperature_trend(TB.temperature(spark, data_dir))
+
+
+# ------------------------------------------------------- long-term climate
+
+def _anomalies(spark, data_dir):
+    """Monthly anomalies of every station, kept in the shared folder, since several steps read them."""
+    shared_root(spark)
+    return CL.station_anomalies(TB.temperature(spark, data_dir)).checkpoint()
+
+
+def network_temperature_index(spark, data_dir):
+    """One monthly temperature anomaly for the whole network, weighted by area."""
+    return CL.network_index(_anomalies(spark, data_dir), S.station_positions(TB.stations(spark, data_dir)))
+
+
+def station_break_detection(spark, data_dir):
+    """The most likely year in which each station's record shifted against the network."""
+    return CL.station_breaks(_anomalies(spark, data_dir), S.station_positions(TB.stations(spark, data_dir)))
+
+
+def homogenized_monthly_temperature(spark, data_dir, critical: float = 8.5):
+    """Each station's monthly means with the shift at its record's break removed."""
+    anomalies = _anomalies(spark, data_dir)
+    breaks = CL.station_breaks(anomalies, S.station_positions(TB.stations(spark, data_dir)))
+    return CL.homogenized_means(anomalies, breaks, critical)
+
+
+def station_robust_trend(spark, data_dir):
+    """Which stations have warmed or cooled beyond chance, and their median slope in degrees per decade."""
+    return CL.robust_trends(CL.station_anomalies(TB.temperature(spark, data_dir)))
+
+
+def precipitation_return_levels(spark, data_dir):
+    """Daily precipitation that each station should expect once in 10, 50 and 100 years."""
+    return CL.return_levels(TB.precipitation(spark, data_dir))
+
+
+def filled_readings(spark, data_dir, gap_hours: int = 12):
+    """Hourly temperatures of every station, with short gaps between readings filled."""
+    return CL.filled_hours(TB.temperature(spark, data_dir), gap_hours)
+
+
+def temperature_quantiles_any_period(spark, data_dir, out_dir=None, periods=CL.NORMAL_PERIODS):
+    """Temperature percentiles per period, station and calendar month, from stored monthly summaries.
+
+    The summaries are written once; ``climate.quantiles_of`` answers other
+    periods and station groups from the same table.
+    """
+    path = _out(spark, out_dir, "month_summaries")
+    sinks.write_parquet(CL.month_summaries(TB.temperature(spark, data_dir)), path)
+    return CL.period_quantiles(spark.read.parquet(path), periods)
+
+
+def suspect_temperature_readings(spark, data_dir):
+    """Readings far outside their station's usual range for the time of year."""
+    return CL.suspect_readings(TB.temperature(spark, data_dir))
+
+
+def station_cross_validation(spark, data_dir, first=dt.date(2013, 6, 1), last=dt.date(2013, 6, 30), bandwidths=K.BANDWIDTHS):
+    """How well both kernels predict each station's June 2013 readings from the other stations' earlier ones."""
+    return K.cross_validate(TB.temperature(spark, data_dir), TB.stations(spark, data_dir), first, last, bandwidths)

@@ -38,9 +38,13 @@ def read_single_file(spark: SparkSession, path: str, schema, sep: str = ";", hea
 
 
 def format_lines(df: DataFrame, columns: list[str], sep: str = ";") -> DataFrame:
-    """One delimited text line per row; nulls become empty fields."""
-    parts = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns]
-    return df.select(F.concat_ws(sep, *parts).alias("value"))
+    """One delimited text line per row.
+
+    A null is an empty field.  Text is quoted if it is empty or holds the separator,
+    a quote or a line end, as ``read_single_file`` expects.
+    """
+    options = {"sep": sep, "nullValue": "", **{k: str(v) for k, v in _EXACT.items()}}
+    return df.select(F.to_csv(F.struct(*columns), options).alias("value"))
 
 
 def write_text_lines(df: DataFrame, path: str, columns: list[str], sep: str = ";",
