@@ -1,14 +1,13 @@
 """Data-quality operators: de-duplication, duplicate keys, station checks and
-the latest-delivery-wins merge of re-sent readings."""
+the choice among re-sent readings."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from klimspark import schemas
 from klimspark.functions import columns as C
-from klimspark.operators.batchlog import BatchLog
 
 OBSERVATION_KEY = ["station_id", "obs_date", "obs_time"]
 
@@ -72,68 +71,6 @@ def latest_per_key(readings: DataFrame, keys: list[str] = OBSERVATION_KEY) -> Da
     return readings.groupBy(*keys).agg(winner).select(*keys, *[F.col(f"_w.{c}").alias(c) for c in cols])
 
 
-class KeyedReadings:
-    """A readings table keyed by (station_id, obs_date, obs_time) in which the
-    latest delivery wins, maintained by merging batches of arrivals.
-
-    Each batch is reduced to its winners and appended to a ``BatchLog``
-    (written under ``batch_id=<n>``, then recorded as committed).  Re-applying
-    a committed batch is a no-op, and a restarted job resumes after the last
-    committed batch.  Because the winner is chosen by an order on the rows
-    themselves, the table does not depend on how arrivals were split into
-    batches; ``compact`` snapshots it so reads stay bounded.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, compact_every: int = 50):
-        self.log = BatchLog(spark, path, schemas.READINGS, latest_per_key)
-        self.compact_every = compact_every
-
-    def committed(self) -> list[int]:
-        return self.log.committed()
-
-    def merge(self, batch: DataFrame, batch_id: int) -> bool:
-        """Merge one batch; returns False when it was already merged.  Every
-        ``compact_every`` batches the table is compacted, so a read never
-        resolves more than that many batches on top of a snapshot."""
-        if batch_id in self.committed():
-            return False
-        self.log.append(latest_per_key(batch.select(*schemas.READING_COLUMNS)), batch_id)
-        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
-            self.log.compact()
-        return True
-
-    def merge_arrivals(self, readings: DataFrame, years: int = 20) -> int:
-        """Merge the readings delivered after the last merged one, in batches
-        of ``years`` of delivery time, oldest first; returns their number.
-
-        A run that stops halfway is resumed by the next one, and a run without
-        new deliveries writes nothing.  Readings without a delivery time belong
-        to the very first batch.
-        """
-        done, received = self.committed(), F.col("received_at")
-        if done:
-            merged = self.log.highest(F.unix_micros(received))
-            readings = readings.where(received > F.timestamp_micros(F.lit(merged)))
-        first, last, n = readings.agg(F.min(F.year(received)), F.max(F.year(received)), F.count("*")).first()
-        if not n:
-            return 0
-        starts = range(first, last + 1, years) if first is not None else [1]
-        for i, start in enumerate(starts):
-            since, until = (F.lit(f"{year:04d}-01-01").cast("timestamp") for year in (start, start + years))
-            part = (received >= since) & (received < until)
-            if not done and i == 0:
-                part |= received.isNull()
-            self.merge(readings.where(part), (done[-1] + 1 if done else 0) + i)
-        return len(starts)
-
-    def table(self) -> DataFrame:
-        """The current keyed table: the winner of each key over all batches."""
-        return self.log.current()
-
-    def compact(self) -> int | None:
-        return self.log.compact()
-
-
 def reading_quality_summary(readings: DataFrame) -> DataFrame:
     """Monthly row counts by quality flag and of missing values."""
     q = F.col("quality")

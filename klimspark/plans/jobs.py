@@ -367,15 +367,6 @@ def validate_stations(spark, data_dir, out_dir=None):
     return spark.read.schema(schemas.STATIONS).parquet(f"{base}/stations")
 
 
-def merge_late_readings(spark, data_dir, out_dir=None):
-    """Merge the readings, batch by batch in order of delivery, into a keyed
-    table where the latest delivery wins, and return the keyed table.  With
-    the same ``out_dir``, the next run merges only what was delivered since."""
-    table = Q.KeyedReadings(spark, _out(spark, out_dir, "keyed_readings"))
-    table.merge_arrivals(TB.temperature(spark, data_dir))
-    return table.table()
-
-
 # ------------------------------------------------------------------ ingest
 
 def _split_once(parsed: DataFrame, columns: list[str], base: str) -> None:

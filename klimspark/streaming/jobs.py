@@ -37,7 +37,7 @@ def _source(spark: SparkSession, data_dir: str, table_name: str, landing: str |
 def _maintained(spark, data_dir, table_name, aggregate, keys, out_dir, name, landing=None) -> DataFrame:
     stream = I.read_arrivals(spark, *_source(spark, data_dir, table_name, landing))
     table_path, checkpoint = _paths(spark, out_dir, name)
-    return I.maintain(stream, aggregate, keys, table_path, checkpoint).current()
+    return I.maintain(stream, aggregate, keys, table_path, checkpoint)
 
 
 def stream_monthly_warm_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -68,6 +68,33 @@ def stream_station_daily_precip_totals(spark: SparkSession, data_dir: str, out_d
                        "stream_station_daily_precip_totals", landing)
 
 
+def stream_warm_spells(spark: SparkSession, data_dir: str, out_dir: str | None = None, landing: str | None = None):
+    """Warm spells per station, those still running included.  Each day's
+    highest temperature is kept as readings arrive, so a late reading can
+    start, lengthen or join spells."""
+    days = _maintained(spark, data_dir, TB.TEMPERATURE, I.daily_extremes, I.DAY_KEYS, out_dir, "stream_warm_spells", landing)
+    return I.spells_so_far(days)
+
+
+def stream_latest_conditions(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                             landings: tuple[str | None, str | None] = (None, None)):
+    """The latest temperature and precipitation reading of every station, each from its own stream."""
+    base = out_dir.rstrip("/") if out_dir else work_path(spark, "stream_latest_conditions")
+    found = []
+    for table, landing, (prefix, value) in zip((TB.TEMPERATURE, TB.PRECIPITATION), landings, (("temp", "temperature"), ("precip", "precipitation"))):
+        latest = _maintained(spark, data_dir, table, I.latest_readings, ["station_id"], f"{base}/{prefix}", prefix, landing)
+        found.append(latest.withColumnsRenamed({"obs_date": f"{prefix}_date", "obs_time": f"{prefix}_time", "value": value}))
+    return found[0].join(found[1], "station_id", "full")
+
+
+def merge_late_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None, landing: str | None = None):
+    """Merge arriving readings into a table keyed by station, date and time in
+    which the latest delivery wins.  With the same ``out_dir``, the next run
+    merges only files that are new, whatever their delivery times."""
+    stream = I.read_arrivals(spark, *_source(spark, data_dir, TB.TEMPERATURE, landing))
+    return I.merge_deliveries(stream, *_paths(spark, out_dir, "keyed_readings"))
+
+
 def stream_ingest_reading_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                 landing: str | None = None):
     """Feed lines parsed as a stream into one typed table per reading feed,

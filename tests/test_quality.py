@@ -1,8 +1,6 @@
-"""De-duplication, duplicate keys, station validation and the keyed merge."""
+"""De-duplication, duplicate keys, station validation and re-sent readings."""
 
 import datetime as dt
-import os
-import random
 
 from klimspark import schemas
 from klimspark.operators import quality as Q
@@ -48,40 +46,6 @@ def test_latest_delivery_wins(spark):
     assert got["3"] != got["3"]  # NaN
 
 
-def test_merge_is_independent_of_batching_and_idempotent(spark, scratch):
-    rows = ROWS * 2
-    expected = sorted(map(repr, (tuple(r) for r in Q.latest_per_key(_df(spark, rows)).collect())))
-    rng = random.Random(7)
-    for attempt in range(2):
-        shuffled = rows[:]
-        rng.shuffle(shuffled)
-        table = Q.KeyedReadings(spark, f"{scratch}/keyed{attempt}")
-        cut = [0, 3, 9, len(shuffled)]
-        for i in range(3):
-            table.merge(_df(spark, shuffled[cut[i]:cut[i + 1]]), i)
-        assert table.merge(_df(spark, shuffled[:3]), 0) is False  # re-applying a batch is a no-op
-        assert table.committed() == [0, 1, 2]
-        got = sorted(map(repr, (tuple(r) for r in table.table().collect())))
-        assert got == expected
-
-
-def test_arrivals_merge_in_order_of_delivery_and_resume(spark, scratch):
-    old = [("1", D, "12:00:00", 9.0, "G", dt.datetime(1950 + 15 * i, 1, 1)) for i in range(4)]
-    rows = old + ROWS + [("5", D, "12:00:00", 1.0, "G", None)]
-    table = Q.KeyedReadings(spark, f"{scratch}/keyed")
-    assert table.merge_arrivals(_df(spark, old[:2])) == 1  # as if the run had stopped here
-    table = Q.KeyedReadings(spark, f"{scratch}/keyed")
-    assert table.merge_arrivals(_df(spark, old + ROWS)) == 3
-    assert table.merge_arrivals(_df(spark, old + ROWS)) == 0 and table.committed() == [0, 1, 2, 3]
-    whole = Q.KeyedReadings(spark, f"{scratch}/whole")
-    assert whole.merge_arrivals(_df(spark, rows)) == 4 and whole.merge_arrivals(_df(spark, rows)) == 0
-    for merged, given in ((table, old + ROWS), (whole, rows)):
-        expected = sorted(map(repr, (tuple(r) for r in Q.latest_per_key(_df(spark, given)).collect())))
-        assert sorted(map(repr, (tuple(r) for r in merged.table().collect()))) == expected
-    empty = Q.KeyedReadings(spark, f"{scratch}/empty")
-    assert empty.merge_arrivals(_df(spark, [])) == 0 and empty.table().count() == 0
-
-
 def test_validate_stations(spark):
     f = dt.date(1950, 1, 1)
     rows = [
@@ -100,25 +64,3 @@ def test_quality_summary_law(spark):
     s = Q.reading_quality_summary(_df(spark)).first()
     assert s.n_checked + s.n_suspect + s.n_other_quality == s.n_rows == 10
     assert s.n_missing == 5  # three nulls and two NaN
-
-
-def test_compaction_keeps_the_table(spark, scratch):
-    table = Q.KeyedReadings(spark, f"{scratch}/keyed")
-    table.merge(_df(spark, ROWS[:5]), 0)
-    table.merge(_df(spark, ROWS[5:8]), 1)
-    before = sorted(map(repr, (tuple(r) for r in table.table().collect())))
-    assert table.compact() == 1
-    assert sorted(map(repr, (tuple(r) for r in table.table().collect()))) == before
-    table.merge(_df(spark, ROWS[8:]), 2)
-    expected = sorted(map(repr, (tuple(r) for r in Q.latest_per_key(_df(spark)).collect())))
-    assert sorted(map(repr, (tuple(r) for r in table.table().collect()))) == expected
-
-
-def test_merge_compacts_every_few_batches(spark, scratch):
-    rows = ROWS * 2
-    table = Q.KeyedReadings(spark, f"{scratch}/keyed", compact_every=2)
-    for i in range(5):
-        table.merge(_df(spark, rows[i * 4:(i + 1) * 4]), i)
-    assert len(os.listdir(f"{scratch}/keyed/_snapshots")) == 2
-    expected = sorted(map(repr, (tuple(r) for r in Q.latest_per_key(_df(spark, rows)).collect())))
-    assert sorted(map(repr, (tuple(r) for r in table.table().collect()))) == expected

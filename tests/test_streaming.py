@@ -8,7 +8,8 @@ from klimspark import schemas
 from klimspark.plans import reports as P
 from klimspark.streaming import incremental as I
 from klimspark.streaming import ingest as G
-from klimspark.streaming.changelog import ChangelogTable
+from klimspark.streaming import jobs as SJ
+from klimspark.streaming.batches import latest_rows, write_batch
 
 T0 = dt.datetime(2020, 1, 1)
 
@@ -45,7 +46,7 @@ def test_restart_resumes_without_loss_or_double_counting(spark, scratch):
     for i in (1, 2):  # the job stops; more files arrive; it restarts on the same checkpoint
         _land(spark, landing, i)
         result = I.maintain(I.read_arrivals(spark, landing, max_files_per_trigger=1), I.warm_month_counts,
-                            I.MONTH_KEYS, table, checkpoint).current()
+                            I.MONTH_KEYS, table, checkpoint)
     everything = _readings(spark, [r for b in BATCHES for r in b])
     expected = P.monthly_warm_readings(everything)
     assert _rows(result) == _rows(expected) == [(1970, 7, 1), (1990, 7, 3), (1990, 8, 1)]
@@ -57,23 +58,43 @@ def test_streamed_extremes_and_stations_match_batch(spark, scratch):
         _land(spark, landing, i)
     everything = _readings(spark, [r for b in BATCHES for r in b])
     extremes = I.maintain(I.read_arrivals(spark, landing, max_files_per_trigger=1), I.daily_extremes,
-                          I.DAY_KEYS, f"{scratch}/t1", f"{scratch}/c1", compact_every=1).current()
+                          I.DAY_KEYS, f"{scratch}/t1", f"{scratch}/c1")
     assert _rows(extremes) == _rows(P.station_daily_extremes(everything))
     stations = I.maintain(I.read_arrivals(spark, landing, max_files_per_trigger=1), I.warm_month_stations,
-                          I.MONTH_KEYS, f"{scratch}/t2", f"{scratch}/c2").current()
+                          I.MONTH_KEYS, f"{scratch}/t2", f"{scratch}/c2")
     assert _rows(stations) == _rows(P.monthly_warm_stations(everything))
     totals = I.maintain(I.read_arrivals(spark, landing, max_files_per_trigger=1), I.daily_totals,
-                        I.DAY_KEYS, f"{scratch}/t3", f"{scratch}/c3").current()
+                        I.DAY_KEYS, f"{scratch}/t3", f"{scratch}/c3")
     assert _rows(totals) == _rows(P.station_daily_precip_totals(everything))
 
 
 def test_replayed_batch_changes_nothing(spark, scratch):
-    schema = "year int, month int, n long"
-    table = ChangelogTable(spark, f"{scratch}/log", ["year", "month"], spark.createDataFrame([], schema).schema)
-    table.append(spark.createDataFrame([(1990, 7, 2)], schema), 0)
-    table.append(spark.createDataFrame([(1990, 7, 3), (1990, 8, 1)], schema), 1)
-    table.append(spark.createDataFrame([(1990, 7, 3), (1990, 8, 1)], schema), 1)
-    assert _rows(table.current()) == [(1990, 7, 3), (1990, 8, 1)]
+    months = spark.createDataFrame([(1990, 7, 2)], "year int, month int, n long")
+    later = spark.createDataFrame([(1990, 7, 3), (1990, 8, 1)], months.schema)
+    for rows, batch in ((months, 0), (later, 1), (later, 1)):
+        write_batch(rows, batch, f"{scratch}/table")
+    assert _rows(latest_rows(spark, f"{scratch}/table", ["year", "month"], months.schema)) == [(1990, 7, 3), (1990, 8, 1)]
+
+
+def test_merge_counts_new_files_with_old_delivery_times(spark, scratch):
+    rows = [("1", dt.date(2000, 1, 1), t, v, "G", received) for t, v, received in (
+        ("06:00:00", 1.0, T0), ("06:00:00", 2.0, T0 + dt.timedelta(days=1)), ("12:00:00", 3.0, T0), ("18:00:00", 4.0, T0 - dt.timedelta(days=900)), ("06:00:00", 9.0, T0),
+    )]
+    for i, part in enumerate((rows[:2], rows[2:], rows[:1])):  # the last delivery comes again
+        spark.createDataFrame(part, schemas.READINGS).coalesce(1).write.parquet(f"{scratch}/landing/arrival={i}")
+        merged = SJ.merge_late_readings(spark, "/unused", out_dir=f"{scratch}/out", landing=f"{scratch}/landing")
+    assert sorted((r.obs_time, r.value) for r in merged.collect()) == [("06:00:00", 2.0), ("12:00:00", 3.0), ("18:00:00", 4.0)]
+
+
+def test_a_late_reading_joins_two_spells(spark, scratch):
+    day = lambda i: f"2000-07-{i:02d}"
+    arrivals = [[("1", day(i), "12:00:00", 20.0 + i) for i in (1, 2, 3, 5, 6, 7)], [("1", day(4), "12:00:00", 25.0)], [("1", day(9), "12:00:00", 3.0)]]
+    found = []
+    for i, rows in enumerate(arrivals):
+        _readings(spark, rows).coalesce(1).write.parquet(f"{scratch}/landing/arrival={i}")
+        spells = SJ.stream_warm_spells(spark, "/unused", out_dir=f"{scratch}/out", landing=f"{scratch}/landing")
+        found.append([(r.start_date.day, r.end_date.day, r.peak, r.ongoing) for r in spells.orderBy("start_date").collect()])
+    assert found == [[(1, 3, 23.0, False), (5, 7, 27.0, True)], [(1, 7, 27.0, True)], [(1, 7, 27.0, False)]]
 
 
 def test_ingest_stream_restarts_exactly_once(spark, scratch):
@@ -100,19 +121,7 @@ def test_ingest_stream_restarts_exactly_once(spark, scratch):
     assert quarantined == [2, 5]
 
 
-def test_changelog_compaction(spark, scratch):
-    schema = "year int, month int, n long"
-    table = ChangelogTable(spark, f"{scratch}/log", ["year", "month"], spark.createDataFrame([], schema).schema)
-    table.append(spark.createDataFrame([(1990, 7, 2), (1990, 6, 1)], schema), 0)
-    table.append(spark.createDataFrame([(1990, 7, 3)], schema), 1)
-    assert table.compact() == 1
-    table.append(spark.createDataFrame([(1990, 6, 4)], schema), 2)
-    assert _rows(table.current()) == [(1990, 6, 4), (1990, 7, 3)]
-
-
 def test_stream_job_reads_a_landing_folder(spark, scratch):
-    from klimspark.streaming import jobs as SJ
-
     landing = f"{scratch}/landing"
     for i in range(3):
         _land(spark, landing, i)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from klimspark import schemas
 from klimspark.operators import readings as R
 from klimspark.operators import stations as S
-from klimspark.operators.quality import KeyedReadings
 from klimspark.plans import jobs
 from klimspark.sources import feed as FEED
 from klimspark.sources import sinks
@@ -32,24 +31,6 @@ def test_streams_read_tables_stored_as_folders(spark, small_dir, scratch, by):
     assert days.count() == jobs.station_daily_precip_totals(spark, scratch).count() > 0
 
 
-def _reading(station, value):
-    day = dt.date(2000, 1, 1)
-    return (station, day, "06:00:00", value, "G", dt.datetime(2000, 1, 2))
-
-
-def test_a_snapshot_keeps_batches_that_arrive_out_of_order(spark, scratch):
-    table = KeyedReadings(spark, f"{scratch}/keyed", compact_every=0)
-    for batch in (0, 2):
-        table.merge(spark.createDataFrame([_reading(str(batch), 1.0)], schemas.READINGS), batch)
-    table.compact()
-    table.merge(spark.createDataFrame([_reading("1", 1.0)], schemas.READINGS), 1)
-    assert sorted(r.station_id for r in table.table().collect()) == ["0", "1", "2"]
-    for _ in range(4):
-        table.compact()
-    assert len(os.listdir(f"{scratch}/keyed/_snapshots")) == 2
-    assert table.table().count() == 3
-
-
 def test_a_far_target_gets_its_nearest_stations(spark):
     places = spark.createDataFrame([(str(i), 60.0 + i, 15.0) for i in range(7)], "station_id string, latitude double, longitude double")
     targets = spark.createDataFrame([(1, 40.0, 15.0)], "target_id bigint, latitude double, longitude double")
