@@ -33,7 +33,7 @@ from klimspark.llm.tasks import groups_by_size, list_array
 #: Characters read at a time, and the longest word that is merged whole.
 PIECE_CHARS, WORD_CHARS = 1 << 20, 4096
 #: Words remembered per Python worker since the last clear-out; older ones stay as long as they are used.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 _CONTROL_SPACE = re.compile("[\x1c-\x1f]")
 _SPACES = re.compile("[\t-\r \x85\xa0  -     　]+")
 _WORD_GAP = re.compile(r"(?<=\S) (?=\S)")

@@ -23,7 +23,7 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def groups_by_size(texts: list[str | None], limit: int = 4_000_000) -> Iterator[list[str | None]]:
+def groups_by_size(texts: list[str | None], limit: int = 1_000_000) -> Iterator[list[str | None]]:
     """Cut a batch into runs of at most ``limit`` characters, or of one text."""
     group: list[str | None] = []
     size = 0
