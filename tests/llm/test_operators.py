@@ -165,6 +165,21 @@ def test_main_text_of_pages():
     assert html_text.main_text(page) == "Title & more\nFirst bold text, next.\nSecond."
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<p>") == ""
     assert html_text.main_text("<div><p>Plain text, without an article.</p></div>") == "Plain text, without an article."
+    assert html_text.main_text('<p title="a > b">Text') == "Text"
+
+
+def test_tag_paths_tell_the_text_of_pages_without_telling_names():
+    story = "A long report, with commas, and several sentences. It goes on, and on. " * 3
+    text = story.strip()
+    menu = "<div class=x1><ul><li><a href=1>Home</a><li><a href=2>News</a></ul></div>"
+    page = f"{menu}<div class=x2><h1>Title</h1><p>{story}<p>Short.<ul><li>One thing<li>Another</ul><p>{story}</div><div class=x3>Copyright us</div>"
+    assert html_text.main_text(page) == f"Title\n{text}\nShort.\nOne thing\nAnother\n{text}"
+    plain = f"<div><ul><li>Home<li>News<li>Contact</ul></div><div><h1>Title</h1><p>{story}</div><div>Copyright us</div>"
+    assert html_text.main_text(plain) == f"Title\n{text}"
+    assert html_text.main_text(f"<div><h1>Title</h1><p>Intro</p><div>{story}</div></div>") == f"Title\nIntro\n{text}"
+    assert html_text.main_text(f'<article><header><h1 class="entry-header">Title</h1>by us</header><p>{story}</article>') == f"Title\n{text}"
+    assert html_text.main_text("<h1>Only a title</h1>") == "Only a title"
+    assert html_text.main_text("<div>" + "<p>" + story * 20_000) == (story * 20_000).strip()
 
 
 def test_rule_measures(spark):
