@@ -13,6 +13,7 @@ probabilities, and neither leaves windows out.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,10 +22,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from klimspark.llm.tasks import broadcast_value, checkpointed, groups_by_size
+from klimspark.llm.tasks import broadcast_value, checkpointed, groups_by_size, list_array
 
 ORDER = 4
 DISCOUNT = 0.75
+#: Largest product of distinct windows and languages that a task holds in memory; 8 bytes each while learning.
+MOST_CELLS = 8_000_000
+#: One in so many texts tests the confidence, which is scaled by one of these factors.
+TESTED = 20
+SHARPNESS = [2.0**i for i in range(7)]
 UNKNOWN = "und"
 _WIDTH = np.uint64(16)
 _SEPARATORS = np.array([c < 0x41 or 0x5B <= c <= 0x60 or 0x7B <= c < 0xAA for c in range(256)])
@@ -211,49 +217,79 @@ class LanguageTables:
         return rows.select(*(docs[c] for c in docs.columns), F.coalesce(name, none).alias(name))
 
 
-def learn_languages(labelled: DataFrame, text: str = "text", language: str = "lang", most_grams: int = 2_000_000, calibration: int = 2_000) -> LanguageModels | LanguageTables | None:
+def _log_loss(found: str, language: str, sharpness: float) -> Column:
+    """Surprise at a text's true language; null if the models don't know it.
+
+    ``found`` is an array of ``entropy`` and ``lang``.
+    """
+    least = F.array_min(F.transform(found, lambda x: x["entropy"]))
+    gaps = F.transform(found, lambda x: sharpness * (x["entropy"] - least))
+    true = F.filter(found, lambda x: x["lang"] == F.col(language))
+    total = F.aggregate(gaps, F.lit(0.0), lambda sum_, gap: sum_ + F.exp(-gap))
+    return sharpness * (F.get(true, F.lit(0))["entropy"] - least) + F.log(total)
+
+
+def _models(counted: DataFrame, uses: str, most_cells: int) -> LanguageModels | LanguageTables | None:
+    """Models from one column of counts; rows without a count there are left out."""
+    counts = counted.where(F.col(uses) > 0).select("lang", "gram", F.col(uses).alias("uses"))
+    size = counts.agg(F.approx_count_distinct("gram").alias("grams"), F.count_distinct("lang").alias("languages")).first()
+    if not size.languages:
+        return None
+    if size.grams * size.languages > most_cells:
+        return LanguageTables(counts)
+    kept = counts.toArrow()
+    languages, index = np.unique(np.array(kept["lang"].to_pylist()), return_inverse=True)
+    return estimate(languages.tolist(), index, kept["gram"].to_numpy().view(np.uint64), kept["uses"].to_numpy())
+
+
+def _sharpness(models: LanguageModels | LanguageTables, texts: DataFrame) -> float:
+    """The factor on entropies that best predicts the languages of texts new to the models."""
+    if isinstance(models, LanguageTables):
+        found = texts.select("lang", F.md5("text").alias("digest")).join(models.cross_entropy(texts), "digest")
+    else:
+        shared = broadcast_value(texts.sparkSession, models)
+
+        @F.arrow_udf("array<double>")
+        def entropy(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for batch in batches:
+                yield list_array((row for group in groups_by_size(batch.to_pylist()) for row in shared.value.cross_entropy(group)), np.float64)
+
+        names = F.array(*map(F.lit, models.languages))
+        found = texts.select("lang", F.arrays_zip(entropy("text").alias("entropy"), names.alias("lang")).alias("found"))
+        found = found.select("lang", F.col("found").cast("array<struct<entropy: double, lang: string>>").alias("found"))
+    loss = found.agg(*(F.avg(_log_loss("found", "lang", s)).alias(str(s)) for s in SHARPNESS)).first()
+    return min(SHARPNESS, key=lambda s: loss[str(s)]) if loss[0] is not None else 1.0
+
+
+def learn_languages(labelled: DataFrame, text: str = "text", language: str = "lang", most_cells: int = MOST_CELLS) -> LanguageModels | LanguageTables | None:
     """Models of every language in ``labelled``; None if it has none.
 
-    All texts are counted.  Models of more than ``most_grams`` distinct windows
-    are kept as tables.  ``calibration`` texts scale the confidence.
+    All texts are counted.  Models are kept as tables if their distinct windows
+    times their languages exceed ``most_cells``.  The confidence is scaled on
+    one in ``TESTED`` texts, chosen by their content, with models that leave
+    those texts out; the models returned know them too.
     """
     rows = labelled.select(F.col(language).alias("lang"), F.col(text).cast("string").alias("text")).dropna()
+    tested = F.pmod(F.xxhash64("text"), F.lit(TESTED)) == 0
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, texts = np.array(batch.column(0).to_pylist(), object), np.array(batch.column(1).to_pylist(), object)
-            for name in sorted(set(names)):
-                for group in groups_by_size(texts[names == name].tolist(), 16_000_000):
+            kinds: dict[tuple[str, bool], list[str]] = defaultdict(list)
+            for name, value, apart in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                kinds[name, apart].append(value)
+            for (name, apart), texts in sorted(kinds.items()):
+                for group in groups_by_size(texts, 16_000_000):
                     grams, uses = np.unique(_grams(group)[0], return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array([name] * len(grams), pa.string()), pa.array(grams.view(np.int64)), pa.array(uses)], ["lang", "gram", "uses"])
-
-    counted = rows.mapInArrow(count, "lang string, gram bigint, uses bigint").groupBy("lang", "gram").agg(F.sum("uses").alias("uses"))
-    counted = counted.persist()
-    sample = rows.limit(calibration).select("lang", F.substring("text", 1, 2000).alias("text"))
-    if counted.count() > most_grams:
-        models = LanguageTables(counted)
-        sample = checkpointed(sample)
-        scored = sample.withColumn("digest", F.md5("text")).join(models.cross_entropy(sample), "digest")
-        scored = scored.select("lang", F.sort_array(F.transform("found", lambda x: F.struct(x["lang"], x["entropy"]))).alias("found")).collect()
-        entropy = np.array([[x.entropy for x in row.found] for row in scored])
-        truth = np.array([[x.lang for x in row.found].index(row.lang) for row in scored], int)
-    else:
-        kept = counted.toArrow()
-        if not kept.num_rows:
-            return None
-        languages, index = np.unique(np.array(kept["lang"].to_pylist()), return_inverse=True)
-        models = estimate(languages.tolist(), index, kept["gram"].to_numpy().view(np.uint64), kept["uses"].to_numpy())
-        texts = sample.toArrow()
-        entropy = models.cross_entropy(texts["text"].to_pylist())
-        truth = np.searchsorted(languages, np.array(texts["lang"].to_pylist()))
-    counted.unpersist()
-
-    def fit(sharpness: float) -> float:
-        gap = sharpness * (entropy - entropy.min(1, keepdims=True))
-        return float(np.mean(gap[np.arange(len(truth)), truth] + np.log(np.exp(-gap).sum(1))))
+                    columns = [pa.array([name] * len(grams), pa.string()), pa.array(grams.view(np.int64)), pa.array(uses), pa.array(uses * (not apart))]
+                    yield pa.RecordBatch.from_arrays(columns, ["lang", "gram", "uses", "learned"])
 
-    if len(truth):
-        models.sharpness = min((2.0**i for i in range(7)), key=fit)
+    counted = rows.select("lang", "text", tested.alias("tested")).mapInArrow(count, "lang string, gram bigint, uses bigint, learned bigint")
+    counted = counted.groupBy("lang", "gram").agg(F.sum("uses").alias("uses"), F.sum("learned").alias("learned")).persist()
+    models = _models(counted, "uses", most_cells)
+    partial = _models(counted, "learned", most_cells)
+    counted.unpersist()
+    if partial:
+        models.sharpness = _sharpness(partial, rows.where(tested))
     return models
 
 

@@ -6,6 +6,7 @@ All texts here are made up for the tests.
 import hashlib
 import os
 import random
+import string
 import re
 import tempfile
 
@@ -234,13 +235,28 @@ def test_large_language_models_keep_rare_languages(spark):
     kinds = {"aa": ["kata", "lovo", "mishi"], "bb": ["wert", "quorp", "zynd"], "cc": ["жук", "ёлка", "мир"]}
     rows = [(i, lang, " ".join(random.Random(i).choices(kinds[lang], k=9))) for i in range(60) for lang in kinds if lang != "cc" or i % 20 == 0]
     docs = spark.createDataFrame([*rows, (0, None, None), (0, None, "12 !"), (1, None, "kata wert new")], "i int, lang string, text string")
-    small, large = (language.learn_languages(docs, most_grams=n) for n in (2_000_000, 20))
+    small, large = (language.learn_languages(docs, most_cells=n) for n in (2_000_000, 20))
     assert isinstance(large, language.LanguageTables) and large.sharpness == small.sharpness
     expected, found = (sorted(map(str, language.with_language(m, docs, "f").selectExpr("i", "lang", "text", "f.lang_pred", "round(f.score, 3)").collect())) for m in (small, large))
     assert found == expected and len(found) == len(rows) + 3
     assert all(r.f.lang_pred == r.lang for r in language.with_language(large, docs.where("lang = 'cc'"), "f").collect())
 
 
+def test_language_confidence_ignores_the_order_of_rows(spark):
+    kinds = {"aa": ["kata", "lovo", "mishi", "wert"], "bb": ["wert", "quorp", "zynd", "kata"]}
+    rows = [(lang, " ".join(random.Random(i).choices(kinds[lang], k=5))) for lang in kinds for i in range(300)]
+    sharpness = {language.learn_languages(spark.createDataFrame(r, "lang string, text string")).sharpness for r in (rows, rows[::-1])}
+    assert len(sharpness) == 1
+
+
+def test_models_of_many_languages_stay_in_tables(spark):
+    rows = [(f"l{i}", " ".join(random.Random(i).choices(string.ascii_lowercase, k=30)) + " " + chr(0x4E00 + i) * 9) for i in range(200)]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    models = language.learn_languages(docs, most_cells=100_000)  # 1,200 windows or so, but 200 languages
+    assert isinstance(models, language.LanguageTables)
+    assert all(r.f.lang_pred == r.lang for r in language.with_language(models, docs.limit(20), "f").collect())
+
+
 @pytest.mark.parametrize(
     "text",
     [
