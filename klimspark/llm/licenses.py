@@ -8,6 +8,9 @@ that lines up is its coverage.
 A short notice differs from that of another license in a word or two.  The
 words that name its license, variant and version must therefore stand in the
 document as they are, with nothing between them; only the rest is aligned.
+
+Identifiers joined by "or", "and" or "with", as in "License: MIT OR Apache-2.0",
+have no wording to align and are read as they stand.
 """
 
 from __future__ import annotations
@@ -237,6 +240,35 @@ def _notices(words: list[str]) -> Iterator[dict]:
                 yield {"license": name, "coverage": matched / length, "fit": 2 * matched - length, "first_word": min(ahead, default=i), "last_word": max(behind, default=end - 1)}
 
 
+def _identifiers() -> Iterator[str]:
+    """The SPDX identifiers of the licenses known by name."""
+    yield from NAMES
+    for short, (_, versions) in VERSIONED.items():
+        for version in versions:
+            yield from (f"{short}-{version}{end}" for end in (["", "-only", "-or-later"] if "GPL" in short else [""]))
+    yield from (f"CC-{short}-{version}" for short in _CC for version in ("2.0", "2.5", "3.0", "4.0"))
+
+
+_IDENTIFIERS = {name.lower(): name.removesuffix("-only") for name in _identifiers()}
+#: Words ahead of an expression, and words between its identifiers.
+_LEADS = [["spdx-license-identifier"], ["license"], ["licensed", "under"], ["licensed", "under", "the"]]
+_JOINTS = {"or", "and"}
+
+
+def _expressions(words: list[str]) -> Iterator[dict]:
+    """Licenses named by identifiers, one or several."""
+    for i, word in enumerate(words):
+        if word not in _IDENTIFIERS or i and words[i - 1] in _JOINTS and i > 1 and words[i - 2] in _IDENTIFIERS:
+            continue
+        lead = max((len(x) for x in _LEADS if words[max(0, i - len(x)) : i] == x), default=0)
+        first = i - lead
+        while lead and i < len(words) and words[i] in _IDENTIFIERS:
+            yield {"license": _IDENTIFIERS[words[i]], "coverage": 1.0, "fit": i + 1 - first, "first_word": first, "last_word": i}
+            if words[i + 1 : i + 2] == ["with"]:
+                i += 2  # an exception to the license
+            first = i = i + 2 if words[i + 1 : i + 2] and words[i + 1] in _JOINTS else len(words)
+
+
 def _holds(words: list[str], part: list[str]) -> bool:
     return not part or any(word == part[0] and words[i : i + len(part)] == part for i, word in enumerate(words))
 
@@ -274,7 +306,7 @@ def find_licenses(text: str | None) -> list[dict]:
     """
     words = _words(text or "")
     kept: list[dict] = []
-    for found in sorted([*_notices(words), *_texts(words)], key=lambda x: (-x["fit"], -x["coverage"], x["license"], x["first_word"])):
+    for found in sorted([*_notices(words), *_expressions(words), *_texts(words)], key=lambda x: (-x["fit"], -x["coverage"], x["license"], x["first_word"])):
         if not any(found["first_word"] <= other["last_word"] and other["first_word"] <= found["last_word"] for other in kept):
             kept.append(found)
     top: dict[str, dict] = {}

@@ -257,6 +257,21 @@ def test_models_of_many_languages_stay_in_tables(spark):
     assert all(r.f.lang_pred == r.lang for r in language.with_language(models, docs.limit(20), "f").collect())
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("Licensed under MIT OR Apache-2.0", ["MIT", "Apache-2.0"]),
+        ("License: MIT", ["MIT"]),
+        ("// SPDX-License-Identifier: (MIT OR Apache-2.0) AND CC-BY-4.0", ["MIT", "Apache-2.0", "CC-BY-4.0"]),
+        ("SPDX-License-Identifier: GPL-2.0-only WITH Classpath-exception-2.0 OR MIT", ["GPL-2.0", "MIT"]),
+        ("Wir fahren mit dem Rad or mit dem Bus.", []),
+        ("SPDX-License-Identifier: GPL-3.0-or-later", ["GPL-3.0-or-later"]),
+    ],
+)
+def test_license_expressions(text, expected):
+    assert [f["license"] for f in licenses.find_licenses(text)] == expected
+
+
 @pytest.mark.parametrize(
     "text",
     [
