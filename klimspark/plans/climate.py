@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 
 from klimspark.functions import columns as C
 from klimspark.operators import aggregates as A
+from klimspark.operators import components as G
 from klimspark.operators import quality as Q
 from klimspark.operators import readings as R
+from klimspark.operators import stations as S
 from klimspark.plans import reports as P
+from klimspark.session import checkpointed
 
 #: Normal periods of thirty years, first and last year.
 NORMAL_PERIODS = ((1961, 1990), (1971, 2000), (1981, 2010))
@@ -191,3 +194,48 @@ def suspect_readings(temp: DataFrame, spreads: float = 5.0, least: int = 30) ->
     spread = counted.join(typical, keys).groupBy(*keys, "typical").agg(F.percentile(away, 0.5, F.col("uses")).alias("spread"))
     far = F.round(away, 3) > F.round(spreads * F.col("spread"), 3)
     return rows.join(spread, keys).where(far).select(*temp.columns, "typical", "spread")
+
+
+def heat_events(temp: DataFrame, positions: DataFrame, above: float = 25.0, reach_km: float = 100.0, days: int = 1) -> DataFrame:
+    """Hot days at stations near each other on dates near each other, joined into events.
+
+    A hot day is a station's date with a reading above the threshold.  Work
+    grows with the hot days and the stations in reach of each.
+    """
+    located = R.usable(temp).where(F.col("value") > above).join(positions.select("station_id"), "station_id", "left_semi")
+    hot = checkpointed(located.groupBy("obs_date", "station_id").agg(F.max("value").alias("peak")))
+
+    here = positions.select("station_id", "latitude", "longitude")
+    there = here.toDF("other_id", "p_latitude", "p_longitude")
+    near = S.pairs_within(here, there, reach_km + 0.001).where(F.round("distance_km", 3) <= reach_km).select("station_id", "other_id")
+    near = near.union(positions.select("station_id", "station_id")).distinct()
+    later = F.explode(F.sequence("obs_date", F.date_add("obs_date", days), F.expr("INTERVAL 1 DAY")))
+    ahead = hot.join(near, "station_id").select(F.struct("obs_date", "station_id").alias("a"), later.alias("obs_date"), F.col("other_id").alias("station_id"))
+    links = ahead.join(hot, ["obs_date", "station_id"]).select("a", F.struct("obs_date", "station_id").alias("b"))
+
+    # An event's first hot day, by date and station, is the smallest of its group.
+    day = F.struct("obs_date", "station_id")
+    events = hot.withColumn("node", day).join(G.linked_groups(links), "node", "left").withColumn("first", F.coalesce("root", "node"))
+    found = events.groupBy("first").agg(
+        F.max("obs_date").alias("last_date"), F.count_distinct("obs_date").alias("n_days"), F.count_distinct("station_id").alias("n_stations"),
+        F.count("*").alias("n_station_days"), F.max("peak").alias("peak"),
+    )
+    return found.select(F.col("first.obs_date").alias("first_date"), F.col("first.station_id").alias("first_station_id"), *found.columns[1:])
+
+
+def mean_revisions(temp: DataFrame, published_day: int = 10) -> DataFrame:
+    """Monthly means as first published, and as later deliveries left them.
+
+    A month is published as day ``published_day`` of the next month begins, in
+    UTC.  Both states of an observation come from one aggregate.
+    """
+    published = F.date_add(F.add_months(F.trunc("obs_date", "month"), 1), published_day - 1)
+    in_time = F.unix_micros("received_at") < F.unix_date(published).cast("bigint") * 86_400_000_000
+    order = F.struct("received_at", F.col("value").isNotNull(), "value")
+    states = temp.groupBy(*Q.OBSERVATION_KEY).agg(F.max_by("value", F.when(in_time, order)).alias("early"), F.max_by("value", order).alias("late"))
+    early, late = (F.when(C.is_usable(name), F.col(name)) for name in ("early", "late"))
+    rows = states.select("station_id", F.year("obs_date").alias("year"), F.month("obs_date").alias("month"), early.alias("early"), late.alias("late"))
+    return rows.where("early IS NOT NULL OR late IS NOT NULL").groupBy("station_id", "year", "month").agg(
+        F.avg("early").alias("published_mean"), F.avg("late").alias("final_mean"), F.count("early").alias("n_published"), F.count("late").alias("n_final"),
+        F.count_if(~F.col("early").eqNullSafe(F.col("late"))).alias("n_changed"),
+    )

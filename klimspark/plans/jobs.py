@@ -670,3 +670,14 @@ def suspect_temperature_readings(spark, data_dir):
 def station_cross_validation(spark, data_dir, first=dt.date(2013, 6, 1), last=dt.date(2013, 6, 30), bandwidths=K.BANDWIDTHS):
     """How well both kernels predict each station's June 2013 readings from the other stations' earlier ones."""
     return K.cross_validate(TB.temperature(spark, data_dir), TB.stations(spark, data_dir), first, last, bandwidths)
+
+
+def regional_heat_events(spark, data_dir, above: float = 25.0, reach_km: float = 100.0, days: int = 1):
+    """Heat events across the network: their extent, duration and peak."""
+    positions = S.station_positions(TB.stations(spark, data_dir))
+    return CL.heat_events(TB.temperature(spark, data_dir), positions, above, reach_km, days)
+
+
+def monthly_mean_revisions(spark, data_dir, published_day: int = 10):
+    """How far each station's monthly mean was revised after it was first published."""
+    return CL.mean_revisions(TB.temperature(spark, data_dir), published_day)

@@ -1,6 +1,7 @@
 """Long-term statistics on series with known answers.  All readings are made up for the tests."""
 
 import datetime as dt
+import math
 import random
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from klimspark.plans import climate, forecast
 from klimspark.schemas import READINGS
 from klimspark.sources import sinks
+from klimspark.operators import components
 from klimspark.operators import readings as R
 
 RECEIVED = dt.datetime(2020, 1, 1)
@@ -111,3 +113,47 @@ def test_samples_of_a_partitioned_table(spark, small_dir, scratch):
     n = stored.count()
     for seed in (1, 2, 3, 4):
         assert abs(R.sample(stored, 0.01, seed).count() - n * 0.01) <= 5 * (n * 0.0099) ** 0.5
+
+
+def test_heat_events_equal_a_search_over_all_pairs(spark):
+    pick = random.Random(8)
+    places = {f"s{i}": (56 + pick.random() * 6, 13 + pick.random() * 6) for i in range(25)}
+    start = dt.date(2018, 7, 1)
+    rows = [(s, start + dt.timedelta(d), t, pick.choice([20, 22, 24, 25, 26, 29])) for s in places for d in range(40) for t in ("12:00:00", "15:00:00") if pick.random() < 0.3]
+    temp = readings(spark, [*rows, *rows[:50], ("s1", start, "13:00:00", float("nan")), ("unknown", start, "12:00:00", 30)])
+    located = spark.createDataFrame([(s, *place) for s, place in places.items()], "station_id string, latitude double, longitude double")
+
+    hot = {}
+    for s, d, _, value in rows:
+        if value > 25:
+            hot[d, s] = max(value, hot.get((d, s), 0))
+
+    def near(a, b):
+        (lat_a, lon_a), (lat_b, lon_b) = (map(math.radians, places[x]) for x in (a, b))
+        h = math.sin((lat_b - lat_a) / 2) ** 2 + math.cos(lat_a) * math.cos(lat_b) * math.sin((lon_b - lon_a) / 2) ** 2
+        return round(12734 * math.asin(math.sqrt(h)), 3) <= 100
+
+    expected, left = [], set(hot)
+    while left:
+        event = group = {min(left)}
+        while group:
+            left -= group
+            group = {x for x in left if any(abs((x[0] - y[0]).days) <= 1 and near(x[1], y[1]) for y in group)}
+            event = event | group
+        dates, stations = {d for d, _ in event}, {s for _, s in event}
+        expected.append((*min(event), max(dates), len(dates), len(stations), len(event), float(max(hot[x] for x in event))))
+    found = climate.heat_events(temp, located).collect()
+    assert sorted(map(tuple, found)) == sorted(expected) and len(expected) > 5
+    assert climate.heat_events(temp.limit(0), located).collect() == []
+
+
+def test_groups_of_long_chains(spark):
+    links = spark.range(300).where("id % 100 <> 99").selectExpr("id + 1 AS a", "id AS b").union(spark.sql("SELECT 5L, 5L"))
+    assert {(r.node, r.root) for r in components.linked_groups(links).collect()} == {(i, i - i % 100) for i in range(300) if i % 100}
+
+
+def test_revisions_count_late_and_corrected_readings(spark):
+    day, early, late = dt.date(2020, 1, 5), dt.datetime(2020, 2, 9, 23, 59), dt.datetime(2020, 2, 10)
+    rows = [("a", "01:00:00", 1.0, early), ("a", "01:00:00", 3.0, late), ("a", "02:00:00", 5.0, early), ("a", "03:00:00", 7.0, late), ("a", "04:00:00", 9.0, early), ("a", "04:00:00", None, late)]
+    temp = spark.createDataFrame([(s, day, t, v, "G", at) for s, t, v, at in rows * 2], READINGS)
+    assert [tuple(r) for r in climate.mean_revisions(temp).collect()] == [("a", 2020, 1, 5.0, 5.0, 3, 3, 3)]
