@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from klimspark.llm.tasks import broadcast_value, checkpointed, groups_by_size, in_filter, membership_filter
+from klimspark.llm.tasks import broadcast_value, groups_by_size, in_filter, membership_filter
+from klimspark.session import checkpointed
 from klimspark.llm.words import LETTERS_DIGITS, Words
 
 WINDOW, SHINGLE = 10, 3

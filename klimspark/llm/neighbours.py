@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from klimspark.llm.tasks import broadcast_value, checkpointed
+from klimspark.llm.tasks import broadcast_value
+from klimspark.session import checkpointed
 
 #: Bits of a code, and substrings with an index of their own.
 BITS, TABLES = 256, 16

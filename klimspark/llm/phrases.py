@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from klimspark.llm.tasks import broadcast_value, checkpointed, groups_by_size, in_filter, list_array, membership_filter
+from klimspark.llm.tasks import broadcast_value, groups_by_size, in_filter, list_array, membership_filter
+from klimspark.session import checkpointed
 from klimspark.llm.words import Words, mix, shingle_hashes
 
 #: Words of the longest phrase, and shards that are mined on their own.

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from klimspark.llm import (
     bpe, decontaminate, html_text, language, licenses, merkle, neighbours, phrases, quality_model, quality_rules, similar, token_store, web_archive,
 )
-from klimspark.llm.tasks import checkpointed
-from klimspark.session import work_path
+from klimspark.session import checkpointed, work_path
 
 #: Documents are selected if the best grade is at least this likely.
 SELECTED = 0.5

@@ -9,20 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from klimspark.session import shared_root
 
 #: Bits of a membership filter; it takes 8 MB however many values it holds.
 FILTER_BITS = 1 << 26
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """The rows written to the cluster's shared checkpoint folder and read back."""
-    spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_root(spark))
-    return df.checkpoint()
-
-
 def groups_by_size(texts: list[str | None], limit: int = 1_000_000) -> Iterator[list[str | None]]:
     """Cut a batch into runs of at most ``limit`` characters, or of one text."""
     group: list[str | None] = []
