@@ -279,7 +279,7 @@ def learn_languages(labelled: DataFrame, text: str = "text", language: str = "la
             for name, value, apart in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 kinds[name, apart].append(value)
             for (name, apart), texts in sorted(kinds.items()):
-                for group in groups_by_size(texts, 16_000_000):
+                for group in groups_by_size(texts, 4_000_000):
                     grams, uses = np.unique(_grams(group)[0], return_counts=True)
                     columns = [pa.array([name] * len(grams), pa.string()), pa.array(grams.view(np.int64)), pa.array(uses), pa.array(uses * (not apart))]
                     yield pa.RecordBatch.from_arrays(columns, ["lang", "gram", "uses", "learned"])
