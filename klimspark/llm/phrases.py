@@ -6,13 +6,15 @@ Phrases that occur often enough are found in three passes over the texts.
    phrase that reaches the support in the whole corpus reaches the
    proportionally lower one in at least one shard, so each shard is mined
    completely at that support.  First come words and pairs.
-2. Longer phrases follow, if all pairs in them are frequent in some shard.
-3. Phrases frequent in any shard are candidates, and all candidates are
+2. Longer phrases follow, if all pairs in them are candidates.
+3. Phrases frequent in any shard are candidates, unless their counts there
+   leave too few uses for the other shards to make up.  All candidates are
    counted exactly over the whole corpus.
 
 Phrases are counted by a 61-bit hash, and a last pass spells out the frequent
-ones.  Which hashes are frequent travels as a bitmap of fixed size: a full one
-lets more phrases through to be counted, but never loses any.
+ones.  Shards are mined by the lower 32 bits of it, and which hashes are
+frequent travels as a bitmap of fixed size: equal bits or a full bitmap
+let more phrases through to be counted, but never lose any.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from klimspark.llm.tasks import broadcast_value, groups_by_size, in_filter, list_array, membership_filter
+from klimspark.llm.tasks import broadcast_value, groups_by_size, in_filter, membership_filter
 from klimspark.session import checkpointed
 from klimspark.llm.words import Words, mix, shingle_hashes
 
@@ -37,8 +39,8 @@ _RANKED_PARTS = 64
 _GROUP_CHARS = 500_000
 #: Phrases that a task counts before it passes the counts on.
 _PACKED = 4_000_000
-#: A shard's number takes the upper bits of a hash.
-_SHARD_BITS, _SHARD_AT = np.uint64(3), np.uint64(61)
+#: A phrase's hash leaves out so many bits of 64.  In a shard, they follow the lower 32 bits of it.
+_SHARD_BITS = np.uint64(3)
 _CODES = np.arange(256)
 _ENDS = np.isin(_CODES, [*b".,;:!?", *range(0x0A, 0x0E)])
 _WORD = ~(_ENDS | np.isin(_CODES, [0x20, 0x09]))
@@ -78,23 +80,61 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Phrases, np.nd
             at += len(texts)
 
 
-def _counted(rows: DataFrame, occurrences: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray]]], support: int) -> DataFrame:
-    """Every hash with at least ``support`` occurrences: ``key``, ``uses`` and a text ``source`` that has it.
+def _in_shard(keys: np.ndarray, shards: np.ndarray) -> np.ndarray:
+    return (keys & np.uint64(2**32 - 1)) << _SHARD_BITS | shards.astype(np.uint64)
 
-    ``occurrences`` gives arrays of hashes and of their texts' numbers.
 
-    Tasks send their counts as sorted arrays, a row for each range of
-    hashes.  There are more ranges than tasks, so the counts of a range are fewer than
-    those of a task.
+def _by_place(values: np.ndarray) -> bytes:
+    """The numbers' lowest bytes, then their second ones, and so on: the upper ones are mostly 0 and compress well."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _numbers(data: bytes, dtype: type) -> np.ndarray:
+    """The numbers of which ``_by_place`` made these bytes."""
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(dtype).itemsize, -1).T.copy().view(dtype)[:, 0]
+
+
+def _tally(keys: np.ndarray, uses: np.ndarray, sources: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct keys, each with the sum of its uses and its smallest source."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.r_[len(keys) > 0, keys[1:] != keys[:-1]])
+    return keys[starts], np.add.reduceat(uses[order], starts), np.minimum.reduceat(sources[order], starts)
+
+
+def _likely(keys: np.ndarray, uses: np.ndarray, support: int) -> tuple[np.ndarray, np.ndarray]:
+    """Phrases mined in any shard that can reach the support, and the most uses that they can have.
+
+    Where a phrase isn't mined, it has fewer uses than the lowered support.
+    """
+    local = -(-support // SHARDS)
+    mined = uses >= local
+    keys, more, _ = _tally(keys[mined] >> _SHARD_BITS, uses[mined] - (local - 1), keys[mined])
+    most = more + SHARDS * (local - 1)
+    return keys[most >= support], most[most >= support]
+
+
+def _counted(rows: DataFrame, occurrences: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray]]], support: int, in_shards: bool = False) -> DataFrame:
+    """Every hash with at least ``support`` occurrences: ``key``, ``uses`` and the smallest ``source`` that has it.
+
+    ``occurrences`` gives arrays of hashes and of their texts' 32-bit numbers.
+    With ``in_shards``, they are hashes in shards, and the result has the ``key``
+    and the most ``uses`` of each phrase that may reach the support.
+
+    Tasks send their counts in a row for each range of keys, as the steps from
+    one key to the next, which are small.  There are more ranges than tasks, so
+    the counts of a range are fewer than those of a task.
     """
     bits = max(8, (4 * rows.rdd.getNumPartitions()).bit_length())
+    width = 32 + int(_SHARD_BITS) if in_shards else 64 - int(_SHARD_BITS)
 
     def packed(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        every, sources = (np.concatenate(c) for c in zip(*parts, strict=True))
-        keys, first, uses = np.unique(every, return_index=True, return_counts=True)
-        ranges, starts = np.unique(keys >> np.uint64(64 - bits), return_index=True)
-        columns = [list_array(np.split(c, starts[1:]), c.dtype.type) for c in (keys.view(np.int64), uses.astype(np.int32), sources[first])]
-        return pa.RecordBatch.from_arrays([pa.array(ranges.astype(np.int32)), *columns], ["part", "keys", "uses", "sources"])
+        keys, sources = (np.concatenate(c) for c in zip(*parts, strict=True))
+        keys, uses, sources = _tally(keys, np.ones(len(keys), np.uint32), sources)
+        ranges, starts = np.unique(keys >> np.uint64(width - bits), return_index=True)
+        steps = [np.diff(k, prepend=np.uint64(0)) for k in np.split(keys, starts[1:])]
+        columns = [pa.array(map(_by_place, c), pa.binary()) for c in (steps, np.split(uses.astype(np.uint32), starts[1:]), np.split(sources, starts[1:]))]
+        return pa.RecordBatch.from_arrays([pa.array(ranges.astype(np.int32)), *columns], ["part", "steps", "uses", "sources"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0
@@ -108,14 +148,17 @@ def _counted(rows: DataFrame, occurrences: Callable[[Iterator[pa.RecordBatch]],
             yield packed(parts)
 
     def total(table: pa.Table) -> pa.Table:
-        keys, uses, sources = (table[c].combine_chunks().flatten().to_numpy() for c in ("keys", "uses", "sources"))
-        order = np.argsort(keys)
-        keys, starts = np.unique(keys[order], return_index=True)
-        uses = np.add.reduceat(uses[order].astype(np.int64), starts)
+        steps, uses, sources = (table[c].to_pylist() for c in ("steps", "uses", "sources"))
+        keys = np.concatenate([np.cumsum(_numbers(x, np.uint64), dtype=np.uint64) for x in steps])
+        uses, sources = (np.concatenate([_numbers(x, np.uint32) for x in c]) for c in (uses, sources))
+        keys, uses, sources = _tally(keys, uses.astype(np.int64), sources)
+        if in_shards:
+            keys, uses = _likely(keys, uses, support)
+            return pa.table({"key": keys.view(np.int64), "uses": uses, "source": np.zeros(len(keys), np.int64)})
         kept = uses >= support
-        return pa.table({"key": keys[kept], "uses": uses[kept], "source": np.minimum.reduceat(sources[order], starts)[kept]})
+        return pa.table({"key": keys[kept].view(np.int64), "uses": uses[kept], "source": sources[kept].astype(np.int64)})
 
-    found = rows.mapInArrow(pack, "part int, keys array<bigint>, uses array<int>, sources array<bigint>")
+    found = rows.mapInArrow(pack, "part int, steps binary, uses binary, sources binary")
     return checkpointed(found.groupBy("part").applyInArrow(total, "key bigint, uses bigint, source bigint"))
 
 
@@ -136,7 +179,7 @@ def frequent_phrases(docs: DataFrame, support: int, text: str = "text", lang: st
         for found, shards in _groups(batches):
             for length in (1, 2):
                 keys, first = found.hashes(length)
-                yield keys | shards.astype(np.uint64)[found.text[first]] << _SHARD_AT, np.zeros(len(keys), np.int64)
+                yield _in_shard(keys, shards[found.text[first]]), np.zeros(len(keys), np.uint32)
 
     def long(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for found, shards in _groups(batches):
@@ -146,19 +189,18 @@ def frequent_phrases(docs: DataFrame, support: int, text: str = "text", lang: st
             for length in range(3, LONGEST + 1):
                 keys, first = found.hashes(length)
                 kept = np.logical_and.reduce([good[first + i] for i in range(length - 1)])
-                yield keys[kept] | shards.astype(np.uint64)[found.text[first[kept]]] << _SHARD_AT, np.zeros(kept.sum(), np.int64)
+                yield _in_shard(keys[kept], shards[found.text[first[kept]]]), np.zeros(kept.sum(), np.uint32)
 
     def every(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for found, sources in _groups(batches):
             for length in range(LONGEST + 1):
                 keys, first = found.hashes(length)
                 kept = in_filter(candidates.value, keys) if length else slice(None)
-                yield keys[kept], sources[found.text[first[kept]]]
+                yield keys[kept], sources.astype(np.uint32)[found.text[first[kept]]]
 
-    local = -(-support // SHARDS)
-    mined = _counted(dealt, short, local)
-    pairs = broadcast_value(spark, membership_filter(mined, "key"))  # its bits leave out the shard
-    mined = mined.union(_counted(dealt, long, local))
+    mined = _counted(dealt, short, support, in_shards=True)
+    pairs = broadcast_value(spark, membership_filter(mined, "key"))
+    mined = mined.union(_counted(dealt, long, support, in_shards=True))
     candidates = broadcast_value(spark, membership_filter(mined, "key"))
     counts = _counted(sourced, every, support)
     chosen = broadcast_value(spark, membership_filter(counts, "source"))
@@ -191,6 +233,7 @@ def frequent_phrases(docs: DataFrame, support: int, text: str = "text", lang: st
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(phrases, pa.string()), pa.array(sizes, pa.int32())], ["key", "lang", "phrase", "size"])
 
     texts = sourced.mapInArrow(choose, "text string, lang_hash bigint, source bigint, lang string")
+    texts = texts.withColumn("source", F.pmod("source", F.lit(2**32)))  # texts that share a number are all searched
     wanted = counts.groupBy("source").agg(F.collect_list("key").alias("wanted"))  # at most a text's own phrases
     spelled = texts.join(wanted, "source").select("text", "lang_hash", "lang", "wanted")
     spelled = spelled.mapInArrow(spell, "key bigint, lang string, phrase string, size int").distinct()

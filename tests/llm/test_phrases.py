@@ -4,6 +4,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
+
 from klimspark.llm import phrases
 
 SCHEMA = "text string, lang string, phrase string, n int"
@@ -54,3 +57,16 @@ def test_support_reached_only_over_all_shards(spark):
 
 def test_no_documents(spark):
     assert found(spark, []) == []
+
+
+def test_counts_travel_in_few_bytes():
+    keys = np.unique(np.random.default_rng(3).integers(0, 2**35, 1_000_000, dtype=np.uint64))
+    steps = phrases._by_place(np.diff(keys, prepend=np.uint64(0)))
+    assert (np.cumsum(phrases._numbers(steps, np.uint64), dtype=np.uint64) == keys).all()
+    assert len(pa.compress(steps, codec="lz4", asbytes=True)) < 3.5 * len(keys)  # the keys themselves take 8 each
+
+
+def test_smallest_source_of_equal_keys():
+    keys, sources = np.array([7, 5, 7, 5, 9], np.uint64), np.array([4, 3, 1, 8, 2], np.uint32)
+    found = phrases._tally(keys, np.ones(5, np.int64), sources)
+    assert [c.tolist() for c in found] == [[5, 7, 9], [2, 2, 1], [3, 1, 2]]
