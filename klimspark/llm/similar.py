@@ -159,7 +159,8 @@ def _across(members: DataFrame, percent: int) -> DataFrame:
             done = len(squares) if batch is None else int(starts[-1])
             waiting = table.slice(done).to_batches()
             left, right, sets, roots, sizes = (table[c].to_numpy() for c in ("left", "right", "set", "root", "n"))
-            bits = table["bits"].combine_chunks().flatten().to_numpy().reshape(-1, 16)
+            # Unsigned, as numpy counts the bits of a negative number's absolute value.
+            bits = table["bits"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, 16)
             found: set[tuple[int, int]] = set()
             for begin, end in zip(starts, np.r_[starts[1:], len(squares)], strict=True):
                 for i in range(begin, end) if end <= done else ():
