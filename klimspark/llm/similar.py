@@ -41,6 +41,8 @@ _LEAST = 32
 _CENTRES = ((0,), (1, 2, 3, 4, 5))
 #: Sets of a tile that are compared in one square.
 _SQUARE = 2000
+#: Links that a task takes when groups are followed, and the fewest tasks.
+_TASK_LINKS, _LINK_TASKS = 250_000, 8
 
 
 def _band(size: int) -> int:
@@ -108,19 +110,22 @@ def _connected(links: DataFrame) -> DataFrame:
     """Smallest member of each node's group: ``node``, ``root``.
 
     Links are turned to the smallest neighbour, first of every node's larger
-    and then of its smaller neighbours, until they form stars.
+    and then of its smaller neighbours, until they form stars.  Links are small
+    and never grow in number, so each task takes many of them: a shuffle writes
+    files for every task that feeds it, and there are several in each round.
     """
     edges = checkpointed(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct())
-    digest = F.struct(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a", F.lit(1))))
+    digest = F.struct(F.count("*").alias("n"), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a", F.lit(1))))
     before = None
-    while (now := edges.select(digest).first()) != before:
-        before = now
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a > b").distinct()
+    while (now := edges.select(digest.alias("now")).first().now) != before:
+        before, tasks = now, max(_LINK_TASKS, now.n // _TASK_LINKS)
+        edges = edges.coalesce(tasks)
+        larger = edges.select(F.col("b").alias("a"), F.col("a").alias("b"))
+        lowest = edges.unionByName(larger).coalesce(tasks).groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        large = larger.join(lowest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a > b").coalesce(tasks).distinct().coalesce(tasks)
         lowest = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(lowest, "a").select(F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
-        edges = checkpointed(small.select("e.*").where("a > b").distinct())
+        edges = checkpointed(small.select("e.*").where("a > b").coalesce(tasks).distinct().coalesce(tasks))
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
@@ -267,8 +272,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
             stars = stars.join(bits.select(F.col("set").alias(side), F.col("bits").alias(f"bits_{side}"), F.col("n").alias(f"n_{side}")), side)
         # shared <= (both - differ) / 2 and union = both - shared
         found_links = linked(checkpointed(stars.where((100 + percent) * (both - differ) >= 2 * percent * both).select("a", "b")))
-        links = found_links if links is None else links.unionByName(found_links)
-        roots = _connected(links).withColumnRenamed("node", "set")
+        roots = _connected(found_links if links is None else links.unionByName(found_links))
+        links = roots.toDF("a", "b")  # connects the same sets with fewer links
+        roots = roots.withColumnRenamed("node", "set")
         grouped = checkpointed(members.join(roots, "set", "left").select("tile", "set", F.coalesce("root", "set").alias("root")))
     mixed = grouped.groupBy("tile").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.count("*").alias("size")).where("x < y")
     across = linked(checkpointed(_across(grouped.join(mixed.select("tile", "size"), "tile").join(bits, "set"), percent)))

@@ -17,3 +17,18 @@ def test_every_similar_pair_of_a_tile_is_likely(spark):
         pairs.add((2 * tile, 2 * tile + 1))
     members = spark.createDataFrame(rows, "tile bigint, `set` bigint, root bigint, size bigint, n bigint, bits array<bigint>")
     assert set(map(tuple, similar._across(members, 85).collect())) == pairs
+
+
+def test_few_links_are_followed_in_few_tasks(spark):
+    links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7)]
+    few = spark.conf.get("spark.sql.shuffle.partitions")
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = similar._connected(spark.createDataFrame(links, "a bigint, b bigint"))
+        assert found.rdd.getNumPartitions() <= 8
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", few)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", adaptive)
+    assert dict(map(tuple, found.collect())) == {i: 0 for i in range(1, 41)} | {b: 100 for a, b in links if a == 100}
