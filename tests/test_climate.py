@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from klimspark.functions import columns as C
 from klimspark.plans import climate, forecast
 from klimspark.schemas import READINGS
 from klimspark.sources import sinks
@@ -98,6 +99,27 @@ def test_own_readings_never_change_a_station_score(spark):
         assert one[kernel].mae == pytest.approx(other[kernel].mae, rel=1e-6)
 
 
+def test_other_stations_are_summed_over_all_blocks(spark, monkeypatch):
+    monkeypatch.setattr(forecast, "_BLOCK", 2)
+    pick = random.Random(5)
+    places = {f"s{i}": (57 + pick.random(), 14 + pick.random()) for i in range(7)}
+    start = dt.date(2013, 6, 1)
+    sums = [(s, start + dt.timedelta(d), t, pick.gauss(20, 5), pick.randrange(1, 4)) for s in places for d in range(4) for t in (0, 3600, 7200) if pick.random() < 0.8]
+    targets = [(s, start + dt.timedelta(d), t) for s in list(places)[:5] for d in (1, 3) for t in (1800, 7200)]
+    positions = spark.createDataFrame([(s, *place) for s, place in places.items()], "station_id string, latitude double, longitude double")
+    found = forecast._other_stations(
+        spark.createDataFrame(targets, "station_id string, date date, second int"),
+        spark.createDataFrame(sums, "station_id string, obs_date date, obs_second int, s double, n bigint"),
+        positions, 100.0, lambda back: (back > 0) / (1.0 + abs(back)), lambda apart: 1 / (1.0 + abs(apart)),
+    )
+    near = {(r.a, r.b): r.k for r in positions.toDF("a", "x", "y").crossJoin(positions.toDF("b", "v", "w")).select("a", "b", C.gauss(C.haversine_km("x", "y", "v", "w"), 100.0).alias("k")).collect()}
+    expected = {}
+    for s, date, t in targets:
+        weights = [(near[s, o] / (1 + (date - d).days) / (1 + abs(t - u)), v, n) for o, d, u, v, n in sums if o != s and d < date]
+        expected[s, date, t] = (pytest.approx(sum(w * v for w, v, _ in weights)), pytest.approx(sum(w * n for w, _, n in weights)))
+    assert {(r.station_id, r.date, r.second): (r.num, r.den) for r in found.collect()} == expected
+
+
 def test_text_lines_keep_odd_station_numbers(spark, scratch):
     rows = spark.createDataFrame([("a;b", 1.5), ('q"x', 2.0), ("", None), (None, 3.0), (" 7 ", 0.0)], "station_id string, value double")
     sinks.write_text_lines(rows, f"{scratch}/lines", rows.columns, single_file=True)
