@@ -37,8 +37,9 @@ from klimspark.llm.words import NOT_SPACE, Words, mix
 _BAND = 1.2
 _LEAST = 32
 #: Seeds that each choose a set of a tile, with which all its others are paired; the second round pairs only
-#: sets that the first has left in different groups.
-_CENTRES = ((0,), (1, 2, 3, 4, 5))
+#: sets that the first has left in different groups.  Most of these pairs aren't similar, and links that they miss
+#: are found when groups are compared, so more centres cost more than they save.
+_CENTRES = ((0,), (1, 2))
 #: Sets of a tile that are compared in one square.
 _SQUARE = 2000
 #: Links that a task takes when groups are followed, and the fewest tasks.
@@ -141,6 +142,14 @@ def _sharing(tiles: DataFrame) -> DataFrame:
     return checkpointed(tiles.withColumns({"low": F.min("set").over(tile), "high": F.max("set").over(tile)}).where("low < high").select("tile", "set"))
 
 
+def _stars(grouped: DataFrame, seeds: tuple[int, ...]) -> DataFrame:
+    """Pairs (a, b) of every set with its tile's centres of other groups, one centre for each seed."""
+    centres = F.array_distinct(F.array(*(F.min_by(F.struct("set", "root"), F.xxhash64("set", F.lit(i))) for i in seeds)))
+    mixed = grouped.groupBy("tile").agg(centres.alias("centres"), F.min("root").alias("x"), F.max("root").alias("y")).where("x < y")
+    stars = grouped.join(mixed.select("tile", "centres"), "tile").select("set", "root", F.explode("centres").alias("centre")).where("root <> centre.root")
+    return stars.select(F.least("set", "centre.set").alias("a"), F.greatest("set", "centre.set").alias("b")).distinct()
+
+
 def _across(members: DataFrame, percent: int) -> DataFrame:
     """Likely pairs (a, b) of sets that share a tile but not a group.
 
@@ -264,10 +273,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     links = None
     grouped = members.withColumn("root", F.col("set"))
     for seeds in _CENTRES:
-        centres = F.array_distinct(F.array(*(F.min_by(F.struct("set", "root"), F.xxhash64("set", F.lit(i))) for i in seeds)))
-        mixed = grouped.groupBy("tile").agg(centres.alias("centres"), F.min("root").alias("x"), F.max("root").alias("y")).where("x < y")
-        stars = grouped.join(mixed.select("tile", "centres"), "tile").select("set", "root", F.explode("centres").alias("centre")).where("root <> centre.root")
-        stars = stars.select(F.least("set", "centre.set").alias("a"), F.greatest("set", "centre.set").alias("b")).distinct()
+        stars = _stars(grouped, seeds)
         for side in "ab":
             stars = stars.join(bits.select(F.col("set").alias(side), F.col("bits").alias(f"bits_{side}"), F.col("n").alias(f"n_{side}")), side)
         # shared <= (both - differ) / 2 and union = both - shared

@@ -32,3 +32,8 @@ def test_few_links_are_followed_in_few_tasks(spark):
         spark.conf.set("spark.sql.shuffle.partitions", few)
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", adaptive)
     assert dict(map(tuple, found.collect())) == {i: 0 for i in range(1, 41)} | {b: 100 for a, b in links if a == 100}
+
+
+def test_few_pairs_are_tried_for_each_set_of_a_tile(spark):
+    members = spark.createDataFrame([(1, i, i) for i in range(500)], "tile bigint, `set` bigint, root bigint")
+    assert 499 <= sum(similar._stars(members, seeds).count() for seeds in similar._CENTRES) <= 3 * 500
