@@ -20,6 +20,7 @@ import codecs
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -33,14 +34,16 @@ from klimspark.llm.tasks import groups_by_size, list_array
 #: Characters read at a time, and the longest word that is merged whole.
 PIECE_CHARS, WORD_CHARS = 1 << 20, 4096
 #: Words remembered per Python worker since the last clear-out; older ones stay as long as they are used.
-REMEMBERED = 200_000
+REMEMBERED = 500_000
 _CONTROL_SPACE = re.compile("[\x1c-\x1f]")
 _SPACES = re.compile("[\t-\r \x85\xa0  -     　]+")
 _WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
 _LOOSE_SPACE = re.compile(r" \s|\s ")
 
 #: A run of Latin letters and the marks after it, which every vocabulary here encodes apart.
-_MARKED = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!),.:;?]{1,2})")
+_MARKED = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!#$%&)*,.:;?]{0,3})")
+#: A line end between two words.
+_LINE_END = re.compile(r"\n(?<=\S\n)(?=\S)")
 #: How byte-level vocabularies write a space.
 _SPACE = "\u0120"
 
@@ -90,6 +93,9 @@ class Encoder:
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         self.marks: dict[str, bytes] = {}
+        self.model = self.library.model
+        self.lowers = "Lowercase" in json.dumps(model["normalizer"])
+        self.line_end = self._ids(["\n"])[0]
         self.opens = np.zeros(self.library.get_vocab_size(), bool)
         self.opens[[number for token, number in model["model"]["vocab"].items() if token[0] == _SPACE]] = True
 
@@ -122,7 +128,8 @@ class Encoder:
             words = _SPACES.split(text) if _CONTROL_SPACE.search(text) else text.split()
         else:  # all words but the first begin with the space before them
             loose = text[:1] == " " or text[-1:] == " " or _LOOSE_SPACE.search(text)
-            start, *words = _WORD_GAP.split(text) if loose else text.split(" ")
+            # A line end is a token of its own, so it can begin the word after it.
+            start, *words = _WORD_GAP.split(text) if loose else _LINE_END.sub(" \n", text).split(" ")
             first = self._ids([start])[0]
         if len(self.known) > REMEMBERED:
             self.known, self.older = {}, self.known
@@ -134,20 +141,42 @@ class Encoder:
 
     def _learn(self, words: set[str]) -> dict[str, bytes]:
         """Remember the ids of new words, but return those of long ones."""
-        space = "" if self.drops_space else " "
-        marked = {word: found.groups() for word in words if (found := _MARKED.fullmatch(word))}
-        whole = (words - marked.keys()) | {run for run, _ in marked.values()}
-        self.known.update({word: self.older[word] for word in whole if word in self.older})
-        new = [word for word in whole if word not in self.known]
-        short = [word for word in new if len(word) <= WORD_CHARS]
-        self.known.update(zip(short, self._ids([space + word for word in short]), strict=True))
-        long = {word: b"".join(self._long_word(space + word)) for word in new if len(word) > WORD_CHARS}
-        for word, (run, mark) in marked.items():
-            if mark not in self.marks:
-                self.marks[mark] = self._ids([mark])[0]
-            (long if run in long else self.known)[word] = (long if run in long else self.known)[run] + self.marks[mark]
+        long: dict[str, bytes] = {}
+        others = []
+        for word in words:
+            if word in self.older:
+                self.known[word] = self.older[word]
+            elif found := _MARKED.fullmatch(word, word.startswith("\n")):
+                run, mark = found.groups()
+                whole = word[: len(word) - len(mark)]
+                if len(word) > WORD_CHARS:
+                    ids = b"".join(self._long_word(self._spaced(whole)))
+                else:
+                    ids = self.known.get(whole) or self.older.get(whole) or self._run(run, word.startswith("\n"))
+                if mark and mark not in self.marks:
+                    self.marks[mark] = self._ids([mark])[0]
+                (long if len(word) > WORD_CHARS else self.known)[word] = ids + self.marks[mark] if mark else ids
+            elif len(word) > WORD_CHARS:
+                long[word] = b"".join(self._long_word(self._spaced(word)))
+            else:
+                others.append(word)
+        self.known.update(zip(others, self._ids([self._spaced(word) for word in others]), strict=True))
         return long
 
+    def _spaced(self, word: str) -> str:
+        """The word as it stands in the text: after a space or, if it holds one, a line end."""
+        return word if self.drops_space or word.startswith("\n") else " " + word
+
+    def _run(self, letters: str, begins_line: bool) -> bytes:
+        """The ids of a run of letters, which the library's model merges without splitting it first."""
+        if self.lowers:
+            letters = letters.lower()
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(_BYTES_AS_LETTERS)
+        space = "" if self.drops_space or begins_line else _SPACE
+        ids = array("I", [token.id for token in self.model.tokenize(space + letters)]).tobytes()
+        return self.line_end + ids if begins_line else ids
+
     def _ids(self, words: list[str]) -> list[bytes]:
         """The ids of each word.
 
@@ -156,7 +185,7 @@ class Encoder:
         special token stands between words.  Words that hold either are read
         alone.
         """
-        odd = [word for word in words if word.find(" ", 1) > 0 or "<" in word] if len(words) > 1 else []
+        odd = [word for word in words if word.find(" ", 1) > 0 or "<" in word or word.startswith("\n")] if len(words) > 1 else []
         if odd:
             found = dict(zip(odd, [self._ids([word])[0] for word in odd], strict=True))
             plain = [word for word in words if word not in found]
@@ -235,6 +264,10 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+#: The same, to write text that was read as Latin-1.
+_BYTES_AS_LETTERS = {byte: letter for letter, byte in _byte_letters().items()}
+
+
 @lru_cache(maxsize=2)
 def encoder(path: str) -> Encoder:
     """One encoder per Python worker and file, so its remembered words last."""

@@ -116,6 +116,15 @@ def test_overlap_matches_brute_force(spark, docs):
         assert (row.n_words, row.n_hit, row["items"]) == (len(w), len(hit), sorted(found))
 
 
+def test_only_odd_words_are_split_by_the_vocabulary_rules():
+    encoder, split = bpe.Encoder(vocabulary("byte_bpe_50k.json")), []
+    ids = encoder._ids
+    encoder._ids = lambda words: split.extend(words) or ids(words)
+    text = "First plain words,\nThen Übung*** and\nmore, it's"
+    assert encoder.encode(text).tolist() == encoder.library.encode(text, add_special_tokens=False).ids
+    assert set(split) == {"First", ",", "***", " it's"}
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_encoding_equals_the_library(name):
     from tokenizers import Tokenizer
