@@ -37,8 +37,12 @@ LONGEST, SHARDS = 4, 6
 _RANKED_PARTS = 64
 #: Characters whose phrases are hashed at once; a longer text is hashed alone.
 _GROUP_CHARS = 500_000
-#: Phrases that a task counts before it passes the counts on.
-_PACKED = 4_000_000
+#: Phrases that a task counts before it passes the counts on.  Counting takes some 80 bytes for each.
+_PACKED = 1_500_000
+#: Texts that a task holds as Python strings at once.
+_GROUP_TEXTS = 500
+#: Texts that a task remembers as already chosen.
+_CHOSEN = 4_000_000
 #: A phrase's hash leaves out so many bits of 64.  In a shard, they follow the lower 32 bits of it.
 _SHARD_BITS = np.uint64(3)
 _CODES = np.arange(256)
@@ -72,7 +76,7 @@ class _Phrases:
 
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Phrases, np.ndarray]]:
     """Groups of texts, with each text's value in the third column."""
-    for batch in batches:
+    for batch in (whole.slice(i, _GROUP_TEXTS) for whole in batches for i in range(0, len(whole), _GROUP_TEXTS)):
         at, langs, third = 0, batch.column(1).to_numpy(), batch.column(2).to_numpy(zero_copy_only=False)
         for texts in groups_by_size(batch.column(0).to_pylist(), _GROUP_CHARS):
             here = slice(at, at + len(texts))
@@ -114,6 +118,30 @@ def _likely(keys: np.ndarray, uses: np.ndarray, support: int) -> tuple[np.ndarra
     return keys[most >= support], most[most >= support]
 
 
+def _packed(occurrences: Iterator[tuple[np.ndarray, np.ndarray]], shift: int) -> Iterator[pa.RecordBatch]:
+    """Counts of the hashes, a row for each range of those that are equal above their lowest ``shift`` bits."""
+    parts: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def packed() -> pa.RecordBatch:
+        keys, sources = (np.concatenate(c) for c in zip(*parts, strict=True))
+        parts.clear()
+        keys, uses, sources = _tally(keys, np.ones(len(keys), np.uint32), sources)
+        ranges, starts = np.unique(keys >> np.uint64(shift), return_index=True)
+        steps = [np.diff(k, prepend=np.uint64(0)) for k in np.split(keys, starts[1:])]
+        columns = [pa.array(map(_by_place, c), pa.binary()) for c in (steps, np.split(uses.astype(np.uint32), starts[1:]), np.split(sources, starts[1:]))]
+        return pa.RecordBatch.from_arrays([pa.array(ranges.astype(np.int32)), *columns], ["part", "steps", "uses", "sources"])
+
+    size = 0
+    for found in occurrences:
+        parts.append(found)
+        size += len(found[0])
+        if size > _PACKED:
+            yield packed()
+            size = 0
+    if size:
+        yield packed()
+
+
 def _counted(rows: DataFrame, occurrences: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray]]], support: int, in_shards: bool = False) -> DataFrame:
     """Every hash with at least ``support`` occurrences: ``key``, ``uses`` and the smallest ``source`` that has it.
 
@@ -128,24 +156,8 @@ def _counted(rows: DataFrame, occurrences: Callable[[Iterator[pa.RecordBatch]],
     bits = max(8, (4 * rows.rdd.getNumPartitions()).bit_length())
     width = 32 + int(_SHARD_BITS) if in_shards else 64 - int(_SHARD_BITS)
 
-    def packed(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        keys, sources = (np.concatenate(c) for c in zip(*parts, strict=True))
-        keys, uses, sources = _tally(keys, np.ones(len(keys), np.uint32), sources)
-        ranges, starts = np.unique(keys >> np.uint64(width - bits), return_index=True)
-        steps = [np.diff(k, prepend=np.uint64(0)) for k in np.split(keys, starts[1:])]
-        columns = [pa.array(map(_by_place, c), pa.binary()) for c in (steps, np.split(uses.astype(np.uint32), starts[1:]), np.split(sources, starts[1:]))]
-        return pa.RecordBatch.from_arrays([pa.array(ranges.astype(np.int32)), *columns], ["part", "steps", "uses", "sources"])
-
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, size = [], 0
-        for found in occurrences(batches):
-            parts.append(found)
-            size += len(found[0])
-            if size > _PACKED:
-                yield packed(parts)
-                parts, size = [], 0
-        if size:
-            yield packed(parts)
+        return _packed(occurrences(batches), width - bits)
 
     def total(table: pa.Table) -> pa.Table:
         steps, uses, sources = (table[c].to_pylist() for c in ("steps", "uses", "sources"))
@@ -212,7 +224,7 @@ def frequent_phrases(docs: DataFrame, support: int, text: str = "text", lang: st
             sources = batch.column(2).to_numpy()
             rows = [i for i in np.flatnonzero(in_filter(chosen.value, sources.view(np.uint64))).tolist() if sources[i] not in seen]
             rows = list({sources[i]: i for i in rows}.values())
-            if len(seen) < _PACKED:
+            if len(seen) < _CHOSEN:
                 seen.update(sources[rows].tolist())
             yield batch.take(pa.array(rows, pa.int64()))
 

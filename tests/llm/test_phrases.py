@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -70,3 +71,15 @@ def test_smallest_source_of_equal_keys():
     keys, sources = np.array([7, 5, 7, 5, 9], np.uint64), np.array([4, 3, 1, 8, 2], np.uint32)
     found = phrases._tally(keys, np.ones(5, np.int64), sources)
     assert [c.tolist() for c in found] == [[5, 7, 9], [2, 2, 1], [3, 1, 2]]
+
+
+def test_counting_many_phrases_takes_little_memory():
+    random_keys = np.random.default_rng(4)
+    parts = ((random_keys.integers(0, 2**35, 100_000, dtype=np.uint64), np.zeros(100_000, np.uint32)) for _ in range(60))
+    tracemalloc.start()
+    try:
+        counted = sum(phrases._numbers(uses, np.uint32).sum() for batch in phrases._packed(parts, 27) for uses in batch["uses"].to_pylist())
+        assert tracemalloc.get_traced_memory()[1] < 200e6
+    finally:
+        tracemalloc.stop()
+    assert counted == 6_000_000
